@@ -59,6 +59,8 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return v
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if hasattr(v, "isoformat"):
         return pd.Timestamp(v)
     if isinstance(v, dict):

@@ -11,7 +11,7 @@ lexical, not semantic; a learned encoder can be supplied instead
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A token is a maximal run of letters or digits in any script.
@@ -23,36 +23,58 @@ def word_tokens(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), _SPLIT_PATTERN), lambda t: t != "")
 
 
-def hashed_embedding(text: Column, dim: int) -> Column:
-    """Signed feature-hashing embedding of the whole text, unit length.
+def token_hashes(text: Column, dim: int) -> Column:
+    """``array<struct<b:int, s:double>>``: bucket and sign of every word token.
 
     The bucket is the first 8 hex digits of the token's MD5 modulo ``dim``; the
-    sign comes from the 9th hex digit.  Empty text gives the zero vector.
+    sign comes from the 9th hex digit.
     """
-    hashed = F.transform(
-        word_tokens(text),
-        lambda t: F.struct(
-            F.pmod(F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("bigint"), F.lit(dim)).alias("b"),
-            F.when(F.conv(F.substring(F.md5(t), 9, 1), 16, 10).cast("int") < 8, F.lit(1.0))
-            .otherwise(F.lit(-1.0))
-            .alias("s"),
-        ),
-    )
-    raw = F.transform(
-        F.sequence(F.lit(0), F.lit(dim - 1)),
-        lambda i: F.aggregate(
-            hashed,
-            F.lit(0.0),
-            lambda acc, h: acc + F.when(h.getField("b") == i, h.getField("s")).otherwise(F.lit(0.0)),
+    def one(t: Column) -> Column:
+        h = F.md5(t)
+        return F.struct(
+            F.pmod(F.conv(F.substring(h, 1, 8), 16, 10).cast("bigint"), F.lit(dim)).cast("int").alias("b"),
+            F.when(F.conv(F.substring(h, 9, 1), 16, 10).cast("int") < 8, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("s"),
+        )
+
+    return F.transform(word_tokens(text), one)
+
+
+def bucket_counts(hashes: Column, dim: int) -> Column:
+    """Signed bucket sums of a token-hash array, as a double array of length ``dim``."""
+    return F.aggregate(
+        hashes,
+        F.array_repeat(F.lit(0.0), dim),
+        lambda acc, h: F.transform(
+            acc, lambda v, i: F.when(i == h.getField("b"), v + h.getField("s")).otherwise(v)
         ),
     )
-    return unit_vector(raw)
 
 
-def unit_vector(v: Column) -> Column:
-    """Scale a double array to unit L2 length (zero vector stays zero), as floats."""
-    norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.transform(v, lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0)).cast("float"))
+def l2_norm(v: Column) -> Column:
+    return F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x * x, lambda acc: F.sqrt(acc))
+
+
+def with_hashed_embedding(df: DataFrame, text_col: str, out_col: str, dim: int) -> DataFrame:
+    """Add a signed feature-hashing embedding of ``text_col``, scaled to unit length.
+
+    Built in three projections so that each intermediate array is computed
+    once per row (a single nested expression would re-evaluate the token
+    hashes inside every lambda step).  Empty text gives the zero vector.
+    """
+    tmp_h, tmp_v, tmp_n = f"_{out_col}_h", f"_{out_col}_v", f"_{out_col}_n"
+    return (
+        df.withColumn(tmp_h, token_hashes(F.col(text_col), dim))
+        .withColumn(tmp_v, bucket_counts(F.col(tmp_h), dim))
+        .withColumn(tmp_n, l2_norm(F.col(tmp_v)))
+        .withColumn(
+            out_col,
+            F.transform(
+                F.col(tmp_v),
+                lambda x: F.when(F.col(tmp_n) > 0, x / F.col(tmp_n)).otherwise(F.lit(0.0)).cast("float"),
+            ),
+        )
+        .drop(tmp_h, tmp_v, tmp_n)
+    )
 
 
 def squared_l2(a: Column, b: Column) -> Column:

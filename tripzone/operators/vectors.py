@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripzone import config
-from tripzone.functions.text import hashed_embedding, squared_l2
+from tripzone.functions.text import squared_l2, with_hashed_embedding
 from tripzone.session import maybe_broadcast
 
 STORE_COLUMNS = ("id", "document", "zone_name", "borough", "embedding")
@@ -49,7 +49,7 @@ def embed_text(
     vectors) runs in Arrow batches through a pandas UDF instead.
     """
     if encoder is None:
-        return df.withColumn(out_col, hashed_embedding(F.col(text_col), dim))
+        return with_hashed_embedding(df, text_col, out_col, dim)
 
     import pandas as pd
     from pyspark.sql.functions import pandas_udf
