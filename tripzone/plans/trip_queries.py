@@ -42,6 +42,15 @@ FROM trip_records
 
 READ_TRIP_FILES_SQL = RAW_TRIPS_SQL
 
+def _nan_sql(col: str) -> str:
+    """DuckDB NaN test written so it is not pushed into the Parquet scan.
+
+    Pushed-down float filters are checked against row-group statistics, which
+    leave NaN out, so a pushed ``isnan(col)`` can wrongly skip NaN rows.
+    """
+    return f"(lower(CAST({col} AS VARCHAR)) LIKE '%nan')"
+
+
 # Staged trips for as_of 2025-12-10: window [2024-12-01, 2025-12-01) and validity rules.
 STAGED_TRIPS_SQL = f"""
 SELECT VendorID AS vendor_id, tpep_pickup_datetime AS pickup_at, tpep_dropoff_datetime AS dropoff_at,
@@ -50,8 +59,8 @@ SELECT VendorID AS vendor_id, tpep_pickup_datetime AS pickup_at, tpep_dropoff_da
 FROM ({RAW_TRIPS_SQL}) raw
 WHERE tpep_pickup_datetime >= TIMESTAMP '2024-12-01 00:00:00'
   AND tpep_pickup_datetime < TIMESTAMP '2025-12-01 00:00:00'
-  AND fare_amount IS NOT NULL AND NOT isnan(fare_amount) AND fare_amount >= 0
-  AND trip_distance IS NOT NULL AND NOT isnan(trip_distance) AND trip_distance >= 0
+  AND fare_amount IS NOT NULL AND NOT {_nan_sql('fare_amount')} AND fare_amount >= 0
+  AND trip_distance IS NOT NULL AND NOT {_nan_sql('trip_distance')} AND trip_distance >= 0
   AND tpep_dropoff_datetime IS NOT NULL AND tpep_dropoff_datetime >= tpep_pickup_datetime
 """
 
@@ -75,8 +84,8 @@ SELECT * FROM (
     WHEN tpep_pickup_datetime IS NULL THEN 'pickup_missing'
     WHEN tpep_pickup_datetime < TIMESTAMP '2024-12-01' OR tpep_pickup_datetime >= TIMESTAMP '2025-12-01'
       THEN 'outside_window'
-    WHEN fare_amount IS NULL OR isnan(fare_amount) OR fare_amount < 0 THEN 'fare_invalid'
-    WHEN trip_distance IS NULL OR isnan(trip_distance) OR trip_distance < 0 THEN 'distance_invalid'
+    WHEN fare_amount IS NULL OR {_nan_sql('fare_amount')} OR fare_amount < 0 THEN 'fare_invalid'
+    WHEN trip_distance IS NULL OR {_nan_sql('trip_distance')} OR trip_distance < 0 THEN 'distance_invalid'
     WHEN tpep_dropoff_datetime IS NULL THEN 'dropoff_missing'
     WHEN tpep_dropoff_datetime < tpep_pickup_datetime THEN 'dropoff_before_pickup'
   END AS reason
@@ -293,6 +302,20 @@ WHERE tpep_pickup_datetime >= TIMESTAMP '2024-12-01' AND tpep_pickup_datetime <
 """
 
 
+# Raw trips of any month whose dropoff is strictly before pickup.
+DROPOFF_VIOLATIONS_SQL = f"""
+SELECT * FROM ({RAW_TRIPS_SQL}) raw
+WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+  AND tpep_dropoff_datetime < tpep_pickup_datetime
+"""
+
+# Staged trips per (pickup hour window, pickup zone).
+HOURLY_ZONE_PICKUPS_SQL = f"""
+SELECT date_trunc('hour', pickup_at) AS window_start, pickup_zone_id AS zone_id, count(*) AS trips
+FROM ({STAGED_TRIPS_SQL}) s GROUP BY 1, 2
+"""
+
+
 def dropoff_before_pickup_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips in the staging window that end before they start, with minutes early."""
     return staging.dropoff_before_pickup_trips(raw_trips(spark, tables_dir), AS_OF)

@@ -72,6 +72,13 @@ def extract_city_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.kept
 
 
+# Every kept row of every shard, with its shard name.
+EXTRACT_CITY_PLACES_ALL_SHARDS_SQL = f"""
+SELECT fsq_place_id, name, latitude, longitude, address, locality, region, postcode, date_refreshed,
+       date_closed, fsq_category_ids, fsq_category_labels, source_file
+FROM place_records WHERE {CITY_PLACES_FILTER_SQL}
+"""
+
 REFRESH_VENUE_SNAPSHOT_SQL = f"""
 SELECT fsq_place_id, name, latitude, longitude, address, locality, region, postcode, date_refreshed,
        date_closed, fsq_category_ids, fsq_category_labels
