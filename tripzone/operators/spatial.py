@@ -3,16 +3,20 @@
 Spark has no spatial join, and a bare containment predicate plans a nested
 loop.  The join is instead an equi-join on a grid:
 
-1. every zone row's bounding box is cut into grid cells (``cell_deg`` wide);
+1. every zone row's bounding box is cut into grid cells (``cell_deg`` wide),
+   and its edges are grouped by the grid row bands they overlap;
 2. every venue gets the one cell holding its point;
 3. venues and zone cells are equi-joined on ``(cx, cy)`` - a broadcast hash
    join when the cell table is small enough (its size is checked), a shuffle
    hash join otherwise;
 4. the candidates that survive a bounding-box test are checked exactly with
-   the even-odd ray test over the zone's edges (``functions.geometry``).
+   the even-odd ray test (``functions.geometry``) over just the edges of the
+   zone that overlap the point's row band.
 
-Zone edges travel in a second, separately broadcast table keyed by zone row, so
-cells stay narrow.  A point has exactly one cell, so no pair is produced twice.
+Band edges travel in a second, separately broadcast table keyed by (zone row,
+band), so cells stay narrow and a test reads a few edges instead of every
+vertex of a border zone.  A point has exactly one cell, so no pair is produced
+twice.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tripzone import config
 from tripzone.functions.geometry import bbox, cell_of, point_in_edges, ring_edges
-from tripzone.session import maybe_broadcast
+from tripzone.session import cut_lineage, maybe_broadcast
 
 
 def _zone_rows(zones: DataFrame) -> DataFrame:
@@ -52,6 +56,33 @@ def zone_cells(zone_rows: DataFrame, cell_deg: float) -> DataFrame:
     ).select("zone_key", "bb", "cx", F.explode("cys").alias("cy"))
 
 
+def zone_bands(zone_rows: DataFrame, cell_deg: float, margin: float = 1e-9) -> DataFrame:
+    """Edges of each zone row grouped by grid row (``cy``).
+
+    A horizontal ray at height y can only cross, or a point at height y can
+    only lie on, an edge whose y-range contains y; so a point in row band
+    ``cy`` needs only the edges overlapping that band (widened by ``margin``
+    against rounding at the band limits).
+    """
+    bb = F.col("bb")
+    bands = zone_rows.select(
+        "zone_key",
+        "edges",
+        F.explode(F.sequence(cell_of(bb.min_y, cell_deg), cell_of(bb.max_y, cell_deg))).alias("cy"),
+    )
+    lo = F.col("cy") * F.lit(cell_deg) - F.lit(margin)
+    hi = (F.col("cy") + 1) * F.lit(cell_deg) + F.lit(margin)
+    return bands.select(
+        "zone_key",
+        "cy",
+        F.filter(
+            "edges",
+            lambda e: (F.least(e.getField("y1"), e.getField("y2")) <= hi)
+            & (F.greatest(e.getField("y1"), e.getField("y2")) >= lo),
+        ).alias("edges"),
+    )
+
+
 def points_in_polygons(
     venues: DataFrame,
     zones: DataFrame,
@@ -64,11 +95,14 @@ def points_in_polygons(
     ``zones`` holds ``zone_id, zone_name, borough, rings``.  Points on an edge
     or vertex are outside; a point in a hole is outside the holed zone; a point
     in any part of a multi-part zone is inside; overlapping zones both match.
-    Null polygons and null coordinates match nothing.
+    Null polygons and null coordinates match nothing.  The parsed zone rows are
+    checkpointed once; the three zone-side tables derive from them only and
+    are broadcast after a count.
     """
-    rows = _zone_rows(zones)
+    rows = cut_lineage(_zone_rows(zones))
     cells = maybe_broadcast(zone_cells(rows, cell_deg))
-    shapes = maybe_broadcast(rows.select("zone_key", "zone_id", "zone_name", "borough", "edges"))
+    bands = maybe_broadcast(zone_bands(rows, cell_deg))
+    names = maybe_broadcast(rows.select("zone_key", "zone_id", "zone_name", "borough"))
     px, py = F.col(x_col), F.col(y_col)
     pts = venues.where(px.isNotNull() & py.isNotNull()).withColumns(
         {"cx": cell_of(px, cell_deg), "cy": cell_of(py, cell_deg)}
@@ -77,9 +111,10 @@ def points_in_polygons(
     candidates = pts.join(cells, ["cx", "cy"]).where(
         px.between(bb.min_x, bb.max_x) & py.between(bb.min_y, bb.max_y)
     )
-    return (
-        candidates.drop("cx", "cy", "bb")
-        .join(shapes, "zone_key")
+    inside = (
+        candidates.drop("cx", "bb")
+        .join(bands, ["zone_key", "cy"])
         .where(point_in_edges(px, py, F.col("edges")))
-        .drop("edges", "zone_key")
+        .drop("edges", "cy")
     )
+    return inside.join(names, "zone_key").drop("zone_key")

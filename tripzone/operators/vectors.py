@@ -4,13 +4,12 @@ The store is a Parquet table ``id, document, zone_name, borough, embedding``
 written as immutable versions; an upsert writes a new version and the previous
 one stays readable until the write commits.
 
-Search is exact.  The store is split into blocks of at most about
-``block_rows`` entries (by a hash of the id); each question is paired with
-each block through an equi-join on the block number, the block's top-k is
-taken inside one array expression, and the per-block winners are merged per
-question.  Only k rows per (question, block) ever leave a task, so no
-(question, entry) pair is materialized as a row, and no block or group grows
-with the store beyond its bound.
+Search is exact.  Questions are split into chunks and
+the store into blocks (by hashes of their ids); each (chunk, block) pair is
+one cogroup whose exact top-k is computed with numpy, and the per-block
+winners are merged per question.  Only k rows per (question, block) leave a
+task, no (question, entry) pair is materialized as a row, and no group grows
+beyond one chunk and one block.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripzone import config
-from tripzone.functions.text import squared_l2, with_hashed_embedding
+from tripzone.functions.text import with_hashed_embedding
 from tripzone.session import maybe_broadcast
 
 STORE_COLUMNS = ("id", "document", "zone_name", "borough", "embedding")
@@ -88,46 +87,110 @@ def store_diff(store: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+HIT_SCHEMA = "query_id bigint, rank int, id string, distance double"
+
+
+def _block_top_k(k: int):
+    """Group function: exact top-k store entries for every query of one block pair."""
+    import numpy as np
+    import pandas as pd
+
+    def top_k(queries: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or entries.empty:
+            return pd.DataFrame(
+                {
+                    "query_id": np.asarray([], dtype=np.int64),
+                    "rank": np.asarray([], dtype=np.int32),
+                    "id": pd.Series([], dtype=object),
+                    "distance": np.asarray([], dtype=np.float64),
+                }
+            )
+        ids = entries["id"].to_numpy(dtype=object)
+        order_of_id = np.argsort(ids.astype(str), kind="stable")
+        id_rank = np.empty(len(ids), dtype=np.int64)
+        id_rank[order_of_id] = np.arange(len(ids))
+        mat = np.stack(entries["s_vec"].to_numpy()).astype(np.float64)
+        qmat = np.stack(queries["q_vec"].to_numpy()).astype(np.float64)
+        out_q, out_r, out_id, out_d = [], [], [], []
+        kk = min(k, len(ids))
+        for start in range(0, len(qmat), 256):
+            chunk = qmat[start : start + 256]
+            diff = mat[None, :, :] - chunk[:, None, :]
+            dist = np.sqrt(np.einsum("qsd,qsd->qs", diff, diff))
+            for row, qid in zip(dist, queries["query_id"].to_numpy()[start : start + 256]):
+                cut = np.partition(row, kk - 1)[kk - 1]
+                cand = np.nonzero(row <= cut)[0]
+                best = cand[np.lexsort((id_rank[cand], row[cand]))][:kk]
+                out_q.extend([qid] * len(best))
+                out_r.extend(range(1, len(best) + 1))
+                out_id.extend(ids[best])
+                out_d.extend(row[best])
+        return pd.DataFrame(
+            {
+                "query_id": np.asarray(out_q, dtype=np.int64),
+                "rank": np.asarray(out_r, dtype=np.int32),
+                "id": pd.Series([str(x) for x in out_id], dtype=object),
+                "distance": np.asarray(out_d, dtype=np.float64),
+            }
+        )
+
+    return top_k
+
+
 def nearest_neighbours(
     queries: DataFrame,
     store: DataFrame,
     k: int = config.SEARCH_K,
     block_rows: int = 4096,
+    query_rows: int = 4096,
 ) -> DataFrame:
     """Exact k nearest store entries per query by Euclidean distance.
 
     ``queries``: ``query_id, embedding``; ``store``: ``id, embedding, ...``.
     Returns ``query_id, rank, id, distance`` with rank 1.. by increasing
     distance, ties broken by id; min(k, store size) rows per query.
+
+    Queries are hashed into chunks of about ``query_rows`` and store entries
+    into blocks of about ``block_rows``; every (chunk, block) pair is one
+    cogroup whose top-k is computed with numpy, so each task holds at most
+    one chunk and one block.  Per-block winners are merged per query with a
+    partial aggregate of k * blocks entries.  Both inputs are counted, so they
+    should be stored or cheap to recompute.
     """
+    spark = queries.sparkSession
     n = store.count()
-    if n == 0:
-        return queries.sparkSession.createDataFrame([], "query_id bigint, rank int, id string, distance double")
+    nq = queries.count()
+    if n == 0 or nq == 0:
+        return spark.createDataFrame([], HIT_SCHEMA)
     nblocks = max(1, math.ceil(n / block_rows))
-    blocks = (
-        store.select(
-            F.pmod(F.xxhash64("id"), F.lit(nblocks)).alias("block"),
-            F.struct("id", "embedding").alias("e"),
-        )
-        .groupBy("block")
-        .agg(F.collect_list("e").alias("entries"))
+    nchunks = max(1, math.ceil(nq / query_rows))
+    # Each side gets its own vector column name: when both inputs come from one
+    # table, a shared attribute could otherwise be pruned from one side.  Group
+    # keys are int on both sides: cogroup matches keys by their hash, which
+    # differs between int and bigint.
+    q = queries.select(
+        "query_id",
+        F.col("embedding").alias("q_vec"),
+        F.pmod(F.xxhash64("query_id"), F.lit(nchunks)).cast("int").alias("chunk"),
+        F.explode(F.sequence(F.lit(0), F.lit(nblocks - 1))).alias("block"),
     )
-    blocks = maybe_broadcast(blocks, max_rows=64) if nblocks <= 64 else blocks
-    q = queries.select("query_id", F.col("embedding").alias("q"),
-                       F.explode(F.sequence(F.lit(0), F.lit(nblocks - 1))).alias("block"))
-    scored = F.transform(
-        "entries",
-        lambda e: F.struct(
-            F.sqrt(squared_l2(F.col("q"), e.getField("embedding"))).alias("distance"),
-            e.getField("id").alias("id"),
-        ),
+    s = store.select(
+        "id",
+        F.col("embedding").alias("s_vec"),
+        F.pmod(F.xxhash64("id"), F.lit(nblocks)).cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.lit(nchunks - 1))).alias("chunk"),
     )
-    per_block = q.join(blocks, "block").select("query_id", F.slice(F.array_sort(scored), 1, k).alias("top"))
-    if nblocks > 1:
-        per_block = per_block.groupBy("query_id").agg(
-            F.slice(F.array_sort(F.flatten(F.collect_list("top"))), 1, k).alias("top")
-        )
-    return per_block.select("query_id", F.posexplode("top").alias("pos", "hit")).select(
+    per_block = (
+        q.groupBy("chunk", "block")
+        .cogroup(s.groupBy("chunk", "block"))
+        .applyInPandas(_block_top_k(k), HIT_SCHEMA)
+    )
+    if nblocks == 1:
+        return per_block
+    merged = per_block.groupBy("query_id").agg(
+        F.slice(F.array_sort(F.collect_list(F.struct("distance", "id"))), 1, k).alias("top")
+    )
+    return merged.select("query_id", F.posexplode("top").alias("pos", "hit")).select(
         "query_id",
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("hit.id").alias("id"),
@@ -135,10 +198,14 @@ def nearest_neighbours(
     )
 
 
-def search_store(queries: DataFrame, store: DataFrame, k: int = config.SEARCH_K) -> DataFrame:
-    """Nearest profiles per query with their document and metadata."""
+def search_store(queries: DataFrame, store: DataFrame, k: int = config.SEARCH_K,
+                 max_broadcast_entries: int = 100_000) -> DataFrame:
+    """Nearest profiles per query with their document and metadata.
+
+    ``store`` should be a stored table (it is scanned more than once).
+    """
     hits = nearest_neighbours(queries, store, k)
-    docs = maybe_broadcast(store.select("id", "document", "zone_name", "borough"))
+    docs = maybe_broadcast(store.select("id", "document", "zone_name", "borough"), max_broadcast_entries)
     return hits.join(docs, "id").select("query_id", "rank", "id", "document", "zone_name", "borough", "distance")
 
 

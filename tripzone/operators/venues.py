@@ -203,10 +203,14 @@ def check_zone_key_unique(mart: DataFrame) -> DataFrame:
 
 
 def zone_facts(mart: DataFrame, zone_stats: DataFrame) -> DataFrame:
-    """The zone venue mart left-joined with per-zone trip statistics on zone_id."""
+    """The zone venue mart left-joined with per-zone trip statistics on zone_id.
+
+    Both sides are small aggregates; adaptive execution turns the join into a
+    broadcast from their runtime sizes.
+    """
     stats = zone_stats.select("zone_id", "total_trips", "avg_fare", "avg_tip_pct", "avg_distance",
                               "late_night_trips")
-    return mart.join(maybe_broadcast(stats), "zone_id", "left").select(
+    return mart.join(stats, "zone_id", "left").select(
         "zone_id", "zone_name", "borough", "total_venues",
         *[f"{name}_venues" for name, _ in config.VENUE_CATEGORY_PREFIXES],
         "total_trips", "avg_fare", "avg_tip_pct", "avg_distance", "late_night_trips",

@@ -79,7 +79,8 @@ def current_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_hits(spark: SparkSession, tables_dir: str, k: int = config.SEARCH_K) -> DataFrame:
-    store = VEC.upsert_vectors(_stored(spark, tables_dir), _profile_batch(spark, tables_dir))
+    """Hits of every question against a freshly built and stored store version."""
+    store = upsert_profile_vectors(spark, tables_dir)
     return VEC.search_store(embedded_questions(spark, tables_dir).select("query_id", "embedding"), store, k)
 
 

@@ -43,8 +43,17 @@ def zone_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.zone_venue_counts(venue_zones(spark, tables_dir))
 
 
+def stored_zone_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone venue mart built and stored as a table, then read back.
+
+    Later steps join it to trips and check its size; reading the stored
+    table keeps the spatial join from running again for each of them.
+    """
+    return replace_table(zone_mart(spark, tables_dir), new_work_dir(spark, "dim_zone_venues"))
+
+
 def zone_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.zone_nightlife_tiers(zone_mart(spark, tables_dir))
+    return V.zone_nightlife_tiers(stored_zone_mart(spark, tables_dir))
 
 
 # Open places in the inclusive city box from shards the shard log does not list.
@@ -199,7 +208,7 @@ def check_zone_key_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trips_in_unknown_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged trips per pickup zone id that has no mart row (null id included)."""
-    mart_ids = zone_mart(spark, tables_dir).select(F.col("zone_id").alias("_zid")).distinct()
+    mart_ids = stored_zone_mart(spark, tables_dir).select(F.col("zone_id").alias("_zid")).distinct()
     staged = staged_trips(spark, tables_dir)
     unmatched = staged.join(
         maybe_broadcast(mart_ids), staged["pickup_zone_id"] == mart_ids["_zid"], "left_anti"

@@ -45,13 +45,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def maybe_broadcast(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+def maybe_broadcast(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS,
+                    known_rows: int | None = None) -> DataFrame:
     """Return ``df`` with a broadcast hint only when its row count is bounded.
 
-    The count is an explicit, cheap action on an already small side; above the
-    bound the side is left to the planner (a shuffle join).
+    ``known_rows`` is a row count (or upper bound) the caller already has;
+    otherwise the side is counted, which is cheap only for stored or small
+    inputs.  Above the bound the side is left to the planner (a shuffle join,
+    or a broadcast chosen by adaptive execution from runtime statistics).
     """
-    n = df.count()
+    n = df.count() if known_rows is None else known_rows
     return F.broadcast(df) if n <= max_rows else df
 
 
