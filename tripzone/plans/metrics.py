@@ -57,15 +57,31 @@ DIMENSIONS = {
 DIMENSION_TYPES = {"date": "date", "int": "bigint", "string": "string"}
 
 
-def measure_aggregates() -> list[Column]:
-    """Partial-aggregatable measure columns; ``finish_metrics`` turns them into metrics."""
-    aggs = [F.sum(F.lit(1)).cast("bigint").alias("_n")]
+def measure_inputs() -> list[Column]:
+    """Per-row measure columns, computed once per trip before any grouping.
+
+    For each summed measure: its value in cents (null when not representable),
+    a flag for NaN or infinite values, and the raw value for that fallback.
+    """
+    cols = [F.lit(1).alias("_one")]
     for name, col in _SUMS:
         c = F.col(col)
+        cols += [
+            cents(c).alias(f"_{name}_ci"),
+            not_in_cents(c).cast("int").alias(f"_{name}_bi"),
+            c.alias(f"_{name}_fi"),
+        ]
+    return cols
+
+
+def measure_aggregates() -> list[Column]:
+    """Partial-aggregatable sums over ``measure_inputs``; ``metric_columns`` finishes them."""
+    aggs = [F.sum("_one").cast("bigint").alias("_n")]
+    for name, _ in _SUMS:
         aggs += [
-            F.sum(cents(c)).alias(f"_{name}_c"),
-            F.count_if(not_in_cents(c)).alias(f"_{name}_bad"),
-            F.sum(c).alias(f"_{name}_f"),
+            F.sum(f"_{name}_ci").alias(f"_{name}_c"),
+            F.sum(f"_{name}_bi").alias(f"_{name}_bad"),
+            F.sum(f"_{name}_fi").alias(f"_{name}_f"),
         ]
     return aggs
 
@@ -108,8 +124,8 @@ def trips_with_zone_attributes(staged: DataFrame, tiers: DataFrame) -> DataFrame
 
 def metrics_by(trips: DataFrame, dims: list[str], metrics=METRICS) -> DataFrame:
     """The chosen metrics per group of the chosen dimensions (no ordering)."""
-    keys = [DIMENSIONS[d].expr().alias(d) for d in dims]
-    agg = trips.groupBy(*keys).agg(*measure_aggregates()) if keys else trips.agg(*measure_aggregates())
+    rows = trips.select(*[DIMENSIONS[d].expr().alias(d) for d in dims], *measure_inputs())
+    agg = rows.groupBy(*dims).agg(*measure_aggregates()) if dims else rows.agg(*measure_aggregates())
     mc = metric_columns()
     return agg.select(*dims, *[mc[m].alias(m) for m in metrics])
 
@@ -241,7 +257,7 @@ def _grouping_set_aggregate(trips: DataFrame, set_keys: list[str]) -> DataFrame:
     """One aggregate over all requested dimension sets (a single scan and shuffle)."""
     sets = [[d for d in k.split(",") if d] for k in set_keys]
     dims = sorted({d for s in sets for d in s})
-    base = trips.select(*[DIMENSIONS[d].expr().alias(d) for d in dims], "total_amount", "fare_amount", "tip_amount")
+    base = trips.select(*[DIMENSIONS[d].expr().alias(d) for d in dims], *measure_inputs())
     if not dims:
         agg = base.agg(*measure_aggregates()).withColumn("set_key", F.lit(""))
     else:
