@@ -33,8 +33,6 @@ def make_spark():
         .config("spark.driver.memory", "8g")
     )
     s = builder.getOrCreate()
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", os.path.join(scratch, "work"))
     s.sparkContext.setLogLevel("ERROR")
     return s
 

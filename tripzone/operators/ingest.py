@@ -29,6 +29,7 @@ from tripzone.functions.dates import (
     retention_cutoff,
 )
 from tripzone.operators.staging import RAW_COLUMNS
+from tripzone.session import maybe_broadcast
 from tripzone.sources.sinks import path_exists
 from tripzone.sources.trips import read_trip_files
 
@@ -96,7 +97,7 @@ def pending_months(census: DataFrame, as_of=config.DEFAULT_AS_OF, start: str = c
     cands = spark.range(1).select(
         F.explode(F.sequence(date_lit(lo), date_lit(hi), F.expr("INTERVAL 1 MONTH"))).alias("m")
     ).select(F.date_format("m", "yyyy-MM").alias("month"))
-    return cands.join(F.broadcast(census.select("month")), "month", "left_anti")
+    return cands.join(maybe_broadcast(census.select("month")), "month", "left_anti")
 
 
 def with_pickup_date(raw: DataFrame) -> DataFrame:

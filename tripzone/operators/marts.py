@@ -86,10 +86,14 @@ def time_spine(start=config.SPINE_START, end=config.SPINE_END, spark=None) -> Da
 
 
 def daily_trips_on_spine(spine: DataFrame, daily: DataFrame) -> DataFrame:
-    """Daily trips and revenue on the spine; days without trips show 0 trips."""
+    """Daily trips and revenue on the spine; days without trips show 0 trips.
+
+    Both sides hold one row per day, so adaptive execution broadcasts one of
+    them from runtime statistics.
+    """
     d = daily.select(F.col("trip_date").alias("date_day"), "total_trips", "total_revenue")
     return (
-        spine.join(F.broadcast(d), "date_day", "left")
+        spine.join(d, "date_day", "left")
         .select(
             "date_day",
             F.coalesce(F.col("total_trips"), F.lit(0)).cast("bigint").alias("total_trips"),

@@ -11,13 +11,18 @@ from tripzone import config
 from tripzone.operators import ingest, marts, quality, staging
 from tripzone.plans.trip_queries import raw_trips, staged_trips
 from tripzone.plans.zone_queries import refresh_venue_snapshot, zone_mart
+from tripzone.session import table_path
 
 log = logging.getLogger(__name__)
 
 
 def save_mart(df: DataFrame, name: str) -> DataFrame:
-    """Replace a catalog table whole and return it by name."""
-    df.write.mode("overwrite").saveAsTable(name)
+    """Replace a catalog table whole and return it by name.
+
+    The table's files live under the shared work root, so a new session (with
+    an empty catalog) can replace a mart that an earlier one left behind.
+    """
+    df.write.mode("overwrite").option("path", table_path(df.sparkSession, f"catalog/{name}")).saveAsTable(name)
     return df.sparkSession.table(name)
 
 

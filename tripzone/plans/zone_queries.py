@@ -7,6 +7,8 @@ the metrics and the zone profiles.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from tripzone.sources.places import typed_places
 from tripzone.sources.sinks import replace_table
 from tripzone.sources.zones import parse_zone_shapes as parse_wkt
 
+log = logging.getLogger(__name__)
+
 
 def city_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open places inside the city box from every shard (all slices together)."""
@@ -100,7 +104,9 @@ def refresh_venue_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     consolidated = replace_table(
         city_places(spark, tables_dir).hint("rebalance"), table_path(spark, "venues/consolidated")
     )
-    return replace_table(V.consolidate_slices(consolidated), table_path(spark, "venues/snapshot"))
+    snapshot = replace_table(V.consolidate_slices(consolidated), table_path(spark, "venues/snapshot"))
+    log.info("venue snapshot holds %d rows", snapshot.count())
+    return snapshot
 
 
 STAGE_VENUES_SQL = f"""

@@ -12,21 +12,27 @@ from pyspark.sql import functions as F
 from tripzone import config
 
 
+# Local work folders made for applications that have no spark.checkpoint.dir.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables a job writes and for streaming checkpoints.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage
     every executor can reach.  Only when the setting is absent (local runs and
-    tests) is a fresh local folder created and recorded in the session.
+    tests) is a fresh local folder made, once per application, and used as
+    the checkpoint directory too.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
-        base = tempfile.mkdtemp(prefix="tripzone-work-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
+        base = _LOCAL_ROOTS.get(sc.applicationId)
+        if base is None:
+            base = tempfile.mkdtemp(prefix="tripzone-work-")
+            _LOCAL_ROOTS[sc.applicationId] = base
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))
     return base.rstrip("/")
 
 

@@ -17,7 +17,7 @@ LANDED_PLACE_SCHEMA = T.StructType(list(PLACE_SCHEMA.fields))
 
 
 def stream_place_extract(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                         bbox: dict = config.CITY_BBOX, max_files_per_trigger: int | None = None) -> DataFrame:
+                         bbox: dict = config.CITY_BBOX, max_files_per_trigger: int | None = 32) -> DataFrame:
     """Keep open places inside the city box, written per shard, exactly once.
 
     The shard name comes from the file path.  Progress is in the checkpoint

@@ -30,7 +30,7 @@ LANDED_TRIP_SCHEMA = T.StructType(
 )
 
 
-def trip_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def trip_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 32) -> DataFrame:
     """Typed raw trips from files landing under ``landing_dir`` (searched recursively).
 
     The file's month is parsed from its path, so both flat files
@@ -51,7 +51,7 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def stream_trip_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = 32) -> DataFrame:
     """Append landed trip files to the fact table, partitioned by source month and pickup day.
 
     The file sink commits each batch in its metadata log, so a restart neither
@@ -68,7 +68,7 @@ def stream_trip_ingest(spark: SparkSession, landing_dir: str, table_dir: str, ch
 
 
 def stream_dropoff_violations(spark: SparkSession, landing_dir: str, quarantine_dir: str, checkpoint: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = 32) -> DataFrame:
     """Append raw trips whose dropoff is strictly before pickup to a quarantine table."""
     raw = trip_file_stream(spark, landing_dir, max_files_per_trigger)
     bad = raw.where(
@@ -125,7 +125,7 @@ def _run_aggregate(agg: DataFrame, finish: list[Column], keys: list[str], values
 
 
 def stream_daily_trip_metrics(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                              as_of=config.DEFAULT_AS_OF, max_files_per_trigger: int | None = None) -> DataFrame:
+                              as_of=config.DEFAULT_AS_OF, max_files_per_trigger: int | None = 32) -> DataFrame:
     """Keep the daily mart current as files land; late rows update their own day.
 
     No watermark: staging bounds pickups to a fixed twelve-month window, so
@@ -150,7 +150,7 @@ def stream_daily_trip_metrics(spark: SparkSession, landing_dir: str, table_dir:
 
 
 def stream_zone_trip_stats(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                           as_of=config.DEFAULT_AS_OF, max_files_per_trigger: int | None = None) -> DataFrame:
+                           as_of=config.DEFAULT_AS_OF, max_files_per_trigger: int | None = 32) -> DataFrame:
     """Keep per-zone trip statistics current as files land."""
     staged = stage_trips(trip_file_stream(spark, landing_dir, max_files_per_trigger), as_of)
     agg = staged.groupBy(F.col("pickup_zone_id").alias("zone_id")).agg(
@@ -176,7 +176,7 @@ def stream_zone_trip_stats(spark: SparkSession, landing_dir: str, table_dir: str
 
 
 def stream_hourly_zone_pickups(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                               as_of=config.DEFAULT_AS_OF, max_files_per_trigger: int | None = None) -> DataFrame:
+                               as_of=config.DEFAULT_AS_OF, max_files_per_trigger: int | None = 32) -> DataFrame:
     """Pickups per (one-hour event-time window, pickup zone) over the staged stream.
 
     Late rows still count in their own window; the staging window bounds the
