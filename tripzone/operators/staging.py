@@ -77,16 +77,25 @@ def staging_rules(raw: DataFrame, as_of, months: int) -> list[tuple[str, Column]
     ]
 
 
-def stage_trips(raw: DataFrame, as_of=config.DEFAULT_AS_OF, months: int = config.RETENTION_MONTHS) -> DataFrame:
-    """Valid trips of the last ``months`` complete months, with staged names."""
-    valid = (
-        in_window(raw, as_of, months)
-        & _valid_amount(F.col("fare_amount"))
+def valid_trips(raw: DataFrame) -> DataFrame:
+    """Raw trips with fare and distance present, not NaN and not negative, and a
+    dropoff that is present and not before the pickup."""
+    return raw.where(
+        _valid_amount(F.col("fare_amount"))
         & _valid_amount(F.col("trip_distance"))
         & F.col("tpep_dropoff_datetime").isNotNull()
         & (F.col("tpep_dropoff_datetime") >= F.col("tpep_pickup_datetime"))
     )
-    return rename_trips(raw.where(valid))
+
+
+def rolling_window(raw: DataFrame, as_of=config.DEFAULT_AS_OF, months: int = config.RETENTION_MONTHS) -> DataFrame:
+    """Raw trips picked up in the last ``months`` complete months before ``as_of``."""
+    return raw.where(in_window(raw, as_of, months))
+
+
+def stage_trips(raw: DataFrame, as_of=config.DEFAULT_AS_OF, months: int = config.RETENTION_MONTHS) -> DataFrame:
+    """Valid trips of the last ``months`` complete months, with staged names."""
+    return rename_trips(valid_trips(rolling_window(raw, as_of, months)))
 
 
 def rejected_trips(raw: DataFrame, as_of=config.DEFAULT_AS_OF, months: int = config.RETENTION_MONTHS) -> DataFrame:

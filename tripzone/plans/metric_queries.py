@@ -50,28 +50,28 @@ EXPORT_METRIC_CSV_SQL = METRICS_BY_MONTH_SQL
 
 def simple_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grand totals of the four simple metrics."""
-    return M.metrics_by(staged_trips(spark, tables_dir), [], M.METRICS[:4])
+    return M.simple_metrics(staged_trips(spark, tables_dir))
 
 
 def ratio_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grand totals of mean fare and tip fraction, divided after aggregation."""
-    return M.metrics_by(staged_trips(spark, tables_dir), [], ("avg_fare", "avg_tip_pct"))
+    return M.ratio_metrics(staged_trips(spark, tables_dir))
 
 
 def metrics_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.metrics_by(staged_trips(spark, tables_dir), ["metric_time__day"])
+    return M.metrics_by_time(staged_trips(spark, tables_dir), "day")
 
 
 def metrics_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.metrics_by(staged_trips(spark, tables_dir), ["metric_time__month"])
+    return M.metrics_by_time(staged_trips(spark, tables_dir), "month")
 
 
 def metrics_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.metrics_by(staged_trips(spark, tables_dir), ["trip__payment_type"])
+    return M.metrics_by_trip_dimension(staged_trips(spark, tables_dir), ["trip__payment_type"])
 
 
 def metrics_by_pickup_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.metrics_by(staged_trips(spark, tables_dir), ["trip__pickup_hour"])
+    return M.metrics_by_trip_dimension(staged_trips(spark, tables_dir), ["trip__pickup_hour"])
 
 
 def trips_with_zone_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:

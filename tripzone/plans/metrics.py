@@ -130,6 +130,51 @@ def metrics_by(trips: DataFrame, dims: list[str], metrics=METRICS) -> DataFrame:
     return agg.select(*dims, *[mc[m].alias(m) for m in metrics])
 
 
+def simple_metrics(trips: DataFrame) -> DataFrame:
+    """Grand totals of the four summed metrics."""
+    return metrics_by(trips, [], METRICS[:4])
+
+
+def ratio_metrics(trips: DataFrame) -> DataFrame:
+    """Grand totals of mean fare and tip fraction, divided after aggregation."""
+    return metrics_by(trips, [], ("avg_fare", "avg_tip_pct"))
+
+
+def metrics_by_time(trips: DataFrame, grain: str = "day", metrics=METRICS) -> DataFrame:
+    """Metrics per pickup day or month (``grain`` is 'day' or 'month')."""
+    if grain not in ("day", "month"):
+        raise ValueError(f"unknown time grain: {grain}")
+    return metrics_by(trips, [f"metric_time__{grain}"], metrics)
+
+
+def metrics_by_trip_dimension(trips: DataFrame, dims: list[str], metrics=METRICS) -> DataFrame:
+    """Metrics per payment type and/or pickup hour."""
+    bad = [d for d in dims if d not in DIMENSIONS or DIMENSIONS[d].needs_zone]
+    if bad:
+        raise ValueError(f"not a trip dimension: {', '.join(bad)}")
+    return metrics_by(trips, dims, metrics)
+
+
+def metrics_by_zone_dimension(trips: DataFrame, tiers: DataFrame, dims: list[str], metrics=METRICS) -> DataFrame:
+    """Metrics per pickup zone name, borough and/or nightlife tier (left join, totals kept)."""
+    bad = [d for d in dims if d not in DIMENSIONS]
+    if bad:
+        raise ValueError(f"unknown dimension: {', '.join(bad)}")
+    return metrics_by(trips_with_zone_attributes(trips, tiers), dims, metrics)
+
+
+def top_metrics(result: DataFrame, order_by: str = "", limit: int = 0) -> DataFrame:
+    """Optional sort ('-name' is descending, nulls last) and optional limit (0 = none)."""
+    order = (order_by or "").strip()
+    if order:
+        desc = order.startswith("-")
+        name = order[1:].strip() if desc else order
+        if name not in result.columns:
+            raise ValueError(f"cannot order by {name}")
+        result = result.orderBy(F.col(name).desc_nulls_last() if desc else F.col(name).asc_nulls_last())
+    return result.limit(limit) if limit else result
+
+
 def _split_names(text: str) -> list[str]:
     out = []
     for part in (text or "").split(","):
