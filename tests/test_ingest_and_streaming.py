@@ -130,3 +130,30 @@ def test_trip_stream_survives_restart(spark):
     assert got == {"2025-03-01": 3, "2025-04-02": 1}  # the late row updated its own day
     again = ST.stream_trip_ingest(spark, landing, os.path.join(work, "fact"), os.path.join(work, "ck1"))
     assert again.count() == 4
+
+
+def test_read_trip_files_absorbs_schema_drift(spark):
+    from tripzone.sources.trips import read_trip_files
+
+    landing = tempfile.mkdtemp(prefix="drift-")
+    t = dt.datetime(2025, 1, 5, 9)
+    a = spark.createDataFrame(
+        [(1, t, t, 2.0, 1.5, 10, 20, 1, 9.5, 1.0, 12.0, 0.75)],
+        "VendorID int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+        "passenger_count double, trip_distance double, PULocationID int, DOLocationID int, payment_type bigint, "
+        "fare_amount double, tip_amount double, total_amount double, cbd_congestion_fee double",
+    )
+    b = spark.createDataFrame(
+        [(2, t, t, 3, 2.5, 11, 21, 2, 8.0, 0.0, 9.0)],
+        "VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+        "passenger_count bigint, trip_distance double, PULocationID bigint, DOLocationID bigint, "
+        "payment_type int, fare_amount double, tip_amount double, total_amount double",
+    )
+    pa = os.path.join(landing, "yellow_tripdata_2025-01.parquet")
+    pb = os.path.join(landing, "yellow_tripdata_2025-02.parquet")
+    a.write.parquet(pa)
+    b.write.parquet(pb)
+    got = read_trip_files(spark, [pa, pb])
+    assert got.schema == RAW_TRIP_SCHEMA
+    rows = sorted(got.collect(), key=lambda r: r.VendorID)
+    assert [(r.passenger_count, r.source_month) for r in rows] == [(2, "2025-01"), (3, "2025-02")]

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tripzone.operators import profiles, venues
 from tripzone.operators.spatial import points_in_polygons

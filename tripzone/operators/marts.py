@@ -103,6 +103,51 @@ def daily_trips_on_spine(spine: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
+def zone_hourly_demand(staged: DataFrame) -> DataFrame:
+    """Pickups per pickup zone and hour of day, with the hour's share and rank.
+
+    ``share`` is the hour's fraction of the zone's staged pickups and
+    ``hour_rank`` orders a zone's hours by pickups (ties by hour).  The window
+    runs over the aggregated rows, at most 24 per zone.
+    """
+    from pyspark.sql import Window
+
+    counts = staged.groupBy(
+        F.col("pickup_zone_id").alias("zone_id"), F.hour("pickup_at").alias("pickup_hour")
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    per_zone = Window.partitionBy("zone_id")
+    ranked = Window.partitionBy("zone_id").orderBy(F.col("trips").desc(), F.col("pickup_hour").asc())
+    return counts.select(
+        "zone_id",
+        "pickup_hour",
+        "trips",
+        (F.col("trips") / F.sum("trips").over(per_zone)).alias("share"),
+        F.row_number().over(ranked).cast("int").alias("hour_rank"),
+    )
+
+
+def zone_pair_fare_per_mile(staged: DataFrame, min_trips: int = 20) -> DataFrame:
+    """Fare per mile for each (pickup zone, dropoff zone) pair with at least ``min_trips`` trips.
+
+    Only trips with a positive distance count; the ratio is of exact cent sums,
+    rounded half away from zero to 2 decimals.
+    """
+    from tripzone.functions.rounding import cents, div_round_half_away
+
+    moving = staged.where(F.col("trip_distance") > 0)
+    agg = moving.groupBy("pickup_zone_id", "dropoff_zone_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(cents(F.col("fare_amount"))).alias("_fare_c"),
+        F.sum(cents(F.col("trip_distance"))).alias("_dist_c"),
+    )
+    return agg.where(F.col("trips") >= min_trips).select(
+        "pickup_zone_id",
+        "dropoff_zone_id",
+        "trips",
+        (div_round_half_away(F.col("_fare_c") * 100, F.col("_dist_c")) / F.lit(100)).alias("fare_per_mile"),
+    )
+
+
 def zone_od_matrix(staged: DataFrame) -> DataFrame:
     """Trips, fares and distance per (pickup zone, dropoff zone) pair, unrounded."""
     from tripzone.functions.rounding import exact_sum

@@ -333,7 +333,7 @@ ORDER BY 1
 
 def daily_trips_on_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily trips and revenue on the calendar spine of the staging window."""
-    from tripzone.functions.dates import add_months, staging_window
+    from tripzone.functions.dates import staging_window
     import datetime as _dt
 
     lo, hi = staging_window(AS_OF, config.RETENTION_MONTHS)
@@ -356,6 +356,41 @@ def zone_od_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.zone_od_matrix(staged_trips(spark, tables_dir))
 
 
+# Pickups per zone and hour, share of the zone's pickups and rank of the hour.
+ZONE_HOURLY_DEMAND_SQL = f"""
+WITH c AS (
+  SELECT pickup_zone_id AS zone_id, CAST(hour(pickup_at) AS INTEGER) AS pickup_hour, count(*) AS trips
+  FROM ({STAGED_TRIPS_SQL}) s GROUP BY 1, 2
+)
+SELECT zone_id, pickup_hour, trips, trips / sum(trips) OVER (PARTITION BY zone_id) AS share,
+       CAST(row_number() OVER (PARTITION BY zone_id ORDER BY trips DESC, pickup_hour) AS INTEGER) AS hour_rank
+FROM c
+"""
+
+
+def zone_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups per zone and hour of day, with each hour's share and rank within the zone."""
+    return marts.zone_hourly_demand(staged_trips(spark, tables_dir))
+
+
+# Fare per mile (exact cent ratio, 2 places) per zone pair with at least 20 moving trips.
+ZONE_PAIR_FARE_PER_MILE_SQL = f"""
+WITH a AS (
+  SELECT pickup_zone_id, dropoff_zone_id, count(*) AS trips,
+         sum(CAST(round(fare_amount * 100) AS HUGEINT)) AS f, sum(CAST(round(trip_distance * 100) AS HUGEINT)) AS d
+  FROM ({STAGED_TRIPS_SQL}) s WHERE trip_distance > 0 GROUP BY 1, 2
+)
+SELECT pickup_zone_id, dropoff_zone_id, trips,
+       sign(f) * ((2 * abs(f) * 100 + d) // (2 * d)) / 100.0 AS fare_per_mile
+FROM a WHERE trips >= 20
+"""
+
+
+def zone_pair_fare_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare per mile between zone pairs with at least 20 trips, to spot unusual pricing."""
+    return marts.zone_pair_fare_per_mile(staged_trips(spark, tables_dir))
+
+
 def approx_fare_quantiles_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile fare per pickup zone."""
     return analytics.approx_fare_quantiles_by_zone(staged_trips(spark, tables_dir))
