@@ -115,3 +115,30 @@ def test_top_zones_ranked_by_revenue(spark, odd_dir):
     assert [r.rank for r in got] == list(range(1, len(got) + 1)) and len(got) <= 10
     revs = [r.total_revenue for r in got]
     assert revs == sorted(revs, reverse=True)
+
+
+def test_stored_requests_match_single_requests(spark, odd_dir):
+    from tripzone.plans import metrics as M
+    from tripzone.session import read_table
+
+    staged = TQ.staged_trips(spark, odd_dir)
+    tiers = ZQ.zone_tiers(spark, odd_dir)
+    requests = read_table(spark, odd_dir, "metric_requests").collect()
+    got = {}
+    for r in M.answer_metric_requests(read_table(spark, odd_dir, "metric_requests"), staged, tiers).collect():
+        got.setdefault(r.request_id, []).append(r)
+    assert set(got) == {r.request_id for r in requests}
+    for req in requests:
+        rows = sorted(got[req.request_id], key=lambda r: r.row_number)
+        try:
+            want = M.query_metrics(staged, tiers, req.metrics, req.group_by, req.order_by, req.max_rows).collect()
+        except ValueError:
+            assert [(r.status, r.row_number, r.dimensions) for r in rows] == [("error", 1, None)]
+            continue
+        assert [r.status for r in rows] == ["ok"] * len(want)
+        dims = [d.strip() for d in req.group_by.split(",") if d.strip()]
+        names = list(dict.fromkeys(m.strip() for m in req.metrics.split(",") if m.strip()))
+        for w, r in zip(want, rows):
+            assert r.dimensions == {d: None if w[d] is None else str(w[d]) for d in dims}
+            for n in names:
+                assert (w[n] is None and r.metrics[n] is None) or math.isclose(w[n], r.metrics[n], rel_tol=1e-12)

@@ -298,20 +298,33 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def _measure_rollups() -> list[Column]:
+    """Sums of already aggregated measure columns (all measures are additive)."""
+    cols = ["_n"] + [f"_{name}_{part}" for name, _ in _SUMS for part in ("c", "bad", "f")]
+    return [F.sum(c).alias(c) for c in cols]
+
+
 def _grouping_set_aggregate(trips: DataFrame, set_keys: list[str]) -> DataFrame:
-    """One aggregate over all requested dimension sets (a single scan and shuffle)."""
+    """All requested dimension sets from one pass over the trips.
+
+    The trips are aggregated once at the finest grain (every dimension any set
+    uses); the grouping sets then roll that aggregate up.  Its size is bounded
+    by the dimensions' cardinalities, not by the number of trips, so the
+    expansion by the number of sets never touches the trip rows.
+    """
     sets = [[d for d in k.split(",") if d] for k in set_keys]
     dims = sorted({d for s in sets for d in s})
     base = trips.select(*[DIMENSIONS[d].expr().alias(d) for d in dims], *measure_inputs())
     if not dims:
         agg = base.agg(*measure_aggregates()).withColumn("set_key", F.lit(""))
     else:
+        finest = base.groupBy(*dims).agg(*measure_aggregates())
         gid_to_key = {}
         for s, k in zip(sets, set_keys):
             gid = sum(1 << (len(dims) - 1 - i) for i, d in enumerate(dims) if d not in s)
             gid_to_key[gid] = k
-        agg = base.groupingSets([[F.col(d) for d in s] for s in sets], *dims).agg(
-            *measure_aggregates(), F.grouping_id().alias("_gid")
+        agg = finest.groupingSets([[F.col(d) for d in s] for s in sets], *dims).agg(
+            *_measure_rollups(), F.grouping_id().alias("_gid")
         )
         key = None
         for gid, k in gid_to_key.items():
