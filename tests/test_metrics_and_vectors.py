@@ -168,3 +168,13 @@ def test_retrieval_context_in_rank_order(spark):
     assert got[0].context == "first\n\nsecond"
     p = got[0].prompt
     assert p.index("first\n\nsecond") < p.index("where to eat?") and p.endswith("where to eat?")
+
+
+def test_supplied_encoder_runs_in_arrow_batches(spark):
+    # A made-up two-dimensional encoder: text length and count of the letter a.
+    def encoder(texts):
+        return [[float(len(t)), float(t.count("a"))] for t in texts]
+
+    df = spark.createDataFrame([(1, "banana"), (2, "")], "query_id bigint, question string")
+    got = {r.query_id: r.embedding for r in vectors.embed_text(df, "question", encoder=encoder).collect()}
+    assert got == {1: [6.0, 3.0], 2: [0.0, 0.0]}

@@ -4,10 +4,10 @@ The store is a Parquet table ``id, document, zone_name, borough, embedding``
 written as immutable versions; an upsert writes a new version and the previous
 one stays readable until the write commits.
 
-Search is exact.  Questions are split into chunks and
-the store into blocks (by hashes of their ids); each (chunk, block) pair is
-one cogroup whose exact top-k is computed with numpy, and the per-block
-winners are merged per question.  Only k rows per (question, block) leave a
+Search is exact.  Questions are split into chunks and the store into blocks
+(by hashes of their ids); each (chunk, block) pair is one cogroup whose exact
+top-k is computed with numpy, and the per-block winners are merged per
+question.  Only k rows per (question, block) leave a
 task, no (question, entry) pair is materialized as a row, and no group grows
 beyond one chunk and one block.
 """
