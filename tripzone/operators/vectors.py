@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from typing import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,7 +51,6 @@ def embed_text(
     if encoder is None:
         return with_hashed_embedding(df, text_col, out_col, dim)
 
-    import pandas as pd
     from pyspark.sql.functions import pandas_udf
 
     @pandas_udf(T.ArrayType(T.FloatType()))
