@@ -155,3 +155,18 @@ def test_float_helpers_handle_nan(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),)], "x double")
     got = df.agg(marts.exact_total_2dp(F.col("x"))).first()[0]
     assert math.isnan(got)
+
+
+def test_generic_checks(spark):
+    df = spark.createDataFrame([(1, 5.0), (1, -1.0), (None, None), (2, 0.0)], "k bigint, v double")
+    assert quality.check_not_null(df, "k").count() == 1
+    assert quality.check_accepted_range(df, "v", 0).count() == 1  # nulls ignored, 0 passes
+    assert [(r.k, r.rows) for r in quality.check_unique(df, "k").collect()] == [(1, 2)]
+    assert quality.check_rows(df, F.col("v") > 1).count() == 1
+
+
+def test_row_counts(spark):
+    a = spark.range(3)
+    b = spark.range(0)
+    got = {r.table_name: r.row_count for r in quality.row_counts({"a": a, "b": b}).collect()}
+    assert got == {"a": 3, "b": 0}
