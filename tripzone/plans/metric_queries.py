@@ -13,6 +13,7 @@ from tripzone.sources.sinks import export_csv
 
 
 def zoned_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged trips with pickup zone name, borough and nightlife tier."""
     return M.trips_with_zone_attributes(staged_trips(spark, tables_dir), zone_tiers(spark, tables_dir))
 
 
@@ -59,18 +60,22 @@ def ratio_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metrics_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six metrics per pickup day."""
     return M.metrics_by_time(staged_trips(spark, tables_dir), "day")
 
 
 def metrics_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six metrics per pickup month."""
     return M.metrics_by_time(staged_trips(spark, tables_dir), "month")
 
 
 def metrics_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six metrics per payment type."""
     return M.metrics_by_trip_dimension(staged_trips(spark, tables_dir), ["trip__payment_type"])
 
 
 def metrics_by_pickup_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six metrics per hour of day of pickup."""
     return M.metrics_by_trip_dimension(staged_trips(spark, tables_dir), ["trip__pickup_hour"])
 
 
@@ -80,22 +85,27 @@ def trips_with_zone_attributes(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def metrics_by_zone_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six metrics per pickup zone name."""
     return M.metrics_by(zoned_trips(spark, tables_dir), ["pickup_zone__zone_name"])
 
 
 def metrics_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six metrics per pickup borough."""
     return M.metrics_by(zoned_trips(spark, tables_dir), ["pickup_zone__borough"])
 
 
 def metrics_by_nightlife_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six metrics per nightlife tier of the pickup zone."""
     return M.metrics_by(zoned_trips(spark, tables_dir), ["pickup_zone__nightlife_tier"])
 
 
 def metrics_by_month_and_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six metrics per pickup month and borough."""
     return M.metrics_by(zoned_trips(spark, tables_dir), ["metric_time__month", "pickup_zone__borough"])
 
 
 def metrics_by_borough_and_pickup_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six metrics per pickup borough and hour of day."""
     return M.metrics_by(zoned_trips(spark, tables_dir), ["pickup_zone__borough", "trip__pickup_hour"])
 
 

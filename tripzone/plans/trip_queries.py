@@ -23,10 +23,12 @@ AS_OF = config.DEFAULT_AS_OF
 
 
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed raw trips of every landed file (the eleven columns plus the file's month)."""
     return raw_trips_from_table(read_table(spark, tables_dir, "trip_records"))
 
 
 def staged_trips(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Staged trips for ``as_of``: valid trips of the twelve complete months before it."""
     return staging.stage_trips(raw_trips(spark, tables_dir), as_of)
 
 

@@ -28,22 +28,27 @@ def city_places(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def venue_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consolidated city venues of all shards (before staging)."""
     return V.consolidate_slices(city_places(spark, tables_dir))
 
 
 def staged_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named, located city venues with point and primary category."""
     return V.stage_venues(venue_snapshot(spark, tables_dir))
 
 
 def parsed_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone rows with their WKT parsed into rings."""
     return parse_wkt(read_table(spark, tables_dir, "zone_shapes"))
 
 
 def venue_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spatial join of staged venues to zone rows."""
     return V.venues_in_zones(staged_venues(spark, tables_dir), parsed_zones(spark, tables_dir))
 
 
 def zone_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone venue mart computed from the spatial join (not stored)."""
     return V.zone_venue_counts(venue_zones(spark, tables_dir))
 
 
@@ -57,6 +62,7 @@ def stored_zone_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nightlife tier per zone of the stored zone venue mart."""
     return V.zone_nightlife_tiers(stored_zone_mart(spark, tables_dir))
 
 
