@@ -157,3 +157,16 @@ def test_read_trip_files_absorbs_schema_drift(spark):
     assert got.schema == RAW_TRIP_SCHEMA
     rows = sorted(got.collect(), key=lambda r: r.VendorID)
     assert [(r.passenger_count, r.source_month) for r in rows] == [(2, "2025-01"), (3, "2025-02")]
+
+
+def test_exact_duplicates_follow_grouping_equality(spark):
+    df = spark.createDataFrame(
+        [("f1", -0.0, None), ("f1", 0.0, None), ("f1", float("nan"), 1), ("f1", float("nan"), 1),
+         ("f1", 2.5, 1), ("f2", 2.5, 1)],
+        "source_file string, x double, y int",
+    )
+    got = {r.source_file: (r.rows, r.distinct_rows, r.extra_copies) for r in ingest.exact_duplicate_trips(df).collect()}
+    want = {r.source_file: (r.rows, r.d, r.rows - r.d) for r in
+            df.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"),
+                                          F.count_distinct(F.struct("x", "y")).alias("d")).collect()}
+    assert got == want == {"f1": (5, 3, 2), "f2": (1, 1, 0)}

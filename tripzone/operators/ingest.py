@@ -249,9 +249,13 @@ def exact_duplicate_trips(trip_records: DataFrame) -> DataFrame:
     """Per landed file: rows, distinct rows and extra copies over all columns.
 
     Two rows are copies when every column is equal, null equal to null and NaN
-    equal to NaN (Spark's grouping semantics).  Distinct rows are counted by
-    grouping on all columns - a shuffle keyed by the whole row, so one hot file
-    spreads over many reducers - followed by a small per-file aggregate.
+    equal to NaN (Spark's grouping semantics, which also equate -0.0 and 0.0).
+    Exact distinct over whole rows needs one shuffle of the distinct rows: the
+    first aggregate combines copies map-side (a row copied a billion times
+    leaves each task as one partial row), then a small per-file aggregate
+    follows.  Hash fingerprints would shrink that shuffle only by joining the
+    full rows back to the repeated fingerprints, which is itself a full-row
+    shuffle once that set is too large to broadcast.
     """
     cols = trip_records.columns
     per_row = trip_records.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
