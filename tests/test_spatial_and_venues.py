@@ -215,3 +215,15 @@ def test_profile_text(spark):
     assert "No taxi pickup activity" in got["7"] and "known as" not in got["7"]
     assert "1,234 pickups" in got["8"] and "n/a" in got["8"] and "3,000 venues" in got["8"]
     assert "a top nightlife district" in got["8"]
+
+
+def test_outside_is_the_complement_of_inside(spark, zones):
+    from tripzone.operators.spatial import points_outside_polygons
+
+    pts = spark.createDataFrame(POINTS + [("no_coords", None, None)], "venue_id string, longitude double, latitude double")
+    inside = {r.venue_id for r in points_in_polygons(pts, zones, 1.0).collect()}
+    outside = {r.venue_id for r in points_outside_polygons(pts, zones, 1.0).collect()}
+    assert inside.isdisjoint(outside)
+    assert inside | outside == {p[0] for p in POINTS} | {"no_coords"}
+    plan = points_outside_polygons(pts, zones, 1.0)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan

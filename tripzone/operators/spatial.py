@@ -4,19 +4,16 @@ Spark has no spatial join, and a bare containment predicate plans a nested
 loop.  The join is instead an equi-join on a grid:
 
 1. every zone row's bounding box is cut into grid cells (``cell_deg`` wide),
-   and its edges are grouped by the grid row bands they overlap;
+   and each cell carries the zone's edges that overlap the cell's row band;
 2. every venue gets the one cell holding its point;
 3. venues and zone cells are equi-joined on ``(cx, cy)`` - a broadcast hash
    join when the cell table is small enough (its size is checked), a shuffle
-   hash join otherwise;
-4. the candidates that survive a bounding-box test are checked exactly with
-   the even-odd ray test (``functions.geometry``) over just the edges of the
-   zone that overlap the point's row band.
-
-Band edges travel in a second, separately broadcast table keyed by (zone row,
-band), so cells stay narrow and a test reads a few edges instead of every
-vertex of a border zone.  A point has exactly one cell, so no pair is produced
-twice.
+   join otherwise - with the exact test as the join condition: a bounding-box
+   check, then the even-odd ray test (``functions.geometry``) over just the
+   band's edges, a few instead of every vertex of a border zone.
+
+A point has exactly one cell, so no pair is produced twice, and the same
+broadcast serves an anti join for points in no zone.
 """
 
 from __future__ import annotations
@@ -83,6 +80,36 @@ def zone_bands(zone_rows: DataFrame, cell_deg: float, margin: float = 1e-9) -> D
     )
 
 
+def zone_cell_edges(zone_rows: DataFrame, cell_deg: float) -> DataFrame:
+    """(cx, cy) -> zone row, its bounding box and the edges of its row band.
+
+    Built from the zones alone (a small join of cells to bands), so the point
+    side needs a single equi-join on the cell.
+    """
+    return zone_cells(zone_rows, cell_deg).join(zone_bands(zone_rows, cell_deg), ["zone_key", "cy"]).select(
+        F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), "zone_key", "bb", "edges"
+    )
+
+
+def _contains(px, py) -> "F.Column":
+    bb = F.col("bb")
+    return (
+        px.between(bb.min_x, bb.max_x)
+        & py.between(bb.min_y, bb.max_y)
+        & point_in_edges(px, py, F.col("edges"))
+    )
+
+
+def _cell_join(venues: DataFrame, zones: DataFrame, cell_deg: float, x_col: str, y_col: str, how: str):
+    rows = cut_lineage(_zone_rows(zones))
+    table = maybe_broadcast(zone_cell_edges(rows, cell_deg))
+    px, py = F.col(x_col), F.col(y_col)
+    pts = venues.where(px.isNotNull() & py.isNotNull()) if how == "inner" else venues
+    pts = pts.withColumns({"_pcx": cell_of(px, cell_deg), "_pcy": cell_of(py, cell_deg)})
+    cond = (F.col("_pcx") == F.col("_cx")) & (F.col("_pcy") == F.col("_cy")) & _contains(px, py)
+    return rows, pts.join(table, cond, how)
+
+
 def points_in_polygons(
     venues: DataFrame,
     zones: DataFrame,
@@ -96,25 +123,26 @@ def points_in_polygons(
     or vertex are outside; a point in a hole is outside the holed zone; a point
     in any part of a multi-part zone is inside; overlapping zones both match.
     Null polygons and null coordinates match nothing.  The parsed zone rows are
-    checkpointed once; the three zone-side tables derive from them only and
-    are broadcast after a count.
+    checkpointed once; the zone-side tables derive from them only and are
+    broadcast after a count, so the venues are never shuffled.
     """
-    rows = cut_lineage(_zone_rows(zones))
-    cells = maybe_broadcast(zone_cells(rows, cell_deg))
-    bands = maybe_broadcast(zone_bands(rows, cell_deg))
+    rows, joined = _cell_join(venues, zones, cell_deg, x_col, y_col, "inner")
     names = maybe_broadcast(rows.select("zone_key", "zone_id", "zone_name", "borough"))
-    px, py = F.col(x_col), F.col(y_col)
-    pts = venues.where(px.isNotNull() & py.isNotNull()).withColumns(
-        {"cx": cell_of(px, cell_deg), "cy": cell_of(py, cell_deg)}
-    )
-    bb = F.col("bb")
-    candidates = pts.join(cells, ["cx", "cy"]).where(
-        px.between(bb.min_x, bb.max_x) & py.between(bb.min_y, bb.max_y)
-    )
-    inside = (
-        candidates.drop("cx", "bb")
-        .join(bands, ["zone_key", "cy"])
-        .where(point_in_edges(px, py, F.col("edges")))
-        .drop("edges", "cy")
-    )
+    inside = joined.drop("_pcx", "_pcy", "_cx", "_cy", "bb", "edges")
     return inside.join(names, "zone_key").drop("zone_key")
+
+
+def points_outside_polygons(
+    venues: DataFrame,
+    zones: DataFrame,
+    cell_deg: float = config.SPATIAL_CELL_DEG,
+    x_col: str = "longitude",
+    y_col: str = "latitude",
+) -> DataFrame:
+    """Points contained in no zone polygon (the complement of ``points_in_polygons``).
+
+    A left anti join on the same broadcast cell table, so it costs one pass
+    over the points and no shuffle.
+    """
+    _, outside = _cell_join(venues, zones, cell_deg, x_col, y_col, "left_anti")
+    return outside.drop("_pcx", "_pcy")

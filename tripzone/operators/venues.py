@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripzone import config
 from tripzone.functions.categories import category_flags, primary_category
-from tripzone.operators.spatial import points_in_polygons
+from tripzone.operators.spatial import points_in_polygons, points_outside_polygons
 from tripzone.session import maybe_broadcast
 from tripzone.sources.places import PLACE_COLUMNS, typed_places
 from tripzone.sources.sinks import path_exists
@@ -173,10 +173,12 @@ def zone_nightlife_tiers(mart: DataFrame) -> DataFrame:
                        nightlife_tier(F.col("bar_venues")).alias("nightlife_tier"))
 
 
-def venues_outside_zones(staged_venues: DataFrame, venue_zones: DataFrame) -> DataFrame:
-    return staged_venues.join(venue_zones.select("venue_id"), "venue_id", "left_anti").select(
-        "venue_id", "latitude", "longitude"
-    )
+def venues_outside_zones(staged_venues: DataFrame, parsed_zones: DataFrame,
+                         cell_deg: float = config.SPATIAL_CELL_DEG) -> DataFrame:
+    """Staged venues contained in no zone polygon (an anti join; the venues are not shuffled)."""
+    return points_outside_polygons(
+        staged_venues.select("venue_id", "latitude", "longitude"), parsed_zones, cell_deg
+    ).select("venue_id", "latitude", "longitude")
 
 
 def zones_without_venues(zone_shapes: DataFrame, venue_zones: DataFrame) -> DataFrame:

@@ -195,7 +195,7 @@ def venues_in_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def venues_outside_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged venues in no zone polygon."""
-    return V.venues_outside_zones(staged_venues(spark, tables_dir), venue_zones(spark, tables_dir))
+    return V.venues_outside_zones(staged_venues(spark, tables_dir), parsed_zones(spark, tables_dir))
 
 
 def zones_without_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
