@@ -128,7 +128,10 @@ def append_file(spark: SparkSession, table: str, raw_file: DataFrame, month: str
 
     Written as INSERT OVERWRITE with a static ``source_month`` and a dynamic
     ``pickup_date``: in static overwrite mode every partition of that month's
-    file is replaced, partitions of other files are untouched.
+    file is replaced, partitions of other files are untouched.  If the write
+    fails part way, the month drops out of the census and the next run loads
+    it again whole.  The overwrite mode is switched for this statement only, so
+    concurrent writers in the same session should not rely on it meanwhile.
     """
     create_fact_table(spark, table)
     view = f"_tripzone_load_{month.replace('-', '_')}"
