@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripzone import config
 from tripzone.session import cut_lineage, maybe_broadcast
 
 
@@ -54,7 +53,11 @@ def zone_flow_rank(
     each step is one join of the current values to the aggregated edge list
     (one row per zone pair) and one aggregate by destination, with no global
     sum; the result is normalized once at the end.  Lineage is cut every
-    ``check_every`` steps, when the L1 change is measured.
+    ``check_every`` steps, when the L1 change is measured.  The values are
+    joined by a shuffle rather than a broadcast: a broadcast would be one more
+    job per step.  The graph has at most one node per zone id, so the
+    iteration cost does not grow with the number of trips; only the single
+    edge aggregation does.
     """
     trips = staged.where(F.col("pickup_zone_id").isNotNull() & F.col("dropoff_zone_id").isNotNull())
     edges = trips.groupBy(F.col("pickup_zone_id").alias("src"), F.col("dropoff_zone_id").alias("dst")).agg(
@@ -72,9 +75,8 @@ def zone_flow_rank(
     base = (1.0 - damping) / n
     y = nodes.select("zone_id", F.lit(1.0 / n).alias("y"))
     for it in range(1, max_iter + 1):
-        y_side = F.broadcast(y) if n <= config.BROADCAST_MAX_ROWS else y
         inflow = (
-            edges.join(y_side, F.col("src") == F.col("zone_id"))
+            edges.join(y, F.col("src") == F.col("zone_id"))
             .groupBy(F.col("dst").alias("zone_id"))
             .agg(F.sum(F.col("y") * F.col("p")).alias("inflow"))
         )
