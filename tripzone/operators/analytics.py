@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripzone.session import cut_lineage, maybe_broadcast
+from tripzone.session import cut_lineage
 
 
 def approx_fare_quantiles_by_zone(staged: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -71,17 +71,17 @@ def zone_flow_rank(
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("score", F.lit(None).cast("double"))
-    nodes_b = maybe_broadcast(nodes)
+    zeros = nodes.select("zone_id", F.lit(0.0).alias("v"))
     base = (1.0 - damping) / n
     y = nodes.select("zone_id", F.lit(1.0 / n).alias("y"))
     for it in range(1, max_iter + 1):
-        inflow = (
-            edges.join(y, F.col("src") == F.col("zone_id"))
-            .groupBy(F.col("dst").alias("zone_id"))
-            .agg(F.sum(F.col("y") * F.col("p")).alias("inflow"))
+        contrib = edges.join(y, F.col("src") == F.col("zone_id")).select(
+            F.col("dst").alias("zone_id"), (F.col("y") * F.col("p")).alias("v")
         )
-        new = nodes_b.join(inflow, "zone_id", "left").select(
-            "zone_id", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("y")
+        new = (
+            contrib.unionByName(zeros)
+            .groupBy("zone_id")
+            .agg((F.lit(base) + F.lit(damping) * F.sum("v")).alias("y"))
         )
         if it % check_every == 0 or it == max_iter:
             new = cut_lineage(new)
