@@ -170,3 +170,19 @@ def test_row_counts(spark):
     b = spark.range(0)
     got = {r.table_name: r.row_count for r in quality.row_counts({"a": a, "b": b}).collect()}
     assert got == {"a": 3, "b": 0}
+
+
+def test_two_pass_report_equals_generic_report(spark):
+    rows = [
+        (None, T, 1.0, 1.0, 0.0, None, 1),
+        (T, None, 1.0, 1.0, 0.0, 1.0, 1),
+        (T, T - dt.timedelta(minutes=1), 1.0, 1.0, 0.0, 1.0, 1),
+        (T, T, -1.0, float("nan"), 0.0, 1.0, 1),
+        (T, T, 1.0, 1.0, 0.0, 1.0, 1),
+        (dt.datetime(2002, 1, 1), T, 1.0, 1.0, 0.0, 1.0, 1),
+    ]
+    r = raw(spark, rows)
+    staged = staging.stage_trips(r, AS_OF)
+    generic = sorted(tuple(x) for x in quality.quality_report(r, staged, marts.daily_trip_metrics(staged)).collect())
+    two_pass = sorted(tuple(x) for x in quality.trip_quality_report(r, AS_OF, 12).collect())
+    assert generic == two_pass

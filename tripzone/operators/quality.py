@@ -113,6 +113,58 @@ def quality_report(raw: DataFrame, staged: DataFrame, daily: DataFrame) -> DataF
     )
 
 
+def trip_quality_report(raw: DataFrame, as_of, months: int) -> DataFrame:
+    """The nine checks in two passes over the trips instead of four.
+
+    The raw and staged checks are one aggregate over the raw rows (a staged
+    row is a raw row meeting the staging predicate, with renamed columns);
+    the two daily checks share one daily mart.  Same rows as
+    ``quality_report(raw, stage_trips(raw), daily_trip_metrics(...))``.
+    """
+    from tripzone.operators.marts import daily_trip_metrics
+    from tripzone.operators.staging import stage_trips, staged_condition
+
+    staged = staged_condition(raw, as_of, months)
+    pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
+    trip_rows = raw.agg(
+        F.array(
+            *[
+                _rows(name, "raw_trips", "error", F.count_if(F.col(c).isNull()))
+                for name, c in RAW_NULL_CHECKS
+            ],
+            _rows("staged_pickup_not_null", "staged_trips", "error", F.count_if(staged & pickup.isNull())),
+            _rows("staged_fare_amount_min_0", "staged_trips", "error", F.count_if(staged & (F.col("fare_amount") < 0))),
+            _rows("staged_trip_distance_min_0", "staged_trips", "error",
+                  F.count_if(staged & (F.col("trip_distance") < 0))),
+            _rows("staged_dropoff_after_pickup", "staged_trips", "warn", F.count_if(staged & (dropoff < pickup))),
+        ).alias("r")
+    )
+    daily = daily_trip_metrics(stage_trips(raw, as_of, months)).select("trip_date")
+    daily_rows = (
+        daily.groupBy("trip_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(
+            F.array(
+                _rows("daily_trip_date_not_null", "daily_trip_metrics", "error",
+                      F.coalesce(F.sum(F.when(F.col("trip_date").isNull(), F.col("n"))), F.lit(0))),
+                _rows("daily_trip_date_unique", "daily_trip_metrics", "error",
+                      F.count_if(F.col("trip_date").isNotNull() & (F.col("n") > 1))),
+            ).alias("r")
+        )
+    )
+    out = trip_rows.unionByName(daily_rows).select(F.inline("r"))
+    return out.select(
+        "check_name",
+        "relation",
+        "severity",
+        "failures",
+        F.when(F.col("failures") == 0, F.lit("pass"))
+        .when(F.col("severity") == "warn", F.lit("warn"))
+        .otherwise(F.lit("fail"))
+        .alias("status"),
+    )
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row-count audit: one (table_name, row_count) row per table."""
     frames = [

@@ -77,10 +77,10 @@ def staging_rules(raw: DataFrame, as_of, months: int) -> list[tuple[str, Column]
     ]
 
 
-def valid_trips(raw: DataFrame) -> DataFrame:
-    """Raw trips with fare and distance present, not NaN and not negative, and a
-    dropoff that is present and not before the pickup."""
-    return raw.where(
+def validity(raw: DataFrame) -> Column:
+    """Fare and distance present, not NaN and not negative; dropoff present and
+    not before the pickup."""
+    return (
         _valid_amount(F.col("fare_amount"))
         & _valid_amount(F.col("trip_distance"))
         & F.col("tpep_dropoff_datetime").isNotNull()
@@ -88,6 +88,17 @@ def valid_trips(raw: DataFrame) -> DataFrame:
     )
 
 
+def staged_condition(raw: DataFrame, as_of=config.DEFAULT_AS_OF, months: int = config.RETENTION_MONTHS) -> Column:
+    """The predicate a raw row must meet to be staged."""
+    return in_window(raw, as_of, months) & validity(raw)
+
+
+def valid_trips(raw: DataFrame) -> DataFrame:
+    """Raw trips with fare and distance present, not NaN and not negative, and a
+    dropoff that is present and not before the pickup."""
+    return raw.where(validity(raw))
+
+
 def rolling_window(raw: DataFrame, as_of=config.DEFAULT_AS_OF, months: int = config.RETENTION_MONTHS) -> DataFrame:
     """Raw trips picked up in the last ``months`` complete months before ``as_of``."""
     return raw.where(in_window(raw, as_of, months))

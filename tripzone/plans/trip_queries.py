@@ -288,10 +288,7 @@ FROM checks
 
 def trip_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine data checks with severity and status; checks report, never block."""
-    raw = raw_trips(spark, tables_dir)
-    staged = staging.stage_trips(raw, AS_OF)
-    daily = marts.daily_trip_metrics(staged)
-    return quality.quality_report(raw, staged, daily)
+    return quality.trip_quality_report(raw_trips(spark, tables_dir), AS_OF, config.RETENTION_MONTHS)
 
 
 # Raw trips in the window whose dropoff is strictly before pickup.
