@@ -113,20 +113,31 @@ def quality_report(raw: DataFrame, staged: DataFrame, daily: DataFrame) -> DataF
     )
 
 
-def trip_quality_report(raw: DataFrame, as_of, months: int) -> DataFrame:
-    """The nine checks in two passes over the trips instead of four.
+def _with_status(rows: DataFrame) -> DataFrame:
+    out = rows.select(F.inline("r"))
+    return out.select(
+        "check_name",
+        "relation",
+        "severity",
+        "failures",
+        F.when(F.col("failures") == 0, F.lit("pass"))
+        .when(F.col("severity") == "warn", F.lit("warn"))
+        .otherwise(F.lit("fail"))
+        .alias("status"),
+    )
+
+
+def trip_level_checks(raw: DataFrame, as_of, months: int) -> DataFrame:
+    """The three raw and four staged checks as one aggregate over the raw rows.
 
-    The raw and staged checks are one aggregate over the raw rows (a staged
-    row is a raw row meeting the staging predicate, with renamed columns);
-    the two daily checks share one daily mart.  Same rows as
-    ``quality_report(raw, stage_trips(raw), daily_trip_metrics(...))``.
+    A staged row is a raw row meeting the staging predicate, so each staged
+    check counts raw rows that meet the predicate and break the check.
     """
-    from tripzone.operators.marts import daily_trip_metrics
-    from tripzone.operators.staging import stage_trips, staged_condition
+    from tripzone.operators.staging import staged_condition
 
     staged = staged_condition(raw, as_of, months)
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
-    trip_rows = raw.agg(
+    return raw.agg(
         F.array(
             *[
                 _rows(name, "raw_trips", "error", F.count_if(F.col(c).isNull()))
@@ -139,32 +150,35 @@ def trip_quality_report(raw: DataFrame, as_of, months: int) -> DataFrame:
             _rows("staged_dropoff_after_pickup", "staged_trips", "warn", F.count_if(staged & (dropoff < pickup))),
         ).alias("r")
     )
-    daily = daily_trip_metrics(stage_trips(raw, as_of, months)).select("trip_date")
-    daily_rows = (
-        daily.groupBy("trip_date")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(
-            F.array(
-                _rows("daily_trip_date_not_null", "daily_trip_metrics", "error",
-                      F.coalesce(F.sum(F.when(F.col("trip_date").isNull(), F.col("n"))), F.lit(0))),
-                _rows("daily_trip_date_unique", "daily_trip_metrics", "error",
-                      F.count_if(F.col("trip_date").isNotNull() & (F.col("n") > 1))),
-            ).alias("r")
-        )
-    )
-    out = trip_rows.unionByName(daily_rows).select(F.inline("r"))
-    return out.select(
-        "check_name",
-        "relation",
-        "severity",
-        "failures",
-        F.when(F.col("failures") == 0, F.lit("pass"))
-        .when(F.col("severity") == "warn", F.lit("warn"))
-        .otherwise(F.lit("fail"))
-        .alias("status"),
+
+
+def daily_checks(daily: DataFrame) -> DataFrame:
+    """The not-null and uniqueness checks of the daily mart, from one grouping."""
+    per_date = daily.groupBy("trip_date").agg(F.count(F.lit(1)).alias("n"))
+    return per_date.agg(
+        F.array(
+            _rows("daily_trip_date_not_null", "daily_trip_metrics", "error",
+                  F.coalesce(F.sum(F.when(F.col("trip_date").isNull(), F.col("n"))), F.lit(0))),
+            _rows("daily_trip_date_unique", "daily_trip_metrics", "error",
+                  F.count_if(F.col("trip_date").isNotNull() & (F.col("n") > 1))),
+        ).alias("r")
     )
 
 
+def trip_quality_report(raw: DataFrame, as_of, months: int, daily: DataFrame | None = None) -> DataFrame:
+    """The nine checks in two passes over the trips instead of four.
+
+    Same rows as ``quality_report(raw, stage_trips(raw), daily)``.  Without a
+    stored ``daily`` mart it is derived from the staged trips.
+    """
+    from tripzone.operators.marts import daily_trip_metrics
+    from tripzone.operators.staging import stage_trips
+
+    if daily is None:
+        daily = daily_trip_metrics(stage_trips(raw, as_of, months))
+    return _with_status(trip_level_checks(raw, as_of, months).unionByName(daily_checks(daily.select("trip_date"))))
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """Row-count audit: one (table_name, row_count) row per table."""
     frames = [

@@ -78,5 +78,5 @@ def weekly_refresh(
     staged = staging.stage_trips(raw, as_of, months)
     daily = save_mart(marts.daily_trip_metrics(staged), f"{report_table}_daily_trip_metrics")
     save_mart(marts.zone_trip_stats(staged), f"{report_table}_zone_trip_stats")
-    report = quality.quality_report(raw, staged, daily)
+    report = quality.trip_quality_report(raw, as_of, months, daily)
     return save_mart(report, report_table)
