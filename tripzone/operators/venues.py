@@ -13,7 +13,7 @@ from tripzone import config
 from tripzone.functions.categories import category_flags, primary_category
 from tripzone.operators.spatial import points_in_polygons, points_outside_polygons
 from tripzone.session import maybe_broadcast
-from tripzone.sources.places import PLACE_COLUMNS, typed_places
+from tripzone.sources.places import PLACE_COLUMNS, SHARD_PLACE_SCHEMA, typed_places
 from tripzone.sources.sinks import path_exists
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,7 @@ def extract_city_places(
     result = (
         spark.read.parquet(slices).join(pending_b, "source_file", "left_semi")
         if path_exists(spark, slices)
-        else kept.limit(0)
+        else spark.createDataFrame([], SHARD_PLACE_SCHEMA)
     )
     result = result.select(*[c for c, _ in PLACE_COLUMNS], "source_file")
     rows = result.count()
