@@ -170,3 +170,24 @@ def test_exact_duplicates_follow_grouping_equality(spark):
             df.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"),
                                           F.count_distinct(F.struct("x", "y")).alias("d")).collect()}
     assert got == want == {"f1": (5, 3, 2), "f2": (1, 1, 0)}
+
+
+def test_stream_can_keep_running_on_a_trigger(spark):
+    work = tempfile.mkdtemp(prefix="stream-live-")
+    landing = os.path.join(work, "landing")
+    rows = [(dt.datetime(2025, 3, 1, 10), "2025-03")]
+    (
+        _raw(spark, rows).drop("source_month")
+        .withColumns({c: F.col(c).cast("int") for c in ("VendorID", "PULocationID", "DOLocationID")})
+        .withColumn("passenger_count", F.col("passenger_count").cast("double"))
+        .write.parquet(os.path.join(landing, "yellow_tripdata_2025-03.parquet"))
+    )
+    raw = ST.trip_file_stream(spark, landing)
+    writer = raw.writeStream.format("parquet").option("path", os.path.join(work, "out"))
+    q = ST.run_stream(writer, os.path.join(work, "ck"), every="1 second")
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    assert spark.read.parquet(os.path.join(work, "out")).count() == 1

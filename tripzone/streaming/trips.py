@@ -43,11 +43,26 @@ def trip_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
     return cast_raw_trips(landed.select("*", F.col("_metadata.file_path").alias("_path")), F.col("_path"))
 
 
-def _run(writer, checkpoint: str) -> None:
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_stream(writer, checkpoint: str, every: str | None = None):
+    """Start a stream with its checkpoint.
+
+    By default it processes everything that has landed and stops (a catch-up
+    run, resumable from the checkpoint).  With ``every`` (for example
+    "1 minute") it keeps running on that processing-time trigger and the
+    running query is returned for the caller to manage.
+    """
+    w = writer.option("checkpointLocation", checkpoint)
+    if every is not None:
+        return w.trigger(processingTime=every).start()
+    q = w.trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    return None
+
+
+def _run(writer, checkpoint: str) -> None:
+    run_stream(writer, checkpoint)
 
 
 def stream_trip_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
