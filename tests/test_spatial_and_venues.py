@@ -227,3 +227,39 @@ def test_outside_is_the_complement_of_inside(spark, zones):
     assert inside | outside == {p[0] for p in POINTS} | {"no_coords"}
     plan = points_outside_polygons(pts, zones, 1.0)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+def test_zones_without_venues_and_key_check(spark):
+    shapes = spark.createDataFrame(
+        [
+            (1, "A", "X", "POLYGON ((0 0, 1 0, 1 1, 0 1, 0 0))"),
+            (2, "B", "X", "POLYGON ((5 5, 6 5, 6 6, 5 6, 5 5))"),
+            (2, "B", "X", "POLYGON ((7 7, 8 7, 8 8, 7 8, 7 7))"),
+            (3, "C", "Y", None),
+        ],
+        "zone_id bigint, zone_name string, borough string, zone_geom string",
+    )
+    pts = spark.createDataFrame([("v1", 0.5, 0.5, None), ("v2", 7.5, 7.5, ["Retail"])],
+                                "venue_id string, longitude double, latitude double, category_labels array<string>")
+    vz = venues.venues_in_zones(pts, parse_zone_shapes(shapes))
+    assert sorted((r.venue_id, r.zone_id) for r in vz.collect()) == [("v1", 1), ("v2", 2)]
+    empty = {(r.zone_id, r.has_polygon) for r in venues.zones_without_venues(shapes, vz).collect()}
+    assert empty == {(3, False)}
+    mart = venues.zone_venue_counts(vz)
+    assert venues.check_zone_key_unique(mart).count() == 0
+    dup = mart.unionByName(mart.where("zone_id = 2"))
+    assert [(r.zone_id, r.rows) for r in venues.check_zone_key_unique(dup).collect()] == [(2, 2)]
+
+
+def test_zone_facts_keep_zones_without_trips(spark):
+    mart = spark.createDataFrame(
+        [(1, "A", "X", 3, 1, 0, 0, 1, 0, 0), (2, "B", "X", 1, 0, 0, 0, 0, 0, 0)],
+        "zone_id bigint, zone_name string, borough string, total_venues bigint, dining_venues bigint, "
+        "bar_venues bigint, office_venues bigint, retail_venues bigint, lodging_venues bigint, entertainment_venues bigint",
+    )
+    stats = spark.createDataFrame([(1, 10, 12.5, 14.0, 2.1, 3), (9, 4, 10.0, None, 1.0, 0)],
+                                  "zone_id bigint, total_trips bigint, avg_fare double, avg_tip_pct double, "
+                                  "avg_distance double, late_night_trips bigint")
+    got = {r.zone_id: r for r in venues.zone_facts(mart, stats).collect()}
+    assert set(got) == {1, 2}
+    assert got[1].total_trips == 10 and got[2].total_trips is None and got[2].late_night_trips is None
