@@ -347,11 +347,15 @@ def answer_metric_requests(requests: DataFrame, staged: DataFrame, tiers: DataFr
     the requests, ordered per request with a window (nulls last, ties by group
     values) and cut to ``max_rows``.  Invalid requests give one 'error' row.
     """
-    if requests.count() > max_requests:
-        raise ValueError("too many metric requests in one batch")
     parsed = parse_requests(requests)
     valid = parsed.where("valid")
-    keys = [r.set_key for r in valid.select("set_key").distinct().collect()]
+    summary = parsed.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.collect_set(F.when(F.col("valid"), F.col("set_key"))).alias("keys"),
+    ).first()
+    if summary["n"] > max_requests:
+        raise ValueError("too many metric requests in one batch")
+    keys = list(summary["keys"])
     zone_keys = [k for k in keys if any(DIMENSIONS[d].needs_zone for d in k.split(",") if d)]
     plain_keys = [k for k in keys if k not in zone_keys]
     parts = []
