@@ -132,15 +132,26 @@ def _mean_2dp(prefix: str) -> Column:
 
 
 def _run_aggregate(agg: DataFrame, finish: list[Column], keys: list[str], values: list[str],
-                   table_dir: str, checkpoint: str) -> DataFrame:
+                   table_dir: str, checkpoint: str, current_dir: str | None = None) -> DataFrame:
+    """Run a stateful aggregate; return the current table (latest row per key).
+
+    With ``current_dir`` the current table is also written there whole after
+    the run, so readers get a plain table instead of folding the changelog.
+    """
     spark = agg.sparkSession
     out = agg.select(*keys, *finish)
     _run(out.writeStream.outputMode("update").foreachBatch(publish_changelog(table_dir, keys + values)), checkpoint)
-    return current_from_changelog(spark, table_dir, keys, values)
+    current = current_from_changelog(spark, table_dir, keys, values)
+    if current_dir is not None:
+        from tripzone.sources.sinks import replace_table
+
+        current = replace_table(current, current_dir)
+    return current
 
 
 def stream_daily_trip_metrics(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                              as_of=config.DEFAULT_AS_OF, max_files_per_trigger: int | None = 32) -> DataFrame:
+                              as_of=config.DEFAULT_AS_OF, max_files_per_trigger: int | None = 32,
+                              current_dir: str | None = None) -> DataFrame:
     """Keep the daily mart current as files land; late rows update their own day.
 
     No watermark: staging bounds pickups to a fixed twelve-month window, so
@@ -161,11 +172,12 @@ def stream_daily_trip_metrics(spark: SparkSession, landing_dir: str, table_dir:
         revenue.alias("total_revenue"),
     ]
     values = ["total_trips", "avg_distance", "avg_fare", "total_revenue"]
-    return _run_aggregate(agg, finish, ["trip_date"], values, table_dir, checkpoint).orderBy("trip_date")
+    return _run_aggregate(agg, finish, ["trip_date"], values, table_dir, checkpoint, current_dir).orderBy("trip_date")
 
 
 def stream_zone_trip_stats(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                           as_of=config.DEFAULT_AS_OF, max_files_per_trigger: int | None = 32) -> DataFrame:
+                           as_of=config.DEFAULT_AS_OF, max_files_per_trigger: int | None = 32,
+                           current_dir: str | None = None) -> DataFrame:
     """Keep per-zone trip statistics current as files land."""
     staged = stage_trips(trip_file_stream(spark, landing_dir, max_files_per_trigger), as_of)
     agg = staged.groupBy(F.col("pickup_zone_id").alias("zone_id")).agg(
@@ -187,11 +199,12 @@ def stream_zone_trip_stats(spark: SparkSession, landing_dir: str, table_dir: str
         "late_night_trips",
     ]
     values = ["total_trips", "avg_fare", "avg_tip_pct", "avg_distance", "late_night_trips"]
-    return _run_aggregate(agg, finish, ["zone_id"], values, table_dir, checkpoint)
+    return _run_aggregate(agg, finish, ["zone_id"], values, table_dir, checkpoint, current_dir)
 
 
 def stream_hourly_zone_pickups(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                               as_of=config.DEFAULT_AS_OF, max_files_per_trigger: int | None = 32) -> DataFrame:
+                               as_of=config.DEFAULT_AS_OF, max_files_per_trigger: int | None = 32,
+                               current_dir: str | None = None) -> DataFrame:
     """Pickups per (one-hour event-time window, pickup zone) over the staged stream.
 
     Late rows still count in their own window; the staging window bounds the
@@ -202,4 +215,4 @@ def stream_hourly_zone_pickups(spark: SparkSession, landing_dir: str, table_dir:
         F.count(F.lit(1)).alias("trips")
     )
     flat = agg.select(F.col("w.start").alias("window_start"), "zone_id", "trips")
-    return _run_aggregate(flat, ["trips"], ["window_start", "zone_id"], ["trips"], table_dir, checkpoint)
+    return _run_aggregate(flat, ["trips"], ["window_start", "zone_id"], ["trips"], table_dir, checkpoint, current_dir)
