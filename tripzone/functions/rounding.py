@@ -55,11 +55,6 @@ def mean_2dp(sum_cents: Column, count: Column) -> Column:
     return div_round_half_away(sum_cents, count) / F.lit(100)
 
 
-def sum_2dp(sum_cents: Column) -> Column:
-    """A cents sum expressed in units with 2 decimals (already exact)."""
-    return sum_cents / F.lit(100)
-
-
 def percent_1dp(part_cents: Column, whole_cents: Column) -> Column:
     """100 * part / whole rounded to 1 decimal; null when whole is 0 or null.
 

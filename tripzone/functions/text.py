@@ -77,15 +77,6 @@ def with_hashed_embedding(df: DataFrame, text_col: str, out_col: str, dim: int)
     )
 
 
-def squared_l2(a: Column, b: Column) -> Column:
-    """Squared Euclidean distance of two equal-length float arrays, as double."""
-    return F.aggregate(
-        F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double"))),
-        F.lit(0.0),
-        lambda acc, d: acc + d,
-    )
-
-
 def thousands(n: Column) -> Column:
     """Whole number with thousands separators, e.g. 1,234."""
     return F.format_number(n, 0)
