@@ -1,8 +1,8 @@
 """Command line: run one named query over a folder of tables.
 
-    python -m tripzone.cli list
-    python -m tripzone.cli run daily_trip_metrics --tables /data/landed --out /data/out/daily
-    python -m tripzone.cli run metrics_by_borough --tables /data/landed --show 20
+    python -m tripzone list
+    python -m tripzone run daily_trip_metrics --tables /data/landed --out /data/out/daily
+    python -m tripzone run metrics_by_borough --tables /data/landed --show 20
 
 Output is written as Parquet (or CSV with a header) and replaces what was
 there; without ``--out`` the first rows are printed.
