@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripzone.llm import bpe, language, simhash, url_rules
-from tripzone.llm.common import text_slices
+from tripzone.llm import bpe, decontaminate, huffman, language, lines, simhash, url_rules
+from tripzone.llm.common import stored, text_slices
 from tripzone.session import read_table
 
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+END_ID = 2      # closes every document in the token files
+HELD_OUT = "coalesce(pmod(crc32(cast(doc_id as string)), 4) = 2, false)"
 
 
 def word_tokenizer() -> str:
@@ -36,14 +37,14 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 def learn_languages(docs: DataFrame) -> language.Centroids:
     """Language centroids from the labelled documents that are not held out."""
-    return language.learn_centroids(docs.where(~F.coalesce(HELD_OUT, F.lit(False))))
+    return language.learn_centroids(docs.where(f"not {HELD_OUT}"))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's predicted language; a quarter of the documents is never learned from."""
     docs = read_table(spark, tables, "documents")
     found = language.identify(docs, learn_languages(docs), ["doc_id"])
-    return found.select("doc_id", F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"), "lang_pred", "score", "rejected")
+    return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
@@ -62,3 +63,24 @@ def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
     key = coded.schema["doc_id"].dataType.simpleString()
     return coded.mapInArrow(digest, f"doc_id {key}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document's ids stand in the token files, read back from them."""
+    coded = bpe.encode(read_table(spark, tables, "documents"), word_tokenizer(), ["doc_id"])
+    end = np.array([END_ID], "<u4").tobytes()
+    coded = stored(coded.select("doc_id", F.concat("ids", F.lit(end)).alias("ids")), "encoded-documents")
+    code = huffman.learn_code(coded)
+    back = huffman.read_blocks(huffman.write_blocks(coded, code), code)
+    return back.select("doc_id", "start", F.expr("cast(length(ids) div 4 as bigint)").alias("n_tokens"),
+                       F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return decontaminate.contaminated(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document less the passages of lines that an earlier one has."""
+    return lines.remove_repeated_lines(read_table(spark, tables, "documents"))
