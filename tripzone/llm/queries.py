@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripzone.llm import bpe, decontaminate, huffman, language, lines, simhash, url_rules
+from tripzone.llm import (bpe, decontaminate, huffman, language, lines, personal_data, rare_features, simhash,
+                          url_rules)
 from tripzone.llm.common import stored, text_slices
 from tripzone.session import read_table
 
@@ -84,3 +85,16 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Every document less the passages of lines that an earlier one has."""
     return lines.remove_repeated_lines(read_table(spark, tables, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's personal data, as counts, spans and a digest."""
+    return personal_data.find_personal_data(read_table(spark, tables, "documents"))
+
+
+def fingerprints_beside_next(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's fingerprint and its likeness to an edited text and to the next document."""
+    docs = read_table(spark, tables, "documents")
+    found = rare_features.compare_with_next(docs, rare_features.rarity_ranks(docs))
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+                        "near_edited", "near_next")
