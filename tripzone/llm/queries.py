@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripzone.llm import (bpe, decontaminate, huffman, language, lines, personal_data, rare_features, simhash,
-                          url_rules)
+                          substrings, url_rules)
 from tripzone.llm.common import stored, text_slices
 from tripzone.session import read_table
 
@@ -98,3 +98,10 @@ def fingerprints_beside_next(spark: SparkSession, tables: str) -> DataFrame:
     found = rare_features.compare_with_next(docs, rare_features.rarity_ranks(docs))
     return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
                         "near_edited", "near_next")
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What every document loses with its repeated substrings, and a digest of what it keeps."""
+    found = substrings.remove_repeats(read_table(spark, tables, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
