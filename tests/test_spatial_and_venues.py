@@ -211,10 +211,12 @@ def test_profile_text(spark):
         (8, "Birch", "South", 3000, 900, 200, 0, 0, 0, 0, 1234, 12.5, None, 2.25, 321),
     ]
     got = {r.id: r.document for r in profiles.zone_profiles(spark.createDataFrame(rows, FACT_COLUMNS)).collect()}
-    assert got["7"].startswith("Alder is a taxi zone in North.")
-    assert "No taxi pickup activity" in got["7"] and "known as" not in got["7"]
-    assert "1,234 pickups" in got["8"] and "n/a" in got["8"] and "3,000 venues" in got["8"]
-    assert "a top nightlife district" in got["8"]
+    assert got["7"].startswith("Zone profile: Alder, borough North.")
+    assert "no pickup activity" in got["7"] and "stands out" not in got["7"]
+    facts = ["Birch", "South", "3,000", "bars 200", "dining 900", profiles.TAG_PHRASES["top_nightlife"], "1,234", "321",
+             "$12.50", "n/a", "2.25"]
+    places = [got["8"].find(fact) for fact in facts]
+    assert -1 not in places and places == sorted(places)
 
 
 def test_outside_is_the_complement_of_inside(spark, zones):

@@ -30,8 +30,8 @@ STORE_COLUMNS = ("id", "document", "zone_name", "borough", "embedding")
 
 # Instruction placed before the retrieved context in a grounded prompt.
 GROUNDED_INSTRUCTION = (
-    "Answer the question using only the zone profiles in the context below. "
-    "If the context does not contain the answer, say that you do not know."
+    "Below are profiles of city zones, the best match first, and then a question. "
+    "Base every statement on these profiles, and name what they leave open."
 )
 
 
@@ -226,6 +226,6 @@ def retrieval_context(hits: DataFrame, questions: DataFrame,
         "query_id",
         "context",
         F.concat(
-            F.lit(instruction + "\n\nContext:\n"), F.col("context"), F.lit("\n\nQuestion: "), F.col("question")
+            F.lit(instruction + "\n\nZone profiles:\n"), F.col("context"), F.lit("\n\nQuestion: "), F.col("question")
         ).alias("prompt"),
     )
