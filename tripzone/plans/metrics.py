@@ -336,8 +336,7 @@ def _grouping_set_aggregate(trips: DataFrame, set_keys: list[str]) -> DataFrame:
     return agg
 
 
-def answer_metric_requests(requests: DataFrame, staged: DataFrame, tiers: DataFrame,
-                           max_requests: int = 10_000) -> DataFrame:
+def answer_metric_requests(requests: DataFrame, staged: DataFrame, tiers: DataFrame) -> DataFrame:
     """Answer a table of metric requests; one output row per result row.
 
     Requests are parsed and validated in Spark.  Only the distinct dimension
@@ -353,8 +352,6 @@ def answer_metric_requests(requests: DataFrame, staged: DataFrame, tiers: DataFr
         F.count(F.lit(1)).alias("n"),
         F.collect_set(F.when(F.col("valid"), F.col("set_key"))).alias("keys"),
     ).first()
-    if summary["n"] > max_requests:
-        raise ValueError("too many metric requests in one batch")
     keys = list(summary["keys"])
     zone_keys = [k for k in keys if any(DIMENSIONS[d].needs_zone for d in k.split(",") if d)]
     plain_keys = [k for k in keys if k not in zone_keys]
@@ -370,7 +367,7 @@ def answer_metric_requests(requests: DataFrame, staged: DataFrame, tiers: DataFr
         for p in parts[1:]:
             agg = agg.unionByName(p)
         agg = agg.select("set_key", *DIMENSIONS, *[mc[m].alias(m) for m in METRICS])
-        joined = agg.join(F.broadcast(valid), "set_key")
+        joined = agg.join(maybe_broadcast(valid, 10_000, known_rows=summary["n"]), "set_key")
         key_num = _metric_value(F.col("order_name"))
         key_txt = F.when(F.array_contains("g", F.col("order_name")), _dim_sort_key(F.col("order_name")))
         desc = F.col("desc")

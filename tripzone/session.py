@@ -27,6 +27,8 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to storage that every executor can reach")
         base = _LOCAL_ROOTS.get(sc.applicationId)
         if base is None:
             base = tempfile.mkdtemp(prefix="tripzone-work-")
