@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tripzone.llm import substrings
 
 
@@ -18,7 +20,8 @@ def brute_force(docs):
     return kept
 
 
-def test_equals_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("crowded", [10 ** 6, 8, 0])
+def test_equals_brute_force(spark, monkeypatch, crowded):
     monkeypatch.setattr(substrings, "BUCKET", 3000)
     monkeypatch.setattr(substrings, "RUN", 700)
     rng = random.Random(9)
@@ -27,7 +30,7 @@ def test_equals_brute_force(spark, monkeypatch):
     rows += [(i, "".join(rng.choices(pool, k=rng.randint(1, 5)))) for i in range(2, 90)] + [(90, "x" * 99), (91, "x" * 99)]
     docs = spark.createDataFrame([(d, t, 1) for d, t in rows] + [(5, rows[6][1], 1)], "doc_id long, text string, starts int")
     expected = brute_force(rows)
-    got = substrings.remove_repeats(docs).collect()
+    got = substrings.remove_repeats(docs, crowded).collect()
     assert len(got) == len(rows) + 1
     for r in got:
         assert bytes(r.kept) == expected[r.doc_id], r.doc_id
