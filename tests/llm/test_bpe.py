@@ -17,12 +17,15 @@ def small_leaves():
 
 def test_long_unsplit_text_equals_the_library(small_leaves):
     rng = random.Random(3)
-    words = ["the", "ing", "Straße", "é", "é", "aaaa", "!!", "...", "12", "<|endoftext|>", "'s", "\U0001f600", " ", "\n", "İ", "Σ"]
+    words = ["the", "ing", "Straße", "é", "é", "aaaa", "!!", "...", "12", "<|endoftext|>", "'s", "\U0001f600", " ", "\n", "İ", "Σ",
+             "\r\n", "\t", "\x1c", "\x85", "\u2003", "\u3000", "\u0301", "\0"]
     texts = ["", " ", "a", "a" * 999, "ab" * 500, "." * 300, "<|endoftext|>" * 5]
     texts += ["".join(rng.choices(words, k=rng.randint(1, 80))) for _ in range(400)]
     texts += ["".join(rng.choices("abehinorst", k=rng.randint(8, 400))) for _ in range(400)]
     for text, ids in zip(texts, small_leaves.encode_all(texts)):
         assert ids.tolist() == small_leaves.whole.encode(text, add_special_tokens=False).ids, text
+        assert small_leaves.decode(ids) == small_leaves.whole.decode(ids.tolist(), skip_special_tokens=False)
+    assert small_leaves.words_alone
 
 
 def test_encode_table(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,15 +16,18 @@ from tokenizers import Tokenizer
 from tripzone.llm.common import text_slices, texts_of
 
 LEAF_CHARS = 2048      # longest unsplit text that is encoded in one go
+KNOWN_CHARS = 16 << 20  # words whose ids a process remembers, in characters
 
 
 class TreeBpe:
     """A tokenizer file's BPE, exact on text of any length without a split.
 
-    Ordinary texts go through the tokenizers library as they are.  In a text
-    with a run of more than ``leaf`` characters without white space, each
-    unsplit piece is cut into leaves.  The leaves are encoded side by side, and
-    neighbours are joined pair by pair up a tree (see ``join``).
+    Ordinary text goes through the tokenizers library as it is.  If the
+    tokenizer drops white space, no token spans it, so each word goes there
+    once and its ids are remembered.  In a text with a run of more than
+    ``leaf`` characters without white space, each unsplit piece is cut into
+    leaves.  The leaves are encoded side by side, and neighbours are joined pair
+    by pair up a tree (see ``join``).
     """
 
     def __init__(self, path: str, leaf: int = LEAF_CHARS):
@@ -38,19 +42,47 @@ class TreeBpe:
         self.inner = Tokenizer.from_str(json.dumps(bare | {"model": spec["model"] | {"end_of_word_suffix": None}}))
         self.suffix = len(spec["model"].get("end_of_word_suffix") or "")
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.words_alone = self._drops_white_space()
+        self.known: dict[str, bytes] = {}
+        self.known_chars = 0
+        self.tokens = None if spec.get("decoder") else {i: t for t, i in self.whole.get_vocab().items()}
         self._long = re.compile(r"\S{%d}" % (leaf + 1))
         self._specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
+    def _drops_white_space(self) -> bool:
+        """Whether pieces end at white space and hold none, whatever stands around it."""
+        if not self.whole.pre_tokenizer:
+            return False
+
+        def pieces(text: str) -> list[str]:
+            normal = self.whole.normalizer.normalize_str(text) if self.whole.normalizer else text
+            return [p for p, _ in self.whole.pre_tokenizer.pre_tokenize_str(normal)]
+
+        words = ["a", "B", "1", "2", ".", "-", "'s", "é", "\u0301", "a"]
+        apart = [p for w in words for p in pieces(w)]
+        return all(pieces(gap + gap.join(words) + gap) == apart for gap in (" ", "  ", "\n", "\t", "\r\n", " \n "))
+
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as the library's ``encode`` gives them without special tokens added."""
+        if not self.words_alone:
+            return [np.array(x, dtype=np.uint32) for x in self._encode_texts(texts)]
+        split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
+        if self.known_chars > KNOWN_CHARS:
+            self.known, self.known_chars = {}, 0
+        new = list(set().union(*split).difference(self.known))
+        self.known.update(zip(new, (struct.pack(f"<{len(x)}I", *x) for x in self._encode_texts(new))))
+        self.known_chars += sum(map(len, new))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
+
+    def _encode_texts(self, texts: list[str]) -> list[list[int]]:
         plain = [i for i, t in enumerate(texts) if len(t) <= self.leaf or not self._long.search(t)]
         found = self.whole.encode_batch_fast([texts[i] for i in plain], add_special_tokens=False)
-        ids: list[np.ndarray | None] = [None] * len(texts)
+        ids: list[list[int] | None] = [None] * len(texts)
         for i, e in zip(plain, found):
-            ids[i] = np.array(e.ids, dtype=np.uint32)
+            ids[i] = e.ids
         return [self._encode_long(t) if x is None else x for t, x in zip(texts, ids)]
 
-    def _encode_long(self, text: str) -> np.ndarray:
+    def _encode_long(self, text: str) -> list[int]:
         ids: list[int] = []
         for part in self._specials.split(text) if self._specials else [text]:
             if part in self.special:
@@ -59,7 +91,7 @@ class TreeBpe:
                 normal = self.whole.normalizer.normalize_str(part) if self.whole.normalizer else part
                 for piece, _ in self.whole.pre_tokenizer.pre_tokenize_str(normal):
                     ids += self.encode_piece(piece)
-        return np.array(ids, dtype=np.uint32)
+        return ids
 
     def encode_piece(self, piece: str) -> list[int]:
         """The ids of one unsplit piece, written in the model's byte alphabet."""
@@ -100,6 +132,8 @@ class TreeBpe:
 
     def decode(self, ids: np.ndarray) -> str:
         """The library's text of the ids, special tokens included."""
+        if self.tokens:      # without a decoder, the tokens are joined by spaces
+            return " ".join(map(self.tokens.__getitem__, ids.tolist()))
         return self.whole.decode(ids.tolist(), skip_special_tokens=False)
 
 
