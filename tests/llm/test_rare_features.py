@@ -1,5 +1,6 @@
 """Fingerprints: entropies against a direct count, and each document's successor."""
 
+import base64
 import math
 import random
 from collections import Counter
@@ -30,7 +31,11 @@ def test_next_documents_and_likeness(spark):
     order = [*reversed(rows[:-1]), rows[-1]]
     for (i, text, _), (_, after, _) in zip(order, order[1:] + order[:1]):
         text, after = text or "", after or ""
-        assert got[i].edited == rf.splice(text, after)
+        half = len(text) // 2
+        edited = text[:len(text) - half] + after[:half]
+        raw = np.frombuffer(edited.encode(), np.uint8)
+        assert got[i].edited == edited
+        assert base64.b64decode(got[i].edited_fingerprint) == rf.digest(edited.encode(), rf.entropy_levels(raw), ranks)
         assert (got[i].near_next == 1) == (text == after)
         if len(text) == len(after) == 3000:
             assert got[i].near_edited > 0.25 > got[i].near_next

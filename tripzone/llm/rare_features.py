@@ -25,8 +25,11 @@ POPULARITY = 16         # neighbourhoods in which a window must be the rarest
 FILTER_BITS = 2048
 FILTER_FEATURES = 160   # features after which a new filter of the chain begins
 HASHES = 5
+_SHIFTS = np.arange(HASHES, dtype=np.uint64) * np.uint64(11)     # a filter has 2**11 bits
 
-_C_LOG_C = np.arange(WINDOW + 2) * np.log2(np.maximum(np.arange(WINDOW + 2), 1))
+# c log2 c in whole 2**-32ths, so that running sums are exact and a window's entropy depends on the window alone.
+_ONE = 2 ** 32
+_C_LOG_C = np.rint(_ONE * np.arange(WINDOW + 2) * np.log2(np.maximum(np.arange(WINDOW + 2), 1))).astype(np.int64)
 
 
 def entropy_levels(raw: np.ndarray) -> np.ndarray:
@@ -54,7 +57,7 @@ def entropy_levels(raw: np.ndarray) -> np.ndarray:
     change[WINDOW:] -= loss[:-WINDOW]
     change[same] = 0
     total = np.cumsum(change)[WINDOW - 1:]
-    entropy = np.log2(WINDOW) - total / WINDOW
+    entropy = np.log2(WINDOW) - total / (WINDOW * _ONE)
     return np.clip(np.rint(entropy * (LEVELS / np.log2(WINDOW))), 0, LEVELS).astype(np.int64)
 
 
@@ -78,9 +81,19 @@ def _bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
 
 
-def features(raw: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Starts of the windows that are the rarest, first ones first, of enough neighbourhoods."""
-    keys = ranks[entropy_levels(raw)] * (len(raw) + 1) + np.arange(max(0, len(raw) - WINDOW + 1))
+def joined_levels(a: np.ndarray, b: np.ndarray, levels_a: np.ndarray, levels_b: np.ndarray) -> np.ndarray:
+    """The entropy levels of ``a + b``, given those of longer texts that start with ``a`` and with ``b``."""
+    inner = WINDOW - 1
+    across = entropy_levels(np.concatenate([a[-inner:], b[:inner]]))
+    return np.concatenate([levels_a[:max(0, len(a) - inner)], across, levels_b[:max(0, len(b) - inner)]])
+
+
+def features(levels: np.ndarray, size: int, ranks: np.ndarray) -> np.ndarray:
+    """Starts of the windows that are the rarest, first ones first, of enough neighbourhoods.
+
+    ``levels`` are the entropy levels of a text of ``size`` bytes.
+    """
+    keys = ranks[levels] * (size + 1) + np.arange(len(levels))
     if len(keys) <= WINDOW:
         return keys[:0] if not len(keys) else np.array([int(np.argmin(keys))])
     # The least key of every WINDOW neighbours, by doubling (WINDOW is a power of two).
@@ -88,20 +101,19 @@ def features(raw: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     while width < WINDOW:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
-    wins = np.bincount(least % (len(raw) + 1), minlength=1)
+    wins = np.bincount(least % (size + 1), minlength=1)
     return np.flatnonzero(wins >= POPULARITY)
 
 
-def digest(text: str, ranks: np.ndarray) -> bytes:
-    """The text's chain of Bloom filters; a text shorter than a window is one feature, an empty one none."""
-    encoded = text.encode("utf-8", "replace")
+def digest(encoded: bytes, levels: np.ndarray, ranks: np.ndarray) -> bytes:
+    """A text's chain of Bloom filters; a text shorter than a window is one feature, an empty one none."""
     if not encoded:
         return b""
-    starts = features(np.frombuffer(encoded, dtype=np.uint8), ranks).tolist() or [0]
-    marks = list(dict.fromkeys(xxhash.xxh3_128_intdigest(encoded[a:a + WINDOW]) for a in starts))
+    starts = features(levels, len(encoded), ranks).tolist() or [0]
+    marks = list(dict.fromkeys(xxhash.xxh3_64_intdigest(encoded[a:a + WINDOW]) for a in starts))
     chain = np.zeros((-(-len(marks) // FILTER_FEATURES), FILTER_BITS), dtype=np.uint8)
-    for i, mark in enumerate(marks):
-        chain[i // FILTER_FEATURES, [(mark >> (11 * j)) % FILTER_BITS for j in range(HASHES)]] = 1
+    bits = (np.array(marks, dtype=np.uint64)[:, None] >> _SHIFTS) % np.uint64(FILTER_BITS)
+    chain[np.arange(len(marks))[:, None] // FILTER_FEATURES, bits.astype(np.int64)] = 1
     return np.packbits(chain, axis=1).tobytes()
 
 
@@ -121,10 +133,10 @@ def likeness(a: bytes, b: bytes) -> float:
     return float(np.clip(overlap.max(axis=1), 0, 1).mean())
 
 
-def splice(text: str, other: str) -> str:
-    """The text with its second half replaced by as many characters from the start of another."""
+def splice(text: str, other: str) -> tuple[str, str]:
+    """The text's first half, and as many characters from the start of another as its second half has."""
     half = len(text) // 2
-    return text[:len(text) - half] + other[:half]
+    return text[:len(text) - half], other[:half]
 
 
 def with_next(docs: DataFrame, parts: int) -> DataFrame:
@@ -169,14 +181,17 @@ def compare_with_next(docs: DataFrame, ranks: np.ndarray, parts: int = 64) -> Da
         for batch in text_slices(batches, limit=2 << 20):
             out = []
             for bucket, guest, doc, text in zip(*(batch.column(c).to_pylist() for c in ("bucket", "guest", "doc_id", "text"))):
-                own = digest(text, ranks)
+                raw = _bytes(text)
+                levels = entropy_levels(raw)
+                own = digest(raw.tobytes(), levels, ranks)
                 if before and before[0] == bucket and not before[1]:
-                    _, _, last_doc, last_text, last = before
-                    edited = splice(last_text, text)
-                    changed = digest(edited, ranks)
-                    out.append((last_doc, len(last_text), edited, base64.b64encode(last).decode(), base64.b64encode(changed).decode(),
+                    _, _, last_doc, last_text, last_levels, last = before
+                    first, second = splice(last_text, text)
+                    a, b = _bytes(first), _bytes(second)
+                    changed = digest(a.tobytes() + b.tobytes(), joined_levels(a, b, last_levels, levels), ranks)
+                    out.append((last_doc, len(last_text), first + second, base64.b64encode(last).decode(), base64.b64encode(changed).decode(),
                                 likeness(last, changed), likeness(last, own)))
-                before = (bucket, guest, doc, text, own)
+                before = (bucket, guest, doc, text, levels, own)
             columns = list(zip(*out)) or [()] * 7
             types = [batch.column("doc_id").type, pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
