@@ -95,5 +95,7 @@ def zone_flow_rank(
                 break
         else:
             y = new
+    else:
+        raise RuntimeError(f"flow rank has not converged to {tol} after {max_iter} steps; allow more")
     total = y.agg(F.sum("y").alias("t")).first()["t"]
     return y.select("zone_id", (F.col("y") / F.lit(total)).alias("score"))

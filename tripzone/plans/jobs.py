@@ -75,7 +75,8 @@ def weekly_refresh(
     result = ingest.load_missing_months(spark, table, landing_dir, as_of, start, min_rows, months)
     log.info("load finished; fact table holds %d rows", result.fact_rows)
     raw = spark.table(table).select(*staging.RAW_COLUMNS)
-    staged = staging.stage_trips(raw, as_of, months)
+    # Staged from the whole table, whose day partitions the window then prunes.
+    staged = staging.stage_trips(spark.table(table), as_of, months)
     daily = save_mart(marts.daily_trip_metrics(staged), f"{report_table}_daily_trip_metrics")
     save_mart(marts.zone_trip_stats(staged), f"{report_table}_zone_trip_stats")
     report = quality.trip_quality_report(raw, as_of, months, daily)
