@@ -1,98 +1,97 @@
-"""Line deduplication: repeated multi-line passages, cut where their own content says so."""
+"""Line deduplication: passages of lines that stand somewhere before."""
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripzone.llm.common import stored, text_slices, texts_of
 
-WINDOW = 2           # lines in the rolling hash that chooses a boundary
-MEAN_LINES = 3       # one line in so many ends a chunk
-LONG_LINE = 50       # a line of at least this many words is a chunk by itself
+LONG_LINE = 50       # a line of at least this many words is a passage by itself
 
+_CHUNK = re.compile(r"[^\n]*+\n?(?:[^\S\n]*+\n)*+")
 
-def chunks(text: str, window: int = WINDOW, mean: int = MEAN_LINES, long_line: int = LONG_LINE) -> list[tuple[int, int]]:
-    """Start and end of each chunk of lines in a UTF-8 text's characters; together they are the text.
 
-    A chunk ends after a line where the rolling hash over the last ``window``
-    lines' hashes is a multiple of ``mean``, so equal passages are cut alike
-    whatever stands before them.  A long line is a chunk by itself.
-    """
-    found, start, at, recent = [], 0, 0, []
-    for line in text.split("\n"):
-        end = min(at + len(line) + 1, len(text))
-        if len(line) >= 2 * long_line - 1 and len(line.split(None, long_line)) >= long_line:
-            found += [(start, at), (at, end)]
-            start, recent = end, []
-        else:
-            recent = [*recent, xxhash.xxh64_intdigest(line.encode("utf-8", "replace"))][-window:]
-            rolled = 0
-            for h in recent:
-                rolled = (rolled * 0x9E3779B97F4A7C15 + h) % 2 ** 64
-            if (rolled >> 32) % mean == 0:
-                found.append((start, end))
-                start = end
-        at = end
-    found.append((start, len(text)))
-    return [(a, b) for a, b in found if a < b]
+def chunks(text: str) -> list[tuple[int, int]]:
+    """Start and end of each line with the blank lines after it; together they are the text."""
+    return [m.span() for m in _CHUNK.finditer(text) if m.end() > m.start()]
 
 
-def _counts(text: str, long_line: int) -> bool:
-    """Whether a chunk may be removed: it has two lines with words, or one long line."""
-    lines = [x for x in text.split("\n") if x.strip()]
-    return len(lines) > 1 or (len(lines) == 1 and len(lines[0].split(None, long_line)) >= long_line)
+def passages(text: str, long_line: int = LONG_LINE) -> Iterator[tuple[int, int, str]]:
+    """Start, end and content of the smallest passages: every two neighbouring lines, and every long line.
 
+    Blank lines don't count as lines.  Those after a passage are within its
+    end, but not in its content.  A longer passage is a repeat exactly where
+    the smallest ones in it are.
+    """
+    before = None
+    for start, end in chunks(text):
+        stop = text.find("\n", start, end)
+        stop = end if stop < 0 else stop
+        line = text[start:stop]
+        if not line.strip():
+            continue
+        if len(line) >= 2 * long_line - 1 and len(line.split(None, long_line)) >= long_line:
+            yield start, end, line
+        if before is not None:
+            yield before, end, text[before:stop]
+        before = start
 
-def _mark(text: str) -> str:
-    return hashlib.md5(text.encode("utf-8", "replace")).hexdigest()
 
+def _bytes(text: str) -> bytes:
+    return text.encode("utf-8", "replace")
 
-def _explode_chunks(docs: DataFrame, with_text: bool, long_line: int) -> DataFrame:
-    schema = docs.select("doc_id").schema.add("doc_mark", "string").add("place", "integer").add("chunk", "long")
-    if with_text:
-        schema = schema.add("passage", "string")
+
+def _explode_passages(docs: DataFrame, long_line: int) -> DataFrame:
+    schema = (docs.select("doc_id").schema.add("doc_mark", "string").add("start", "long").add("end", "long")
+              .add("content", "binary"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=4 << 20):
-            row, marks, places, hashes, passages = [], [], [], [], []
+            row, marks, starts, ends, contents = [], [], [], [], []
             for i, text in enumerate(texts_of(batch)):
-                mark = _mark(text)
-                for place, (a, b) in enumerate(chunks(text, long_line=long_line)):
-                    passage = text[a:b].rstrip("\n")
-                    if _counts(passage, long_line):
-                        row.append(i)
-                        marks.append(mark)
-                        places.append(place)
-                        hashes.append(xxhash.xxh64_intdigest(passage.encode("utf-8", "replace")) - 2 ** 63)
-                        passages.append(passage)
-            columns = [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(marks, pa.string()),
-                       pa.array(places, pa.int32()), pa.array(hashes, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns + ([pa.array(passages, pa.string())] if with_text else []), schema.names)
+                mark = hashlib.md5(_bytes(text)).hexdigest()
+                for start, end, content in passages(text, long_line):
+                    row.append(i)
+                    marks.append(mark)
+                    starts.append(start)
+                    ends.append(end)
+                    contents.append(hashlib.sha256(_bytes(content)).digest())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(marks, pa.string()), pa.array(starts, pa.int64()),
+                 pa.array(ends, pa.int64()), pa.array(contents, pa.binary())], schema.names)
 
     return docs.select("text", "doc_id").mapInArrow(run, schema)
 
 
-def repeated_chunks(docs: DataFrame, long_line: int = LONG_LINE) -> DataFrame:
-    """``doc_id, doc_mark, places``: the chunks of each document that also stand earlier.
+def repeated_passages(docs: DataFrame, long_line: int = LONG_LINE) -> DataFrame:
+    """``doc_id, doc_mark, spans``: the passages of each document that also stand earlier.
 
     Earlier means in a document with a smaller id (a null id comes first), or
-    earlier in the same one.  Hashes are counted first; only chunks whose hash
-    repeats are then compared, byte by byte, as group keys.
+    earlier in the same one without an overlap.  Contents are compared by their
+    SHA-256, so no text moves.
     """
-    hashes = _explode_chunks(docs, False, long_line).groupBy("chunk").count().where("count > 1").select("chunk")
-    hashes = stored(hashes, "repeated-chunk-hashes")
-    same = _explode_chunks(docs, True, long_line).join(hashes, "chunk", "left_semi")
-    same = stored(same, "repeated-chunks")
-    at = F.struct("doc_id", "doc_mark", "place")
-    first = same.groupBy("chunk", "passage").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = same.join(first.select("chunk", "passage", "first"), ["chunk", "passage"]).where(at > F.col("first"))
-    return later.groupBy("doc_id", "doc_mark").agg(F.collect_set("place").alias("places"))
+    every = stored(_explode_passages(docs, long_line), "line-passages")
+    at = F.struct("doc_id", "doc_mark", "start", "end")
+    first = every.groupBy("content").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    overlaps = (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("doc_mark") == F.col("first.doc_mark"))
+                & (F.col("start") < F.col("first.end")))
+    later = every.join(first, "content").where((at > F.col("first")) & ~overlaps)
+    return later.groupBy("doc_id", "doc_mark").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+
+
+def _without(text: str, spans: list[dict[str, int]]) -> str:
+    """The text less the spans, which are in order and may overlap."""
+    kept, at = [], 0
+    for span in spans:
+        kept.append(text[at:max(at, span["start"])])
+        at = max(at, span["end"])
+    return "".join([*kept, text[at:]])
 
 
 def remove_repeated_lines(docs: DataFrame, long_line: int = LONG_LINE) -> DataFrame:
@@ -103,24 +102,22 @@ def remove_repeated_lines(docs: DataFrame, long_line: int = LONG_LINE) -> DataFr
     id and text count as one document and come back alike; a document all of
     whose passages are repeats keeps an empty text.
     """
-    found = repeated_chunks(docs, long_line)
+    found = repeated_passages(docs, long_line)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     keyed = docs.select(row.alias("row"), F.md5(F.coalesce("text", F.lit(""))).alias("mark"))
     joined = keyed.join(found, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("mark") == F.col("doc_mark")), "left")
-    flat = joined.select(*[F.col(f"row.`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)], "places")
+    flat = joined.select(*[F.col(f"row.`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)], "spans")
     text_at = docs.columns.index("text")
     size_at = docs.columns.index("n_chars") if "n_chars" in docs.columns else None
-    schema = flat.drop("places").schema
+    schema = flat.drop("spans").schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, f"c{text_at}"):
             texts = batch.column(text_at).to_pylist()
             sizes = batch.column(size_at).to_pylist() if size_at is not None else None
-            for i, places in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
-                if places:
-                    gone = set(places)
-                    texts[i] = "".join(texts[i][a:b] for p, (a, b) in enumerate(chunks(texts[i], long_line=long_line))
-                                       if p not in gone)
+            for i, spans in enumerate(batch.column(batch.num_columns - 1).to_pylist()):
+                if spans:
+                    texts[i] = _without(texts[i], spans)
                     if sizes is not None:
                         sizes[i] = len(texts[i])
             columns = batch.columns[:-1]
