@@ -54,3 +54,14 @@ def test_language_of_unseen_texts(spark):
     assert language.keep_identified(docs, model).count() == 160
     empty = language.learn_centroids(docs.limit(0))
     assert language.identify(docs, empty, ["doc_id"]).where("lang_pred <> 'und'").count() == 0
+
+
+def test_unlearned_language_is_rejected(spark):
+    rng = random.Random(3)
+    sounds = {"aa": "ba lo mi ne tu".split(), "bb": "schn kraf zung heit pf".split(), "cc": "ba gri wos quen dax".split()}
+    rows = [(i, "".join(rng.choice(sounds[lang]) + rng.choice(["", " "]) for _ in range(rng.choice([20, 60, 300]))), lang)
+            for i in range(80) for lang in sounds]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_centroids(docs.where("doc_id < 40 and lang <> 'cc'"))
+    kept = [r.lang for r in language.keep_identified(docs, model).collect()]
+    assert kept.count("aa") == kept.count("bb") == 80 and kept.count("cc") <= 4

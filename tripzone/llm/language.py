@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripzone.llm.common import text_slices, texts_of
+from tripzone.llm.common import stored, text_slices, texts_of
 
 UNKNOWN = "und"
 BITS = 13                    # vectors have 2**13 hashed byte trigrams
@@ -18,6 +18,9 @@ SAMPLE_PER_LANGUAGE = 400    # bound on the labelled documents a language is lea
 CENTROIDS = 3
 # A document whose cosine with every centroid is below this is in none of the languages.
 REJECT_BELOW = 0.05
+# So is one that is less than half as near as all but a twentieth of its language's labelled documents.
+LOW_QUANTILE = 0.05
+MARGIN = 0.5
 
 _PIECE = 1 << 20
 _FOLD = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], dtype=np.uint32)
@@ -61,19 +64,40 @@ def _cluster(rows: np.ndarray, k: int, passes: int = 10) -> np.ndarray:
     return centres
 
 
+def _nearness(cosines: np.ndarray, sizes: np.ndarray, noise: float) -> np.ndarray:
+    """Cosines made comparable between texts of different sizes; short texts have low ones in any language."""
+    return cosines * np.sqrt(1 + noise / np.maximum(sizes, 1))
+
+
+def _rejection(counts: np.ndarray, sums: np.ndarray, nearest: np.ndarray, idf: np.ndarray) -> tuple[float, float]:
+    """A language's noise and least nearness, from how near each labelled document is to the others' centroids."""
+    if len(counts) < 2:
+        return 0.0, 0.0
+    rows = _vectors(counts, idf)
+    cosines = rows @ _unit(sums * idf).T
+    others = _unit((sums[nearest] - np.sqrt(counts)) * idf)
+    cosines[np.arange(len(rows)), nearest] = (rows * others).sum(axis=1)
+    best, sizes = np.maximum(cosines.max(axis=1), 1e-3), counts.sum(axis=1)
+    noise = float(np.median(sizes * np.maximum(best ** -2.0 - 1, 0)))
+    return noise, MARGIN * float(np.quantile(_nearness(best, sizes, noise), LOW_QUANTILE))
+
+
 class Centroids:
-    """What is learned: one weight per trigram, and unit centroids with their languages."""
+    """What is learned: one weight per trigram, and unit centroids with their languages and rejection distances."""
 
-    def __init__(self, languages: list[str], centres: np.ndarray, idf: np.ndarray):
+    def __init__(self, languages: list[str], centres: np.ndarray, idf: np.ndarray, noise: list[float], least: list[float]):
         self.languages, self.centres, self.idf = languages, centres.astype(np.float32), idf.astype(np.float32)
+        self.noise, self.least = noise, least
 
-    def nearest(self, text: str) -> tuple[str, float]:
-        """The language of the nearest centroid and the cosine with it, from 0 to 1."""
+    def nearest(self, text: str) -> tuple[str, float, bool]:
+        """The language of the nearest centroid, the cosine with it, from 0 to 1, and whether that is near enough."""
         if not self.languages or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
-        cosines = self.centres @ _vectors(trigram_counts(text), self.idf)
+            return UNKNOWN, 0.0, False
+        counts = trigram_counts(text)
+        cosines = self.centres @ _vectors(counts, self.idf)
         best = int(np.argmax(cosines))
-        return self.languages[best], float(np.clip(cosines[best], 0, 1))
+        near = _nearness(cosines[best], counts.sum(), self.noise[best]) >= self.least[best]
+        return self.languages[best], float(np.clip(cosines[best], 0, 1)), bool(near)
 
 
 def learn_centroids(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
@@ -89,24 +113,29 @@ def learn_centroids(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     sample = (labelled.select("text", "lang").where(r"lang is not null and text rlike '\\p{L}'")
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
               .select("text", "lang"))
+    sample = stored(sample, "labelled-sample")
+
+    def frequencies(key, rows: pd.DataFrame) -> pd.DataFrame:
+        seen = sum((trigram_counts(t) > 0).astype("<f4") for t in rows["text"])
+        return pd.DataFrame({"n": [len(rows)], "seen": [seen.tobytes()]})
+
+    found = sample.groupBy("lang").applyInPandas(frequencies, "n long, seen binary").toPandas()
+    seen = sum((np.frombuffer(x, "<f4") for x in found["seen"]), np.zeros(1 << BITS, np.float32))
+    idf = np.log((1 + found["n"].sum()) / (1 + seen)) + 0.1
 
     def learn(key, rows: pd.DataFrame) -> pd.DataFrame:
         counts = np.stack([trigram_counts(t) for t in rows["text"]])
-        seen = (counts > 0).sum(axis=0)
         # Within one language the weights of the other languages' trigrams don't matter for clustering.
-        centres = _cluster(_vectors(counts, np.ones(counts.shape[1])), centroids)
-        nearest = np.argmax(_vectors(counts, np.ones(counts.shape[1])) @ centres.T, axis=1)
-        sums = [np.sqrt(counts[nearest == i]).sum(axis=0) for i in range(len(centres))]
-        return pd.DataFrame({"lang": key[0], "n": len(rows), "seen": [seen.astype("<f4").tobytes()] * len(sums),
-                             "total": [s.astype("<f4").tobytes() for s in sums]})
+        vectors = _vectors(counts, np.ones(counts.shape[1]))
+        nearest = np.argmax(vectors @ _cluster(vectors, centroids).T, axis=1)
+        sums = np.stack([np.sqrt(counts[nearest == i]).sum(axis=0) for i in range(min(centroids, len(rows)))])
+        noise, least = _rejection(counts, sums, nearest, idf)
+        return pd.DataFrame({"lang": key[0], "noise": noise, "least": least, "total": [s.astype("<f4").tobytes() for s in sums]})
 
-    learned = sample.groupBy("lang").applyInPandas(learn, "lang string, n long, seen binary, total binary").toPandas()
+    learned = sample.groupBy("lang").applyInPandas(learn, "lang string, noise double, least double, total binary").toPandas()
     learned = learned.sort_values(["lang", "total"])
-    one = learned.drop_duplicates("lang")
-    seen = sum((np.frombuffer(x, "<f4") for x in one["seen"]), np.zeros(1 << BITS, np.float32))
-    idf = np.log((1 + one["n"].sum()) / (1 + seen)) + 0.1
     centres = np.array([np.frombuffer(x, "<f4") for x in learned["total"]]).reshape(-1, 1 << BITS)
-    return Centroids(learned["lang"].tolist(), _unit(centres * idf), idf)
+    return Centroids(learned["lang"].tolist(), _unit(centres * idf), idf, learned["noise"].tolist(), learned["least"].tolist())
 
 
 def identify(docs: DataFrame, model: Centroids, keys: list[str], reject_below: float = REJECT_BELOW) -> DataFrame:
@@ -114,7 +143,8 @@ def identify(docs: DataFrame, model: Centroids, keys: list[str], reject_below: f
 
     The prediction uses the text alone.  A text that is null, empty or without
     a letter gets language ``und``, score 0, and is rejected; so does every text
-    if nothing could be learned.  Equal texts get equal results.
+    if nothing could be learned.  A text too far from the nearest language's
+    labelled documents is rejected too.  Equal texts get equal results.
     """
     schema = docs.select(*keys).schema.add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
 
@@ -122,17 +152,17 @@ def identify(docs: DataFrame, model: Centroids, keys: list[str], reject_below: f
         for batch in text_slices(batches):
             found = [model.nearest(t) for t in texts_of(batch)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array([x for x, _ in found], pa.string()),
-                 pa.array([s for _, s in found], pa.float64()),
-                 pa.array([x == UNKNOWN or s < reject_below for x, s in found], pa.bool_())], schema.names)
+                [*batch.columns[1:], pa.array([x for x, _, _ in found], pa.string()),
+                 pa.array([s for _, s, _ in found], pa.float64()),
+                 pa.array([not near or s < reject_below for _, s, near in found], pa.bool_())], schema.names)
 
     return docs.select("text", *keys).mapInArrow(predict, schema)
 
 
 def _keeps(model: Centroids, reject_below: float) -> Callable[[str], bool]:
     def keep(text: str) -> bool:
-        language, score = model.nearest(text)
-        return language != UNKNOWN and score >= reject_below
+        _, score, near = model.nearest(text)
+        return near and score >= reject_below
     return keep
 
 
