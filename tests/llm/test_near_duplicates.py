@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from tripzone.llm import language, simhash
 
 
@@ -65,3 +67,11 @@ def test_unlearned_language_is_rejected(spark):
     model = language.learn_centroids(docs.where("doc_id < 40 and lang <> 'cc'"))
     kept = [r.lang for r in language.keep_identified(docs, model).collect()]
     assert kept.count("aa") == kept.count("bb") == 80 and kept.count("cc") <= 4
+
+
+def test_copies_do_not_fill_the_sample(spark):
+    texts = [(f"{a}{b} {b}{a} {a}{a}", "aa") for a in ("ba", "lo", "mi") for b in ("ne", "tu", "ka")]
+    once, often = (spark.createDataFrame(texts * n, "text string, lang string") for n in (1, 20))
+    one, other = (language.learn_centroids(d, per_language=6) for d in (once, often))
+    assert one.languages == other.languages
+    assert np.allclose(one.idf, other.idf)

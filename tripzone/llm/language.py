@@ -104,15 +104,17 @@ def learn_centroids(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
                     centroids: int = CENTROIDS) -> Centroids:
     """Learn from ``labelled(text, lang)``; rows with a null, no text or no letter are left out.
 
-    Each language is learned from the at most ``per_language`` documents whose
-    text hashes lowest, which Spark picks without moving the others.  Texts
-    become vectors, and vectors centroids, in tasks; only the centroids and
-    the document frequencies of the trigrams reach the driver.
+    Each language is learned from the at most ``per_language`` different texts
+    that hash lowest, which Spark picks without moving the others; copies count
+    once.  Texts become vectors, and vectors centroids, in tasks; only the
+    centroids and the document frequencies of the trigrams reach the driver.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (labelled.select("text", "lang").where(r"lang is not null and text rlike '\\p{L}'")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-              .select("text", "lang"))
+    usable = (labelled.where(r"lang is not null and text rlike '\\p{L}'")
+              .select("text", "lang", F.xxhash64("text").alias("mark")))
+    order = Window.partitionBy("lang").orderBy("mark")
+    lowest = (usable.select("lang", "mark").distinct().withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= per_language).select("lang", "mark"))
+    sample = usable.join(F.broadcast(lowest), ["lang", "mark"], "left_semi").select("text", "lang").distinct()
     sample = stored(sample, "labelled-sample")
 
     def frequencies(key, rows: pd.DataFrame) -> pd.DataFrame:
