@@ -75,3 +75,10 @@ def test_copies_do_not_fill_the_sample(spark):
     one, other = (language.learn_centroids(d, per_language=6) for d in (once, often))
     assert one.languages == other.languages
     assert np.allclose(one.idf, other.idf)
+
+
+def test_unlike_documents_with_one_id_both_stay(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(200)) for name in ("red", "green", "blue"))
+    docs = spark.createDataFrame([(1, one), (1, two), (2, two), (2, three), (1, one), (3, one)], "doc_id long, text string")
+    kept = sorted((r.doc_id, r.text) for r in simhash.keep_one_of_each(docs).collect())
+    assert kept == sorted([(1, one), (1, two), (2, three)])

@@ -196,6 +196,18 @@ def _joiner(depth: int, max_bits: int):
     return join
 
 
+def _grouped(docs: DataFrame, keys: list[str], words: int, max_bits: int) -> DataFrame:
+    """``keys``, ``fingerprint``, ``component_id`` and ``root``, the component's own key, of every document row."""
+    marked = stored(fingerprints(docs, keys, words), "fingerprints")
+    distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
+    members = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_bits))
+    rooted = (distinct.join(members, F.col("fingerprint") == F.col("node"), "left")
+              .select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")))
+    least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
+    found = rooted.join(least, "root").select("fingerprint", "component_id", "root")
+    return marked.join(found, "fingerprint").select(*keys, "fingerprint", "component_id", "root")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every document row.
 
@@ -205,25 +217,21 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     texts have fingerprint 0 and link like any other; repeated rows come back
     repeated; a component without any document id has a null ``component_id``.
     """
-    marked = stored(fingerprints(docs, ["doc_id"], words), "fingerprints")
-    distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct-fingerprints")
-    members = connected_components(linked_fingerprints(distinct.select("fingerprint"), max_bits))
-    rooted = (distinct.join(members, F.col("fingerprint") == F.col("node"), "left")
-              .select("fingerprint", "least_id", F.coalesce("root", "fingerprint").alias("root")))
-    least = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    found = rooted.join(least, "root").select("fingerprint", "component_id")
-    return marked.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, ["doc_id"], words, max_bits).drop("root")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents, with all their columns, less all but one of each near-duplicate group.
 
-    The document with the smallest id stays; of rows that share that id, the
-    one whose text is first.  A group without ids keeps one row per distinct text.
+    The document with the smallest id stays; of a group's rows that share that
+    id, the one whose text is first.  A group without ids keeps one row per
+    distinct text.
     """
-    groups = near_duplicates(docs, words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("id"))
-    kept_rows = whole.join(kept, F.col("id").eqNullSafe(F.col("doc_id")), "left_semi")
-    return (kept_rows.groupBy("id", F.when(F.col("id").isNull(), F.col("row.text")).alias("text"))
+    mark = F.md5(F.coalesce("text", F.lit("")))
+    groups = _grouped(docs.select("doc_id", "text", mark.alias("mark")), ["doc_id", "mark"], words, max_bits)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "mark", "root").distinct()
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("id"),
+                        mark.alias("row_mark"))
+    kept_rows = whole.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("row_mark") == F.col("mark")))
+    return (kept_rows.groupBy("id", "root", F.when(F.col("id").isNull(), F.col("row.text")).alias("text"))
             .agg(F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row")).select("row.*"))
