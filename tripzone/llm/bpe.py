@@ -4,19 +4,17 @@ from __future__ import annotations
 
 import json
 import re
-import struct
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tripzone.llm.common import text_slices, texts_of
+from tripzone.llm.common import KnownWords, text_slices, texts_of
 
 LEAF_CHARS = 2048      # longest unsplit text that is encoded in one go
-KNOWN_CHARS = 16 << 20  # words whose ids a process remembers, in characters
 
 
 class TreeBpe:
@@ -35,20 +33,32 @@ class TreeBpe:
             spec = json.load(f)
         self.leaf = leaf
         self.whole = Tokenizer.from_str(json.dumps(spec | {"truncation": None, "padding": None}))
-        bare = spec | {"truncation": None, "padding": None, "added_tokens": [], "normalizer": None,
-                       "pre_tokenizer": None, "post_processor": None, "decoder": None}
-        self.last = Tokenizer.from_str(json.dumps(bare))
-        # Text that goes on after the cut carries no word end.
-        self.inner = Tokenizer.from_str(json.dumps(bare | {"model": spec["model"] | {"end_of_word_suffix": None}}))
+        self.path = path
         self.suffix = len(spec["model"].get("end_of_word_suffix") or "")
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.words_alone = self._drops_white_space()
-        self.known: dict[str, bytes] = {}
-        self.known_chars = 0
+        self.known = KnownWords(self._encode_texts)
         self.tokens = None if spec.get("decoder") else {i: t for t, i in self.whole.get_vocab().items()}
         self._long = re.compile(r"\S{%d}" % (leaf + 1))
         self._specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
+    def _bare(self, **model: object) -> Tokenizer:
+        """The file's merges alone; only long unsplit text needs them."""
+        with open(self.path, encoding="utf-8") as f:
+            spec = json.load(f)
+        return Tokenizer.from_str(json.dumps(spec | {
+            "truncation": None, "padding": None, "added_tokens": [], "normalizer": None, "pre_tokenizer": None,
+            "post_processor": None, "decoder": None, "model": spec["model"] | model}))
+
+    @cached_property
+    def last(self) -> Tokenizer:
+        return self._bare()
+
+    @cached_property
+    def inner(self) -> Tokenizer:
+        """For text that goes on after the cut, which carries no word end."""
+        return self._bare(end_of_word_suffix=None)
+
     def _drops_white_space(self) -> bool:
         """Whether pieces end at white space and hold none, whatever stands around it."""
         if not self.whole.pre_tokenizer:
@@ -67,12 +77,7 @@ class TreeBpe:
         if not self.words_alone:
             return [np.array(x, dtype=np.uint32) for x in self._encode_texts(texts)]
         split = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        if self.known_chars > KNOWN_CHARS:
-            self.known, self.known_chars = {}, 0
-        new = list(set().union(*split).difference(self.known))
-        self.known.update(zip(new, (struct.pack(f"<{len(x)}I", *x) for x in self._encode_texts(new))))
-        self.known_chars += sum(map(len, new))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
+        return [np.frombuffer(x, "<u4") for x in self.known.ids(split)]
 
     def _encode_texts(self, texts: list[str]) -> list[list[int]]:
         plain = [i for i, t in enumerate(texts) if len(t) <= self.leaf or not self._long.search(t)]

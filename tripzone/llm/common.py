@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,9 @@ from tripzone.session import new_work_dir
 # Bytes of text a Python task works on at once; one longer document is one slice.
 SLICE_BYTES = 8 << 20
 
+# Memory that a Python process gives to words whose token ids it remembers.
+KNOWN_BYTES = 32 << 20
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder on shared storage and read it back.
@@ -42,3 +46,33 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The texts of a batch, a null read as an empty text."""
     return [t or "" for t in batch.column(column).to_pylist()]
+
+
+class KnownWords:
+    """Token ids of the words seen lately, so that a common word is encoded once.
+
+    Words live in two generations.  When the younger one fills half the bound, it
+    becomes the older one, whose unused words are then forgotten.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = KNOWN_BYTES):
+        self.encode, self.limit = encode, limit
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+        self.size = 0
+
+    def ids(self, texts: list[list[str]]) -> list[bytes]:
+        """Each text's ids (little-endian unsigned 32-bit integers), given its words."""
+        new = set().union(*texts).difference(self.young)
+        kept = {w: self.old[w] for w in new & self.old.keys()} if self.old else {}
+        fresh = list(new.difference(kept))
+        ids = self.encode(fresh)
+        ends = list(accumulate(map(len, ids), initial=0))
+        packed = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1]).tobytes()
+        kept.update(zip(fresh, (packed[4 * a:4 * b] for a, b in pairwise(ends))))
+        self.young |= kept
+        self.size += 150 * len(kept) + sum(map(len, kept)) + sum(map(len, kept.values()))   # 150: two objects, one dict entry
+        found = [b"".join(map(self.young.__getitem__, words)) for words in texts]
+        if self.size > self.limit // 2:
+            self.old, self.young, self.size = self.young, {}, 0
+        return found

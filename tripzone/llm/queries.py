@@ -11,11 +11,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripzone.llm import (bpe, decontaminate, huffman, language, lines, personal_data, rare_features, simhash,
-                          substrings, url_rules)
+from tripzone.llm import (bpe, decontaminate, huffman, language, lines, personal_data, pieces, rare_features,
+                          simhash, substrings, url_rules, whitening)
 from tripzone.llm.common import stored, text_slices
 from tripzone.session import read_table
 
+COMPONENTS = 16     # of whitened vectors
 END_ID = 2      # closes every document in the token files
 HELD_OUT = "coalesce(pmod(crc32(cast(doc_id as string)), 4) = 2, false)"
 
@@ -25,6 +26,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def piece_model() -> str:
+    """The path of the SentencePiece model, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Every page's host, path, rule and verdict."""
     return url_rules.judge_urls(read_table(spark, tables, "pages"))
@@ -105,3 +111,29 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     found = substrings.remove_repeats(read_table(spark, tables, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's pieces, of the bytes behind each, and of the text they decode to."""
+    coded = pieces.encode(read_table(spark, tables, "documents"), piece_model(), ["doc_id"], decoded=True)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+                        F.sha2(F.concat("starts", "ends"), 256).alias("places_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding's uncorrelated components, one row each.
+
+    Embeddings are rounded down to 64ths and moved into whole numbers, so that
+    sums are exact and near-equal vectors count once.  Rows without a vector, or
+    with a null or non-finite entry, are left out.
+    """
+    entry = "cast(c as double)"
+    vectors = read_table(spark, tables, "embeddings").where(
+        f"size(embedding) > 0 and forall(embedding, c -> c is not null and not isnan(c) and abs({entry}) < double('infinity'))"
+    ).select("vec_id", F.expr(f"transform(embedding, c -> floor(64 * {entry}) + 1000000)").alias("x"))
+    found, error = whitening.fit(vectors, COMPONENTS)
+    rows = whitening.whiten(vectors, found, ["vec_id"]).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    shares = F.array(*map(F.lit, found.explained.tolist())).cast("array<double>")
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"),
+                       F.col("deviation").cast("long").alias("deviation"), "whitened", F.get(shares, "place").alias("explained"),
+                       F.lit(error).cast("double").alias("identity_error"))
