@@ -5,6 +5,7 @@ import sys
 
 import pytest
 
+os.environ["TRIPZONE_AS_OF"] = "2025-12-10"   # the test tables hold trips until then
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 

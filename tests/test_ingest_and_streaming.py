@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import functions as F
 
 from tripzone.operators import ingest, venues
-from tripzone.sources.trips import RAW_TRIP_SCHEMA
+from tripzone.sources import places
+from tripzone.sources.trips import RAW_TRIP_SCHEMA, read_trip_files
 from tripzone.streaming import trips as ST
 
 
@@ -84,24 +85,45 @@ def test_load_missing_months_is_idempotent(spark):
     assert spark.table(table).count() == 1201  # the thin month is reloaded, not duplicated
 
 
-def test_extract_resumes_and_skips_finished_shards(spark):
-    schema = ("fsq_place_id string, name string, latitude double, longitude double, address string, "
-              "locality string, region string, postcode string, date_refreshed date, date_closed date, "
-              "fsq_category_ids array<string>, fsq_category_labels array<string>, source_file string")
-    places = spark.createDataFrame(
-        [
-            ("a", "n", 40.6, -74.0, None, None, None, None, None, None, None, None, "places_000000.parquet"),
-            ("b", "n", 40.6, -74.0, None, None, None, None, None, None, None, None, "places_000001.parquet"),
-            ("c", "n", 10.0, 10.0, None, None, None, None, None, None, None, None, "places_000002.parquet"),
-        ],
-        schema,
-    )
-    log = spark.createDataFrame([("places_000000.parquet",)], "source_file string")
-    out = tempfile.mkdtemp(prefix="extract-")
-    first = venues.extract_city_places(spark, places, log, out)
-    assert first.pending_shards == 2 and sorted(r.fsq_place_id for r in first.kept.collect()) == ["b"]
-    again = venues.extract_city_places(spark, places, log, out)
-    assert again.pending_shards == 0 and again.rows_kept == 0
+def _land_places(spark, landing, shard, rows, **columns):
+    frame = spark.createDataFrame([(i, "n", lat, -74.0, None) for i, lat in rows],
+                                  "fsq_place_id string, name string, latitude double, longitude double, date_closed date")
+    frame.withColumns({c: F.lit(v) for c, v in columns.items()}).write.parquet(os.path.join(landing, shard))
+
+
+def test_place_files_are_read_by_name(spark):
+    landing = tempfile.mkdtemp(prefix="places-")
+    _land_places(spark, landing, "places_000000.parquet", [("a", 40.6), ("a", None)], tel="1", postcode="10001")
+    _land_places(spark, landing, "places_000001.parquet", [])
+    with open(os.path.join(landing, "places_000002.parquet"), "w") as f:
+        f.write("not a place file")     # must not be opened
+    rows = places.read_place_files(spark, landing, ["places_000000.parquet", "places_000001.parquet"])
+    assert rows.schema.simpleString() == places.SHARD_PLACE_SCHEMA.simpleString()
+    assert sorted((r.latitude or 0, r.postcode, r.source_file) for r in rows.collect()) == [
+        (0, "10001", "places_000000.parquet"), (40.6, "10001", "places_000000.parquet")]
+    assert places.read_place_files(spark, landing + "/none").count() == 0
+
+
+def test_extract_opens_pending_shards_only_and_resumes(spark):
+    landing, out = tempfile.mkdtemp(prefix="places-"), tempfile.mkdtemp(prefix="extract-")
+    with open(os.path.join(landing, "places_000000.parquet"), "w") as f:
+        f.write("finished elsewhere, must not be opened")
+    finished = spark.createDataFrame([("places_000000.parquet",)] * 2, "source_file string")
+    _land_places(spark, landing, "places_000001.parquet", [("far", 10.0)])
+    first = venues.extract_city_places(spark, landing, finished, out, shards_at_once=1)
+    assert (first.pending_shards, first.rows_kept, first.kept.count()) == (1, 0, 0)
+    _land_places(spark, landing, "places_000002.parquet", [("b", 40.6), ("b", 40.6), ("c", None)])
+    _land_places(spark, landing, "places_000003.parquet", [])
+    _land_places(spark, landing, "places_000004.parquet", [("d", 40.7)])
+    second = venues.extract_city_places(spark, landing, finished, out, shards_at_once=2)
+    assert (second.pending_shards, second.rows_kept) == (3, 3)
+    assert sorted(r.fsq_place_id for r in second.kept.collect()) == ["b", "b", "d"]
+    slices = {n for n in os.listdir(os.path.join(out, "slices")) if n.startswith("source_file=")}
+    assert slices == {f"source_file=places_00000{i}.parquet" for i in range(1, 5)}
+    before = {(d, f) for d, _, files in os.walk(out) for f in files}
+    again = venues.extract_city_places(spark, landing, finished, out)
+    assert (again.pending_shards, again.rows_kept, again.kept.count()) == (0, 0, 0)
+    assert {(d, f) for d, _, files in os.walk(out) for f in files} == before
 
 
 def test_trip_stream_survives_restart(spark):
@@ -133,8 +155,6 @@ def test_trip_stream_survives_restart(spark):
 
 
 def test_read_trip_files_absorbs_schema_drift(spark):
-    from tripzone.sources.trips import read_trip_files
-
     landing = tempfile.mkdtemp(prefix="drift-")
     t = dt.datetime(2025, 1, 5, 9)
     a = spark.createDataFrame(
@@ -172,6 +192,17 @@ def test_exact_duplicates_follow_grouping_equality(spark):
     assert got == want == {"f1": (5, 3, 2), "f2": (1, 1, 0)}
 
 
+def test_ids_of_either_width_stream_into_one_table(spark):
+    work = tempfile.mkdtemp(prefix="stream-width-")
+    for month, kind in (("2025-03", "int"), ("2025-04", "bigint")):
+        (_raw(spark, [(dt.datetime(2025, 3, 1), month)]).drop("source_month")
+         .withColumns({c: F.col(c).cast(kind) for c in ("VendorID", "PULocationID", "DOLocationID", "payment_type")})
+         .withColumn("passenger_count", F.col("passenger_count").cast("double"))
+         .write.parquet(f"{work}/landing/yellow_tripdata_{month}.parquet"))
+    fact = ST.stream_trip_ingest(spark, f"{work}/landing", f"{work}/fact", f"{work}/ck")
+    assert sorted((r.source_month, r.PULocationID) for r in fact.collect()) == [("2025-03", 1), ("2025-04", 1)]
+
+
 def test_stream_can_keep_running_on_a_trigger(spark):
     work = tempfile.mkdtemp(prefix="stream-live-")
     landing = os.path.join(work, "landing")

@@ -65,6 +65,15 @@ def test_containment_rules(spark, zones, cell):
     )
 
 
+def test_one_polygon_in_two_rows_matches_twice(spark):
+    rows = [(7, "a", "b", "POLYGON ((0 0, 5 0, 5 5, 0 5, 0 0))"), (7, "a", "b", "POLYGON((0 0,5 0,5 5,0 5,0 0))")]
+    twice = parse_zone_shapes(spark.createDataFrame(rows, "zone_id bigint, zone_name string, borough string, zone_geom string"))
+    points = spark.createDataFrame([("middle", 2.5, 2.5), ("edge cell", 0.2, 0.2), ("out", 5.5, 1.0)],
+                                   "venue_id string, longitude double, latitude double")
+    for cell in (0.3, 1.0, 50.0):
+        assert sorted(r.venue_id for r in points_in_polygons(points, twice, cell).collect()) == ["edge cell"] * 2 + ["middle"] * 2
+
+
 def _brute(points, rings_by_zone):
     out = set()
     for vid, px, py in points:

@@ -19,7 +19,7 @@ SQL_QUERIES = [
     (TQ, "zone_hourly_demand"), (TQ, "zone_pair_fare_per_mile"),
     (MQ, "simple_metrics"), (MQ, "ratio_metrics"), (MQ, "metrics_by_day"), (MQ, "metrics_by_month"),
     (MQ, "metrics_by_payment_type"), (MQ, "metrics_by_pickup_hour"), (MQ, "export_metric_csv"),
-    (ZQ, "extract_city_places"), (ZQ, "refresh_venue_snapshot"), (ZQ, "stage_venues"),
+    (ZQ, "refresh_venue_snapshot"), (ZQ, "stage_venues"),
     (ZQ, "venue_primary_category_counts"), (ZQ, "flag_venue_categories"), (ZQ, "stage_zones"),
     (ZQ, "parse_zone_shapes"),
 ]

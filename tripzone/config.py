@@ -6,10 +6,19 @@ Every job takes these as arguments; the values here are only defaults.
 from __future__ import annotations
 
 import datetime as _dt
+import os
+
+
+
+def run_date() -> _dt.date:
+    """The day a job runs for when its caller names none: ``TRIPZONE_AS_OF`` (YYYY-MM-DD) if set, else today.
+
+    The staging window and retention keep the twelve complete months before this day's month.
+    """
+    given = os.environ.get("TRIPZONE_AS_OF")
+    return _dt.date.fromisoformat(given) if given else _dt.date.today()
+
 
-# Date the staging window and retention are computed from.  The window keeps
-# the twelve complete months before the month of this date.
-DEFAULT_AS_OF = _dt.date(2025, 12, 10)
 RETENTION_MONTHS = 12
 
 # First month the incremental loader considers, and the row count from which a

@@ -7,9 +7,13 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripzone import config
+
 
 def as_date(value) -> _dt.date:
-    """Accept a date, datetime or ISO 'YYYY-MM-DD' string."""
+    """Accept a date, datetime or ISO 'YYYY-MM-DD' string; None is the day the job runs for."""
+    if value is None:
+        return config.run_date()
     if isinstance(value, _dt.datetime):
         return value.date()
     if isinstance(value, _dt.date):

@@ -73,7 +73,7 @@ def trip_month_census(spark: SparkSession, table: str, min_rows: int = config.LO
     return loaded_months(spark.table(table), min_rows)
 
 
-def candidate_months(as_of=config.DEFAULT_AS_OF, start: str = config.LOAD_START_MONTH,
+def candidate_months(as_of=None, start: str = config.LOAD_START_MONTH,
                      months: int = config.RETENTION_MONTHS) -> list[str]:
     """Months from max(start, retention cutoff) through the as_of month inclusive."""
     lo = max(parse_month(start), retention_cutoff(as_of, months))
@@ -86,7 +86,7 @@ def candidate_months(as_of=config.DEFAULT_AS_OF, start: str = config.LOAD_START_
     return out
 
 
-def pending_months(census: DataFrame, as_of=config.DEFAULT_AS_OF, start: str = config.LOAD_START_MONTH,
+def pending_months(census: DataFrame, as_of=None, start: str = config.LOAD_START_MONTH,
                    months: int = config.RETENTION_MONTHS) -> DataFrame:
     """Candidate months that the census does not list as loaded (anti-join)."""
     spark = census.sparkSession
@@ -161,7 +161,7 @@ def append_all(spark: SparkSession, table: str, raw: DataFrame) -> None:
     )
 
 
-def apply_retention(spark: SparkSession, table: str, as_of=config.DEFAULT_AS_OF,
+def apply_retention(spark: SparkSession, table: str, as_of=None,
                     months: int = config.RETENTION_MONTHS) -> int:
     """Drop every day partition picked up before the cutoff; return how many.
 
@@ -204,7 +204,7 @@ def load_missing_months(
     spark: SparkSession,
     table: str,
     landing_dir: str,
-    as_of=config.DEFAULT_AS_OF,
+    as_of=None,
     start: str = config.LOAD_START_MONTH,
     min_rows: int = config.LOADED_MONTH_MIN_ROWS,
     months: int = config.RETENTION_MONTHS,

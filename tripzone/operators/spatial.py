@@ -10,7 +10,9 @@ loop.  The join is instead an equi-join on a grid:
    join when the cell table is small enough (its size is checked), a shuffle
    join otherwise - with the exact test as the join condition: a bounding-box
    check, then the even-odd ray test (``functions.geometry``) over just the
-   band's edges, a few instead of every vertex of a border zone.
+   band's edges, a few instead of every vertex of a border zone.  Cells that no
+   edge touches lie wholly inside or outside: the former need no test, and the
+   latter are left out.
 
 A point has exactly one cell, so no pair is produced twice, and the same
 broadcast serves an anti join for points in no zone.
@@ -27,11 +29,11 @@ from tripzone.session import cut_lineage, maybe_broadcast
 
 
 def _zone_rows(zones: DataFrame) -> DataFrame:
-    """Zone rows with a stable row key, edges and bounding box."""
+    """Zone rows with a key of their own, edges and bounding box; to be stored before use, as keys differ between runs."""
     return (
         zones.where(F.col("rings").isNotNull())
         .select(
-            F.xxhash64("zone_id", "zone_name", "borough", F.to_json("rings")).alias("zone_key"),
+            F.monotonically_increasing_id().alias("zone_key"),
             "zone_id",
             "zone_name",
             "borough",
@@ -80,20 +82,27 @@ def zone_bands(zone_rows: DataFrame, cell_deg: float, margin: float = 1e-9) -> D
     )
 
 
-def zone_cell_edges(zone_rows: DataFrame, cell_deg: float) -> DataFrame:
+def zone_cell_edges(zone_rows: DataFrame, cell_deg: float, margin: float = 1e-9) -> DataFrame:
     """(cx, cy) -> zone row, its bounding box and the edges of its row band.
 
     Built from the zones alone (a small join of cells to bands), so the point
-    side needs a single equi-join on the cell.
+    side needs a single equi-join on the cell.  ``inner`` marks cells wholly
+    inside the zone, which carry no edges.
     """
-    return zone_cells(zone_rows, cell_deg).join(zone_bands(zone_rows, cell_deg), ["zone_key", "cy"]).select(
-        F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), "zone_key", "bb", "edges"
+    cells = zone_cells(zone_rows, cell_deg).join(zone_bands(zone_rows, cell_deg), ["zone_key", "cy"])
+    left, right = F.col("cx") * cell_deg - margin, (F.col("cx") + 1) * cell_deg + margin
+    crossed = F.exists("edges", lambda e: (F.least(e.getField("x1"), e.getField("x2")) <= right)
+                       & (F.greatest(e.getField("x1"), e.getField("x2")) >= left))
+    centre_inside = point_in_edges((F.col("cx") + 0.5) * cell_deg, (F.col("cy") + 0.5) * cell_deg, F.col("edges"))
+    return cells.withColumn("inner", ~crossed).where(~F.col("inner") | centre_inside).select(
+        F.col("cx").alias("_cx"), F.col("cy").alias("_cy"), "zone_key", "bb", "inner",
+        F.when(~F.col("inner"), F.col("edges")).alias("edges"),
     )
 
 
 def _contains(px, py) -> "F.Column":
     bb = F.col("bb")
-    return (
+    return F.col("inner") | (
         px.between(bb.min_x, bb.max_x)
         & py.between(bb.min_y, bb.max_y)
         & point_in_edges(px, py, F.col("edges"))
@@ -102,7 +111,10 @@ def _contains(px, py) -> "F.Column":
 
 def _cell_join(venues: DataFrame, zones: DataFrame, cell_deg: float, x_col: str, y_col: str, how: str):
     rows = cut_lineage(_zone_rows(zones))
-    table = maybe_broadcast(zone_cell_edges(rows, cell_deg))
+    table = zone_cell_edges(rows, cell_deg)
+    # Counted in edges, about 40 bytes each, as a row can carry many.
+    edges = table.agg(F.sum(1 + F.coalesce(F.size("edges"), F.lit(0)))).first()[0] or 0
+    table = maybe_broadcast(table, known_rows=edges)
     px, py = F.col(x_col), F.col(y_col)
     pts = venues.where(px.isNotNull() & py.isNotNull()) if how == "inner" else venues
     pts = pts.withColumns({"_pcx": cell_of(px, cell_deg), "_pcy": cell_of(py, cell_deg)})
@@ -128,7 +140,7 @@ def points_in_polygons(
     """
     rows, joined = _cell_join(venues, zones, cell_deg, x_col, y_col, "inner")
     names = maybe_broadcast(rows.select("zone_key", "zone_id", "zone_name", "borough"))
-    inside = joined.drop("_pcx", "_pcy", "_cx", "_cy", "bb", "edges")
+    inside = joined.drop("_pcx", "_pcy", "_cx", "_cy", "bb", "inner", "edges")
     return inside.join(names, "zone_key").drop("zone_key")
 
 

@@ -88,7 +88,7 @@ def validity(raw: DataFrame) -> Column:
     )
 
 
-def staged_condition(raw: DataFrame, as_of=config.DEFAULT_AS_OF, months: int = config.RETENTION_MONTHS) -> Column:
+def staged_condition(raw: DataFrame, as_of=None, months: int = config.RETENTION_MONTHS) -> Column:
     """The predicate a raw row must meet to be staged."""
     return in_window(raw, as_of, months) & validity(raw)
 
@@ -99,17 +99,17 @@ def valid_trips(raw: DataFrame) -> DataFrame:
     return raw.where(validity(raw))
 
 
-def rolling_window(raw: DataFrame, as_of=config.DEFAULT_AS_OF, months: int = config.RETENTION_MONTHS) -> DataFrame:
+def rolling_window(raw: DataFrame, as_of=None, months: int = config.RETENTION_MONTHS) -> DataFrame:
     """Raw trips picked up in the last ``months`` complete months before ``as_of``."""
     return raw.where(in_window(raw, as_of, months))
 
 
-def stage_trips(raw: DataFrame, as_of=config.DEFAULT_AS_OF, months: int = config.RETENTION_MONTHS) -> DataFrame:
+def stage_trips(raw: DataFrame, as_of=None, months: int = config.RETENTION_MONTHS) -> DataFrame:
     """Valid trips of the last ``months`` complete months, with staged names."""
     return rename_trips(valid_trips(rolling_window(raw, as_of, months)))
 
 
-def rejected_trips(raw: DataFrame, as_of=config.DEFAULT_AS_OF, months: int = config.RETENTION_MONTHS) -> DataFrame:
+def rejected_trips(raw: DataFrame, as_of=None, months: int = config.RETENTION_MONTHS) -> DataFrame:
     """Raw trips that staging drops, each with the first rule it breaks.
 
     Staged rows plus these rows are exactly the raw rows.
@@ -121,7 +121,7 @@ def rejected_trips(raw: DataFrame, as_of=config.DEFAULT_AS_OF, months: int = con
 
 
 def dropoff_before_pickup_trips(
-    raw: DataFrame, as_of=config.DEFAULT_AS_OF, months: int = config.RETENTION_MONTHS
+    raw: DataFrame, as_of=None, months: int = config.RETENTION_MONTHS
 ) -> DataFrame:
     """Raw trips in the staging window whose dropoff is strictly before pickup.
 

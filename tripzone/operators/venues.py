@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tripzone import config
 from tripzone.functions.categories import category_flags, primary_category
 from tripzone.operators.spatial import points_in_polygons, points_outside_polygons
-from tripzone.session import maybe_broadcast
-from tripzone.sources.places import PLACE_COLUMNS, SHARD_PLACE_SCHEMA, typed_places
-from tripzone.sources.sinks import path_exists
+from tripzone.sources.places import PLACE_COLUMNS, PLACE_SCHEMA, SHARD_PLACE_SCHEMA, landed_shards, read_place_files
+from tripzone.sources.sinks import entry_names, path_exists
 
 log = logging.getLogger(__name__)
 
+# The extract's own list of finished shards.
+MANIFEST_SCHEMA = "source_file string, finished_at timestamp_ntz, rows_written bigint"
+
 
 def open_places_in_bbox(places: DataFrame, bbox: dict = config.CITY_BBOX) -> DataFrame:
     """Open places (no closing date) inside the inclusive city box.
@@ -41,60 +43,45 @@ class ExtractResult:
 
 def extract_city_places(
     spark: SparkSession,
-    places: DataFrame,
-    finished: DataFrame,
+    landing_dir: str,
+    finished: DataFrame | None,
     out_dir: str,
     bbox: dict = config.CITY_BBOX,
+    shards_at_once: int = 32,
 ) -> ExtractResult:
-    """Resumable extract of open city places from shards not finished yet.
-
-    ``places`` are landed shard rows carrying ``source_file``; ``finished``
-    lists shards done by an earlier run (any number of times).  Shards this
-    extract finished are recorded in ``{out_dir}/_manifest`` only after their
-    slices are written, so an interrupted run resumes where it stopped and a
-    rerun after completion writes nothing.  Each pending shard gets one slice
-    (``source_file=`` partition); shards with no kept rows are still recorded.
+    """Resumable extract of open city places from the landed shards that are not finished yet.
+
+    ``finished`` lists shards done elsewhere by ``source_file``, any number of
+    times; shards finished here are listed in ``{out_dir}/_manifest``.  Only
+    pending shards are opened, some at a time.  Each gets one slice,
+    ``{out_dir}/slices/source_file=NAME``, even if it holds no row to keep, and is
+    listed as finished once its slice is written.  So an interrupted run goes on
+    where it stopped, and a run after completion writes nothing.
     """
-    manifest = f"{out_dir}/_manifest"
-    done = finished.select("source_file")
+    manifest, slices = f"{out_dir}/_manifest", f"{out_dir}/slices"
+    # One short name per shard file; the rows themselves never reach the driver.
+    done = {r.source_file for r in finished.select("source_file").distinct().collect()} if finished is not None else set()
     if path_exists(spark, manifest):
-        done = done.unionByName(spark.read.parquet(manifest).select("source_file"))
-    shards = places.select("source_file").distinct()
-    pending = shards.join(done.distinct(), "source_file", "left_anti")
-    pending_b = maybe_broadcast(pending)
-    n_pending = pending_b.count()
-    kept = typed_places(open_places_in_bbox(places, bbox)).join(pending_b, "source_file", "left_semi")
-    slices = f"{out_dir}/slices"
-    if n_pending:
-        (
-            kept.repartition("source_file")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_file")
-            .parquet(slices)
-        )
-        written = (
-            spark.read.parquet(slices).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_written"))
-        )
-        (
-            pending_b.join(written, "source_file", "left")
-            .select(
-                "source_file",
-                F.lit(_dt.datetime.now()).cast("timestamp_ntz").alias("finished_at"),
-                F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"),
-            )
-            .write.mode("append")
-            .parquet(manifest)
-        )
-    result = (
-        spark.read.parquet(slices).join(pending_b, "source_file", "left_semi")
-        if path_exists(spark, slices)
-        else spark.createDataFrame([], SHARD_PLACE_SCHEMA)
-    )
-    result = result.select(*[c for c, _ in PLACE_COLUMNS], "source_file")
-    rows = result.count()
-    log.info("extract kept %d rows from %d pending shards", rows, n_pending)
-    return ExtractResult(result, n_pending, rows)
+        done |= {r.source_file for r in spark.read.schema(MANIFEST_SCHEMA).parquet(manifest).select("source_file").collect()}
+    pending = [name for name in landed_shards(spark, landing_dir) if name not in done]
+    written = spark.read.schema(SHARD_PLACE_SCHEMA)
+    rows = 0
+    for i in range(0, len(pending), shards_at_once):
+        names = pending[i:i + shards_at_once]
+        (open_places_in_bbox(read_place_files(spark, landing_dir, names), bbox)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(slices))
+        filled = set(entry_names(spark, slices))
+        for name in names:
+            if f"source_file={name}" not in filled:
+                spark.createDataFrame([], PLACE_SCHEMA).write.parquet(f"{slices}/source_file={name}")
+        counts = dict(written.parquet(slices).where(F.col("source_file").isin(names)).groupBy("source_file").count().collect())
+        now = _dt.datetime.now()
+        (spark.createDataFrame([(n, now, counts.get(n, 0)) for n in names], MANIFEST_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(manifest))
+        rows += sum(counts.values())
+    kept = written.parquet(slices).where(F.col("source_file").isin(pending)) if pending else spark.createDataFrame([], SHARD_PLACE_SCHEMA)
+    log.info("extract kept %d rows from %d pending shards", rows, len(pending))
+    return ExtractResult(kept, len(pending), rows)
 
 
 def consolidate_slices(places_kept: DataFrame) -> DataFrame:

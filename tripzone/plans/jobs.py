@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripzone import config
+from tripzone.functions.dates import as_date
 from tripzone.operators import ingest, marts, quality, staging
 from tripzone.plans.trip_queries import raw_trips, staged_trips
 from tripzone.plans.zone_queries import refresh_venue_snapshot, zone_mart
@@ -62,7 +63,7 @@ def weekly_refresh(
     table: str,
     landing_dir: str,
     report_table: str,
-    as_of=config.DEFAULT_AS_OF,
+    as_of=None,
     start: str = config.LOAD_START_MONTH,
     min_rows: int = config.LOADED_MONTH_MIN_ROWS,
     months: int = config.RETENTION_MONTHS,
@@ -72,6 +73,7 @@ def weekly_refresh(
     The checks run after the build and report; they never stop the run.  The
     report is written as a table (replaced whole) and returned.
     """
+    as_of = as_date(as_of)
     result = ingest.load_missing_months(spark, table, landing_dir, as_of, start, min_rows, months)
     log.info("load finished; fact table holds %d rows", result.fact_rows)
     raw = spark.table(table).select(*staging.RAW_COLUMNS)

@@ -19,7 +19,6 @@ from tripzone.session import read_table, table_path
 from tripzone.sources.sinks import replace_table
 from tripzone.sources.trips import raw_trips_from_table
 
-AS_OF = config.DEFAULT_AS_OF
 
 
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_trips_from_table(read_table(spark, tables_dir, "trip_records"))
 
 
-def staged_trips(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+def staged_trips(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Staged trips for ``as_of``: valid trips of the twelve complete months before it."""
     return staging.stage_trips(raw_trips(spark, tables_dir), as_of)
 
@@ -98,7 +97,7 @@ SELECT * FROM (
 
 def rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of the raw rows staging drops, written to a quarantine table."""
-    rejected = staging.rejected_trips(raw_trips(spark, tables_dir), AS_OF)
+    rejected = staging.rejected_trips(raw_trips(spark, tables_dir), None)
     return replace_table(rejected, table_path(spark, f"quarantine/rejected_trips-{uuid.uuid4().hex[:8]}"))
 
 
@@ -172,7 +171,7 @@ WHERE strftime(m, '%Y-%m') NOT IN (SELECT month FROM ({TRIP_MONTH_CENSUS_SQL}) c
 def pending_trip_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months the incremental loader still has to load (candidates minus census)."""
     census = ingest.loaded_months(raw_trips(spark, tables_dir), config.LOADED_MONTH_MIN_ROWS)
-    return ingest.pending_months(census, AS_OF, config.LOAD_START_MONTH, config.RETENTION_MONTHS)
+    return ingest.pending_months(census, None, config.LOAD_START_MONTH, config.RETENTION_MONTHS)
 
 
 # Retention keeps rows picked up at or after 2024-12-01, and null pickups.
@@ -194,7 +193,7 @@ def apply_trip_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every landed file into a new fact table, then drop expired day partitions."""
     table = _fact_table_name()
     ingest.append_all(spark, table, raw_trips(spark, tables_dir))
-    ingest.apply_retention(spark, table, AS_OF, config.RETENTION_MONTHS)
+    ingest.apply_retention(spark, table, None, config.RETENTION_MONTHS)
     return _fact_rows(spark, table)
 
 
@@ -288,7 +287,7 @@ FROM checks
 
 def trip_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine data checks with severity and status; checks report, never block."""
-    return quality.trip_quality_report(raw_trips(spark, tables_dir), AS_OF, config.RETENTION_MONTHS)
+    return quality.trip_quality_report(raw_trips(spark, tables_dir), None, config.RETENTION_MONTHS)
 
 
 # Raw trips in the window whose dropoff is strictly before pickup.
@@ -317,7 +316,7 @@ FROM ({STAGED_TRIPS_SQL}) s GROUP BY 1, 2
 
 def dropoff_before_pickup_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips in the staging window that end before they start, with minutes early."""
-    return staging.dropoff_before_pickup_trips(raw_trips(spark, tables_dir), AS_OF)
+    return staging.dropoff_before_pickup_trips(raw_trips(spark, tables_dir), None)
 
 
 # Calendar spine of the staging window with the daily mart's trips (0 when absent).
@@ -335,7 +334,7 @@ def daily_trips_on_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tripzone.functions.dates import staging_window
     import datetime as _dt
 
-    lo, hi = staging_window(AS_OF, config.RETENTION_MONTHS)
+    lo, hi = staging_window(None, config.RETENTION_MONTHS)
     spine = marts.time_spine(lo, hi - _dt.timedelta(days=1), spark)
     daily = marts.daily_trip_metrics(staged_trips(spark, tables_dir))
     return marts.daily_trips_on_spine(spine, daily)

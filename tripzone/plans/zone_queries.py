@@ -66,38 +66,11 @@ def zone_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.zone_nightlife_tiers(stored_zone_mart(spark, tables_dir))
 
 
-# Open places in the inclusive city box from shards the shard log does not list.
+# Open places in the inclusive city box.
 CITY_PLACES_FILTER_SQL = """
 latitude BETWEEN 40.49 AND 40.92 AND longitude BETWEEN -74.27 AND -73.68 AND date_closed IS NULL
 """
 
-EXTRACT_CITY_PLACES_SQL = f"""
-SELECT fsq_place_id, name, latitude, longitude, address, locality, region, postcode, date_refreshed,
-       date_closed, fsq_category_ids, fsq_category_labels, source_file
-FROM place_records
-WHERE {CITY_PLACES_FILTER_SQL}
-  AND source_file NOT IN (SELECT source_file FROM shard_log)
-"""
-
-
-def extract_city_places(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Resumable extract of open city places from shards not yet finished."""
-    result = V.extract_city_places(
-        spark,
-        read_table(spark, tables_dir, "place_records"),
-        read_table(spark, tables_dir, "shard_log"),
-        new_work_dir(spark, "place-extract"),
-    )
-    return result.kept
-
-
-# Every kept row of every shard, with its shard name.
-EXTRACT_CITY_PLACES_ALL_SHARDS_SQL = f"""
-SELECT fsq_place_id, name, latitude, longitude, address, locality, region, postcode, date_refreshed,
-       date_closed, fsq_category_ids, fsq_category_labels, source_file
-FROM place_records WHERE {CITY_PLACES_FILTER_SQL}
-"""
-
 REFRESH_VENUE_SNAPSHOT_SQL = f"""
 SELECT fsq_place_id, name, latitude, longitude, address, locality, region, postcode, date_refreshed,
        date_closed, fsq_category_ids, fsq_category_labels

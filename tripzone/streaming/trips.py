@@ -12,16 +12,16 @@ from tripzone.operators.marts import late_night
 from tripzone.operators.staging import RAW_COLUMNS, stage_trips
 from tripzone.sources.trips import cast_raw_trips
 
-# Physical schema of landed monthly trip files as they arrive.
+# Schema of landed monthly trip files; ids arrive with 32 or 64 bits.
 LANDED_TRIP_SCHEMA = T.StructType(
     [
-        T.StructField("VendorID", T.IntegerType()),
+        T.StructField("VendorID", T.LongType()),
         T.StructField("tpep_pickup_datetime", T.TimestampNTZType()),
         T.StructField("tpep_dropoff_datetime", T.TimestampNTZType()),
         T.StructField("passenger_count", T.DoubleType()),
         T.StructField("trip_distance", T.DoubleType()),
-        T.StructField("PULocationID", T.IntegerType()),
-        T.StructField("DOLocationID", T.IntegerType()),
+        T.StructField("PULocationID", T.LongType()),
+        T.StructField("DOLocationID", T.LongType()),
         T.StructField("payment_type", T.LongType()),
         T.StructField("fare_amount", T.DoubleType()),
         T.StructField("tip_amount", T.DoubleType()),
@@ -150,7 +150,7 @@ def _run_aggregate(agg: DataFrame, finish: list[Column], keys: list[str], values
 
 
 def stream_daily_trip_metrics(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                              as_of=config.DEFAULT_AS_OF, max_files_per_trigger: int | None = 32,
+                              as_of=None, max_files_per_trigger: int | None = 32,
                               current_dir: str | None = None) -> DataFrame:
     """Keep the daily mart current as files land; late rows update their own day.
 
@@ -176,7 +176,7 @@ def stream_daily_trip_metrics(spark: SparkSession, landing_dir: str, table_dir:
 
 
 def stream_zone_trip_stats(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                           as_of=config.DEFAULT_AS_OF, max_files_per_trigger: int | None = 32,
+                           as_of=None, max_files_per_trigger: int | None = 32,
                            current_dir: str | None = None) -> DataFrame:
     """Keep per-zone trip statistics current as files land."""
     staged = stage_trips(trip_file_stream(spark, landing_dir, max_files_per_trigger), as_of)
@@ -203,7 +203,7 @@ def stream_zone_trip_stats(spark: SparkSession, landing_dir: str, table_dir: str
 
 
 def stream_hourly_zone_pickups(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
-                               as_of=config.DEFAULT_AS_OF, max_files_per_trigger: int | None = 32,
+                               as_of=None, max_files_per_trigger: int | None = 32,
                                current_dir: str | None = None) -> DataFrame:
     """Pickups per (one-hour event-time window, pickup zone) over the staged stream.
 
