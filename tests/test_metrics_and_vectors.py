@@ -1,13 +1,17 @@
 """Governed metrics, metric requests, the vector store and retrieval."""
 
 import datetime as dt
+import itertools
 import math
+import random
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tripzone.operators import vectors
 from tripzone.plans import metrics as M
+from tripzone.plans import trip_cube
 
 STAGED = (
     "vendor_id bigint, pickup_at timestamp_ntz, dropoff_at timestamp_ntz, pickup_zone_id bigint, "
@@ -94,7 +98,7 @@ def test_answer_metric_requests_matches_single_queries(spark, tiers):
         "request_id bigint, metrics string, group_by string, order_by string, max_rows int, requested_at timestamp",
     )
     got = {}
-    for r in M.answer_metric_requests(req_df, df, tiers).collect():
+    for r in M.answer_metric_requests(req_df, df, lambda: tiers).collect():
         got.setdefault(r.request_id, []).append(r)
     for rid in (4, 5, 6):
         assert [(r.status, r.row_number, r.metrics) for r in got[rid]] == [("error", 1, None)]
@@ -111,6 +115,47 @@ def test_answer_metric_requests_matches_single_queries(spark, tiers):
                 assert (r.metrics[name] is None and w[name] is None) or math.isclose(r.metrics[name], w[name])
 
 
+REQUESTS = "request_id bigint, metrics string, group_by string, order_by string, max_rows int"
+
+
+def test_grand_total_without_trips_is_one_row_beside_grouped_requests(spark):
+    requests = spark.createDataFrame([(1, "total_trips,avg_fare", "", "", 0), (2, "total_trips", "metric_time__day", "", 0)], REQUESTS)
+
+    def no_tiers():
+        raise AssertionError("no request needs zones")
+
+    rows = M.answer_metric_requests(requests, trips(spark, []), no_tiers).collect()
+    assert [(r.request_id, r.dimensions, r.metrics) for r in rows] == [(1, {}, {"total_trips": None, "avg_fare": None})]
+
+
+def test_dated_requests_equal_requests_over_the_trips_in_range(spark, tiers):
+    rng = random.Random(8)
+    df = trips(spark, [(rng.choice((2, 3, 5, 8, 9, 13, 21)), rng.randrange(24), rng.choice((1, 2, 3, 9)), rng.choice((1, 2)),
+                        rng.randrange(999) / 100, rng.choice((None, 0.1, 2.35)), 3.0) for _ in range(300)])
+    cube = trip_cube.store_cube(df, tempfile.mkdtemp(prefix="cube-") + "/cube")
+    for dims in ([], ["metric_time__month", "trip__pickup_hour"]):
+        assert sorted(map(str, trip_cube.metrics_from_cube(cube, dims).collect())) == sorted(map(str, M.metrics_by(df, dims).collect()))
+    shapes = [("total_trips,avg_tip_pct", "", "", 0), ("total_fares,total_fares", "metric_time__month,metric_time__month", "", 0),
+              ("total_tip_amount,avg_fare", "pickup_zone__borough,trip__payment_type", "-avg_fare", 3), ("total_trips", "metric_time__day", "", 2),
+              ("total_trips", "nowhere", "", 0)]
+    days = [None, dt.date(2024, 5, 1), *(dt.date(2025, 1, d) for d in (1, 2, 4, 8, 13, 21, 30)), dt.date(2026, 1, 1)]
+    requests = [(i, *shape, low, high) for i, (shape, low, high) in enumerate(itertools.product(shapes, days, days))]
+    found = {}
+    for r in trip_cube.answer_dated_requests(spark.createDataFrame(requests, REQUESTS + ", pickup_from date, pickup_to date"),
+                                             cube, lambda: tiers).collect():
+        found.setdefault((r.request_id), []).append((r.row_number, r.status, r.dimensions, r.metrics))
+    undated = spark.createDataFrame([r[:5] for r in requests], REQUESTS)
+    for low, high in [(None, None), (days[2], days[5]), (days[3], days[3]), (days[4], None), (days[6], days[3]), (days[9], None)]:
+        day = F.to_date("pickup_at")
+        part = df.where((day >= (low or days[1])) & (day <= (high or days[9])))
+        expected = {}
+        for r in M.answer_metric_requests(undated, part, lambda: tiers).collect():
+            expected.setdefault(r.request_id, []).append((r.row_number, r.status, r.dimensions, r.metrics))
+        for r in requests:
+            if r[5:] == (low, high):
+                assert sorted(found.get(r[0], []), key=str) == sorted(expected.get(r[0], []), key=str), r
+
+
 def test_embeddings_are_unit_and_deterministic(spark):
     df = spark.createDataFrame([(1, "Bars and pubs"), (2, "bars AND pubs!"), (3, ""), (4, "Café au lait")],
                                "query_id bigint, question string")

@@ -18,7 +18,7 @@ SQL_QUERIES = [
     (TQ, "dropoff_before_pickup_trips"), (TQ, "daily_trips_on_spine"), (TQ, "zone_od_matrix"),
     (TQ, "zone_hourly_demand"), (TQ, "zone_pair_fare_per_mile"),
     (MQ, "simple_metrics"), (MQ, "ratio_metrics"), (MQ, "metrics_by_day"), (MQ, "metrics_by_month"),
-    (MQ, "metrics_by_payment_type"), (MQ, "metrics_by_pickup_hour"), (MQ, "export_metric_csv"),
+    (MQ, "metrics_by_payment_type"), (MQ, "metrics_by_pickup_hour"), (MQ, "export_metric_csv"), (MQ, "trip_measure_cube"),
     (ZQ, "refresh_venue_snapshot"), (ZQ, "stage_venues"),
     (ZQ, "venue_primary_category_counts"), (ZQ, "flag_venue_categories"), (ZQ, "stage_zones"),
     (ZQ, "parse_zone_shapes"),
@@ -125,7 +125,7 @@ def test_stored_requests_match_single_requests(spark, odd_dir):
     tiers = ZQ.zone_tiers(spark, odd_dir)
     requests = read_table(spark, odd_dir, "metric_requests").collect()
     got = {}
-    for r in M.answer_metric_requests(read_table(spark, odd_dir, "metric_requests"), staged, tiers).collect():
+    for r in M.answer_metric_requests(read_table(spark, odd_dir, "metric_requests"), staged, lambda: tiers).collect():
         got.setdefault(r.request_id, []).append(r)
     assert set(got) == {r.request_id for r in requests}
     for req in requests:

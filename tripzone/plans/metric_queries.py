@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripzone.plans import metrics as M
+from tripzone.plans import trip_cube
 from tripzone.plans.trip_queries import STAGED_TRIPS_SQL, staged_trips
 from tripzone.plans.zone_queries import zone_tiers
-from tripzone.session import new_work_dir, read_table
+from tripzone.session import new_work_dir, read_table, table_path
 from tripzone.sources.sinks import export_csv
 
 
@@ -129,8 +130,7 @@ def export_metric_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export metrics by month as CSV with a header, replacing any earlier export, and read it back."""
     result = metrics_by_month(spark, tables_dir)
     path = new_work_dir(spark, "exports") + "/metrics_by_month"
-    export_csv(result.coalesce(1), path)
-    export_csv(result.coalesce(1), path)
+    export_csv(result, path)
     return spark.read.schema(result.schema).option("header", True).csv(path)
 
 
@@ -139,5 +139,25 @@ def answer_metric_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.answer_metric_requests(
         read_table(spark, tables_dir, "metric_requests"),
         staged_trips(spark, tables_dir),
-        zone_tiers(spark, tables_dir),
+        lambda: zone_tiers(spark, tables_dir),
     )
+
+
+def metric_requests_with_time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer the stored batch of metric requests that carry a pickup date range."""
+    cube = trip_cube.store_cube(staged_trips(spark, tables_dir), new_work_dir(spark, "trip-measure-cube"))
+    return trip_cube.answer_dated_requests(read_table(spark, tables_dir, "dated_metric_requests"), cube,
+                                           lambda: zone_tiers(spark, tables_dir))
+
+
+TRIP_MEASURE_CUBE_SQL = f"""
+SELECT CAST(pickup_at AS DATE) AS pickup_date, CAST(hour(pickup_at) AS INTEGER) AS pickup_hour, payment_type, pickup_zone_id,
+       count(*) AS trip_count, {_cents_sum_sql('fare_amount')} / 100.0 AS total_fare, {_cents_sum_sql('tip_amount')} / 100.0 AS total_tips,
+       {_cents_sum_sql('total_amount')} / 100.0 AS total_revenue, {_cents_sum_sql('trip_distance')} / 100.0 AS total_distance
+FROM ({STAGED_TRIPS_SQL}) s GROUP BY ALL
+"""
+
+
+def trip_measure_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored summary of the additive trip measures per pickup date, hour, payment type and zone."""
+    return trip_cube.store_cube(staged_trips(spark, tables_dir), table_path(spark, "marts/trip_measure_cube"))

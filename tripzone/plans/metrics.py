@@ -18,6 +18,7 @@ a join to the zone venue mart, which is added only when a request uses them.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 from typing import Callable
 
@@ -163,18 +164,6 @@ def metrics_by_zone_dimension(trips: DataFrame, tiers: DataFrame, dims: list[str
     return metrics_by(trips_with_zone_attributes(trips, tiers), dims, metrics)
 
 
-def top_metrics(result: DataFrame, order_by: str = "", limit: int = 0) -> DataFrame:
-    """Optional sort ('-name' is descending, nulls last) and optional limit (0 = none)."""
-    order = (order_by or "").strip()
-    if order:
-        desc = order.startswith("-")
-        name = order[1:].strip() if desc else order
-        if name not in result.columns:
-            raise ValueError(f"cannot order by {name}")
-        result = result.orderBy(F.col(name).desc_nulls_last() if desc else F.col(name).asc_nulls_last())
-    return result.limit(limit) if limit else result
-
-
 def _split_names(text: str) -> list[str]:
     out = []
     for part in (text or "").split(","):
@@ -277,6 +266,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     known_d = F.array(*[F.lit(d) for d in DIMENSIONS])
     p = requests.select(
         "request_id",
+        *[c for c in ("pickup_from", "pickup_to") if c in requests.columns],
         _names(F.coalesce(F.col("metrics"), F.lit(""))).alias("m"),
         _names(F.coalesce(F.col("group_by"), F.lit(""))).alias("g"),
         desc.alias("desc"),
@@ -298,97 +288,79 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _measure_rollups() -> list[Column]:
+def measure_rollups() -> list[Column]:
     """Sums of already aggregated measure columns (all measures are additive)."""
     cols = ["_n"] + [f"_{name}_{part}" for name, _ in _SUMS for part in ("c", "bad", "f")]
     return [F.sum(c).alias(c) for c in cols]
 
 
-def _grouping_set_aggregate(trips: DataFrame, set_keys: list[str]) -> DataFrame:
-    """All requested dimension sets from one pass over the trips.
+def set_dimensions(set_keys: list[str]) -> list[str]:
+    """Every dimension that one of the sets uses."""
+    return sorted({d for k in set_keys for d in k.split(",") if d})
+
+
+def finest_aggregate(trips: DataFrame, set_keys: list[str]) -> DataFrame:
+    """The trips' measures per combination of every dimension that one of the sets uses.
 
-    The trips are aggregated once at the finest grain (every dimension any set
-    uses); the grouping sets then roll that aggregate up.  Its size is bounded
-    by the dimensions' cardinalities, not by the number of trips, so the
-    expansion by the number of sets never touches the trip rows.
+    Its size is bounded by the dimensions' cardinalities, not by the number of
+    trips, so rolling it up to many sets never touches the trip rows.
     """
-    sets = [[d for d in k.split(",") if d] for k in set_keys]
-    dims = sorted({d for s in sets for d in s})
-    base = trips.select(*[DIMENSIONS[d].expr().alias(d) for d in dims], *measure_inputs())
-    if not dims:
-        agg = base.agg(*measure_aggregates()).withColumn("set_key", F.lit(""))
-    else:
-        finest = base.groupBy(*dims).agg(*measure_aggregates())
-        gid_to_key = {}
-        for s, k in zip(sets, set_keys):
-            gid = sum(1 << (len(dims) - 1 - i) for i, d in enumerate(dims) if d not in s)
-            gid_to_key[gid] = k
-        agg = finest.groupingSets([[F.col(d) for d in s] for s in sets], *dims).agg(
-            *_measure_rollups(), F.grouping_id().alias("_gid")
-        )
-        key = None
-        for gid, k in gid_to_key.items():
-            key = F.when(F.col("_gid") == gid, F.lit(k)) if key is None else key.when(F.col("_gid") == gid, F.lit(k))
-        agg = agg.withColumn("set_key", key).drop("_gid")
-    for d in DIMENSIONS.values():
-        if d.name not in agg.columns:
-            agg = agg.withColumn(d.name, F.lit(None).cast(DIMENSION_TYPES[d.kind]))
-    return agg
+    dims = set_dimensions(set_keys)
+    return trips.select(*[DIMENSIONS[d].expr().alias(d) for d in dims], *measure_inputs()).groupBy(*dims).agg(*measure_aggregates())
+
 
+def roll_up_sets(finest: DataFrame, set_keys: list[str], always: tuple[str, ...] = ()) -> DataFrame:
+    """Measures per dimension set (``set_key``) and its groups, from sums at a finer grain.
 
-def answer_metric_requests(requests: DataFrame, staged: DataFrame, tiers: DataFrame) -> DataFrame:
+    Columns in ``always`` group every set.  Without them, the set without
+    dimensions has exactly one row, even if there is nothing to sum.
+    """
+    parts = []
+    if "" in set_keys:
+        parts.append(finest.groupBy(*always).agg(*measure_rollups()).withColumn("set_key", F.lit("")))
+    dims = set_dimensions(set_keys)
+    if dims:
+        sets = {k: k.split(",") for k in set_keys if k}
+        rolled = finest.groupingSets([[F.col(c) for c in (*always, *s)] for s in sets.values()], *always, *dims).agg(
+            *measure_rollups(), F.grouping_id().alias("_gid"))
+        ids = {k: sum(1 << (len(dims) - 1 - i) for i, d in enumerate(dims) if d not in s) for k, s in sets.items()}
+        parts.append(rolled.withColumn("set_key", F.coalesce(*[F.when(F.col("_gid") == g, F.lit(k)) for k, g in ids.items()])).drop("_gid"))
+    columns = [*always, "set_key", *[c for c in finest.columns if c.startswith("_") and c not in always]]
+    full = [p.select(*columns, *[(F.col(d.name) if d.name in p.columns else F.lit(None)).cast(DIMENSION_TYPES[d.kind]).alias(d.name)
+                                 for d in DIMENSIONS.values()]) for p in parts]
+    return functools.reduce(DataFrame.unionByName, full)
+
+
+def requested_sets(parsed: DataFrame) -> tuple[int, list[str], list[str]]:
+    """Number of requests, and the distinct dimension sets without and with zone dimensions (at most 2^7 in all)."""
+    summary = parsed.agg(F.count(F.lit(1)).alias("n"), F.collect_set(F.when(F.col("valid"), F.col("set_key"))).alias("keys")).first()
+    zoned = [k for k in summary["keys"] if any(DIMENSIONS[d].needs_zone for d in k.split(",") if d)]
+    return summary["n"], [k for k in summary["keys"] if k not in zoned], zoned
+
+
+def answer_metric_requests(requests: DataFrame, staged: DataFrame, tiers: Callable[[], DataFrame]) -> DataFrame:
     """Answer a table of metric requests; one output row per result row.
 
-    Requests are parsed and validated in Spark.  Only the distinct dimension
-    sets (at most 2^7, one per subset of the registry) reach the driver; each
-    family of sets is computed in one grouping-sets aggregate, the zone join
-    only for the family that uses zone dimensions.  Results are joined back to
-    the requests, ordered per request with a window (nulls last, ties by group
-    values) and cut to ``max_rows``.  Invalid requests give one 'error' row.
+    Requests are parsed and validated in Spark, and only the distinct dimension
+    sets reach the driver.  Each family of sets comes from one pass over the
+    trips; ``tiers`` is called, and joined, only for sets with zone dimensions.
     """
     parsed = parse_requests(requests)
-    valid = parsed.where("valid")
-    summary = parsed.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.collect_set(F.when(F.col("valid"), F.col("set_key"))).alias("keys"),
-    ).first()
-    keys = list(summary["keys"])
-    zone_keys = [k for k in keys if any(DIMENSIONS[d].needs_zone for d in k.split(",") if d)]
-    plain_keys = [k for k in keys if k not in zone_keys]
+    n, plain, zoned = requested_sets(parsed)
     parts = []
-    if plain_keys:
-        parts.append(_grouping_set_aggregate(staged, plain_keys))
-    if zone_keys:
-        parts.append(_grouping_set_aggregate(trips_with_zone_attributes(staged, tiers), zone_keys))
-    mc = metric_columns()
-    out_rows = None
-    if parts:
-        agg = parts[0]
-        for p in parts[1:]:
-            agg = agg.unionByName(p)
-        agg = agg.select("set_key", *DIMENSIONS, *[mc[m].alias(m) for m in METRICS])
-        joined = agg.join(maybe_broadcast(valid, 10_000, known_rows=summary["n"]), "set_key")
-        key_num = _metric_value(F.col("order_name"))
-        key_txt = F.when(F.array_contains("g", F.col("order_name")), _dim_sort_key(F.col("order_name")))
-        desc = F.col("desc")
-        ties = [F.get(F.transform("g", _dim_sort_key), i).asc_nulls_last() for i in range(len(DIMENSIONS))]
-        w = Window.partitionBy("request_id").orderBy(
-            F.when(desc, F.lit(None)).otherwise(key_num).asc_nulls_last(),
-            F.when(desc, key_num).desc_nulls_last(),
-            F.when(desc, F.lit(None)).otherwise(key_txt).asc_nulls_last(),
-            F.when(desc, key_txt).desc_nulls_last(),
-            *ties,
-        )
-        ranked = joined.withColumn("row_number", F.row_number().over(w)).where(
-            (F.col("max_rows") <= 0) | (F.col("row_number") <= F.col("max_rows"))
-        )
-        out_rows = ranked.select(
-            "request_id",
-            F.lit("ok").alias("status"),
-            F.col("row_number").cast("int").alias("row_number"),
-            F.map_from_arrays(F.col("g"), F.transform("g", _dim_text)).alias("dimensions"),
-            F.map_from_arrays(F.col("m"), F.transform("m", _metric_value)).alias("metrics"),
-        )
+    if plain:
+        parts.append(roll_up_sets(finest_aggregate(staged, plain), plain))
+    if zoned:
+        parts.append(roll_up_sets(finest_aggregate(trips_with_zone_attributes(staged, tiers()), zoned), zoned))
+    return ranked_answers(parsed, n, parts, ["set_key"])
+
+
+def ranked_answers(parsed: DataFrame, n: int, parts: list[DataFrame], on: list[str]) -> DataFrame:
+    """Each request's rows out of the measures that ``parts`` hold for its set; ``on`` names what they share.
+
+    Rows are ordered per request (nulls last, ties by group values) and cut to
+    ``max_rows``.  An invalid request gives one 'error' row.
+    """
     errors = parsed.where(~F.col("valid")).select(
         "request_id",
         F.lit("error").alias("status"),
@@ -396,4 +368,29 @@ def answer_metric_requests(requests: DataFrame, staged: DataFrame, tiers: DataFr
         F.lit(None).cast("map<string,string>").alias("dimensions"),
         F.lit(None).cast("map<string,double>").alias("metrics"),
     )
-    return errors if out_rows is None else out_rows.unionByName(errors)
+    if not parts:
+        return errors
+    mc = metric_columns()
+    agg = functools.reduce(DataFrame.unionByName, parts).select(*on, *DIMENSIONS, *[mc[m].alias(m) for m in METRICS])
+    joined = agg.join(maybe_broadcast(parsed.where("valid"), 10_000, known_rows=n), on)
+    key_num = _metric_value(F.col("order_name"))
+    key_txt = F.when(F.array_contains("g", F.col("order_name")), _dim_sort_key(F.col("order_name")))
+    desc = F.col("desc")
+    ties = [F.get(F.transform("g", _dim_sort_key), i).asc_nulls_last() for i in range(len(DIMENSIONS))]
+    w = Window.partitionBy("request_id").orderBy(
+        F.when(desc, F.lit(None)).otherwise(key_num).asc_nulls_last(),
+        F.when(desc, key_num).desc_nulls_last(),
+        F.when(desc, F.lit(None)).otherwise(key_txt).asc_nulls_last(),
+        F.when(desc, key_txt).desc_nulls_last(),
+        *ties,
+    )
+    ranked = joined.withColumn("row_number", F.row_number().over(w)).where(
+        (F.col("max_rows") <= 0) | (F.col("row_number") <= F.col("max_rows"))
+    )
+    return ranked.select(
+        "request_id",
+        F.lit("ok").alias("status"),
+        F.col("row_number").cast("int").alias("row_number"),
+        F.map_from_arrays(F.col("g"), F.transform("g", _dim_text)).alias("dimensions"),
+        F.map_from_arrays(F.col("m"), F.transform("m", _metric_value)).alias("metrics"),
+    ).unionByName(errors)
