@@ -165,6 +165,24 @@ def daily_checks(daily: DataFrame) -> DataFrame:
     )
 
 
+def _zone_key_checks(mart: DataFrame, prefix: str, relation: str, *others: str) -> DataFrame:
+    """Not-null and uniqueness checks of a mart's ``zone_id``, and not-null checks of other columns, from one grouping."""
+    nulls = {c: F.count_if(F.col(c).isNull()).alias(c) for c in others}
+    per_zone = mart.groupBy("zone_id").agg(F.count(F.lit(1)).alias("n"), *nulls.values())
+    return per_zone.agg(F.array(
+        _rows(f"{prefix}_zone_id_not_null", relation, "error",
+              F.coalesce(F.sum(F.when(F.col("zone_id").isNull(), F.col("n"))), F.lit(0))),
+        _rows(f"{prefix}_zone_id_unique", relation, "error", F.count_if(F.col("zone_id").isNotNull() & (F.col("n") > 1))),
+        *[_rows(f"{prefix}_{c}_not_null", relation, "error", F.coalesce(F.sum(c), F.lit(0))) for c in others],
+    ).alias("r"))
+
+
+def zone_mart_checks(zone_stats: DataFrame, zone_venues: DataFrame) -> DataFrame:
+    """Five checks that keep the zone joins from losing or multiplying rows."""
+    return _with_status(_zone_key_checks(zone_stats, "zone_stats", "zone_trip_stats").unionByName(
+        _zone_key_checks(zone_venues, "zone_venues", "dim_zone_venues", "total_venues")))
+
+
 def trip_quality_report(raw: DataFrame, as_of, months: int, daily: DataFrame | None = None) -> DataFrame:
     """The nine checks in two passes over the trips instead of four.
 

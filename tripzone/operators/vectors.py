@@ -18,7 +18,7 @@ import math
 from typing import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,20 +111,23 @@ def _block_top_k(k: int):
         id_rank[order_of_id] = np.arange(len(ids))
         mat = np.stack(entries["s_vec"].to_numpy()).astype(np.float64)
         qmat = np.stack(queries["q_vec"].to_numpy()).astype(np.float64)
+        norms = np.einsum("sd,sd->s", mat, mat)
         out_q, out_r, out_id, out_d = [], [], [], []
         kk = min(k, len(ids))
         for start in range(0, len(qmat), 256):
             chunk = qmat[start : start + 256]
-            diff = mat[None, :, :] - chunk[:, None, :]
-            dist = np.sqrt(np.einsum("qsd,qsd->qs", diff, diff))
-            for row, qid in zip(dist, queries["query_id"].to_numpy()[start : start + 256]):
-                cut = np.partition(row, kk - 1)[kk - 1]
-                cand = np.nonzero(row <= cut)[0]
-                best = cand[np.lexsort((id_rank[cand], row[cand]))][:kk]
+            # Squared distances by a matrix product find the candidates; theirs are then taken exactly.
+            rough = norms[None, :] + np.einsum("qd,qd->q", chunk, chunk)[:, None] - 2 * chunk @ mat.T
+            slack = 1e-9 * (1 + rough.max())
+            for row, q, qid in zip(rough, chunk, queries["query_id"].to_numpy()[start : start + 256]):
+                cand = np.nonzero(row <= np.partition(row, kk - 1)[kk - 1] + slack)[0]
+                dist = np.sqrt(np.square(mat[cand] - q).sum(axis=1))
+                first = np.lexsort((id_rank[cand], dist))[:kk]
+                best = cand[first]
                 out_q.extend([qid] * len(best))
                 out_r.extend(range(1, len(best) + 1))
                 out_id.extend(ids[best])
-                out_d.extend(row[best])
+                out_d.extend(dist[first])
         return pd.DataFrame(
             {
                 "query_id": np.asarray(out_q, dtype=np.int64),
@@ -153,8 +156,7 @@ def nearest_neighbours(
     Queries are hashed into chunks of about ``query_rows`` and store entries
     into blocks of about ``block_rows``; every (chunk, block) pair is one
     cogroup whose top-k is computed with numpy, so each task holds at most
-    one chunk and one block.  Per-block winners are merged per query with a
-    partial aggregate of k * blocks entries.  Both inputs are counted, so they
+    one chunk and one block.  Per-block winners are ranked per query.  Both inputs are counted, so they
     should be stored or cheap to recompute.
     """
     spark = queries.sparkSession
@@ -187,15 +189,10 @@ def nearest_neighbours(
     )
     if nblocks == 1:
         return per_block
-    merged = per_block.groupBy("query_id").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct("distance", "id"))), 1, k).alias("top")
-    )
-    return merged.select("query_id", F.posexplode("top").alias("pos", "hit")).select(
-        "query_id",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("hit.id").alias("id"),
-        F.col("hit.distance").alias("distance"),
-    )
+    # Ranking cuts each task's winners to k before the shuffle and sorts the rest, so no list grows with the store.
+    nearest = Window.partitionBy("query_id").orderBy("distance", "id")
+    return (per_block.select("query_id", F.row_number().over(nearest).alias("rank"), "id", "distance")
+            .where(F.col("rank") <= k))
 
 
 def search_store(queries: DataFrame, store: DataFrame, k: int = config.SEARCH_K,

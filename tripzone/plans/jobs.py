@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripzone import config
 from tripzone.functions.dates import as_date
 from tripzone.operators import ingest, marts, quality, staging
+from tripzone.plans.search_queries import profiles_of, publish_profiles
 from tripzone.plans.trip_queries import raw_trips, staged_trips
 from tripzone.plans.zone_queries import refresh_venue_snapshot, zone_mart
 from tripzone.session import table_path
@@ -83,3 +84,34 @@ def weekly_refresh(
     save_mart(marts.zone_trip_stats(staged), f"{report_table}_zone_trip_stats")
     report = quality.trip_quality_report(raw, as_of, months, daily)
     return save_mart(report, report_table)
+
+
+def gated_vector_refresh(
+    spark: SparkSession,
+    table: str,
+    landing_dir: str,
+    report_table: str,
+    zone_venues: DataFrame,
+    store: DataFrame,
+    as_of=None,
+) -> DataFrame:
+    """Weekly run that refreshes the zone vector store only if no error-level check fails.
+
+    After ``weekly_refresh``, ``zone_venues`` is stored as the zone venue mart
+    and both zone marts are checked.  Only then does ``store`` get this run's
+    profiles, as a new version; with a failed check no version is written.
+    Warnings don't block.  The report of all checks is written and returned
+    either way, with the outcome in ``store_refreshed``.
+    """
+    as_of = as_date(as_of)
+    trips = weekly_refresh(spark, table, landing_dir, report_table, as_of)
+    stats = spark.table(f"{report_table}_zone_trip_stats")
+    mart = save_mart(zone_venues, f"{report_table}_dim_zone_venues")
+    checks = trips.unionByName(quality.zone_mart_checks(stats, mart)).collect()     # 14 rows
+    failed = [r.check_name for r in checks if r.status == "fail"]
+    if failed:
+        log.warning("vector store left as it is; failed checks: %s", ", ".join(failed))
+    else:
+        publish_profiles(store, profiles_of(mart, stats))
+    report = spark.createDataFrame(checks, trips.schema).withColumn("store_refreshed", F.lit(not failed))
+    return save_mart(report, f"{report_table}_gated")

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripzone import config
+from tripzone.operators import marts, profiles, venues
 from tripzone.operators import vectors as VEC
-from tripzone.plans.zone_queries import zone_profiles
-from tripzone.session import read_table, table_path
-from tripzone.sources.sinks import latest_version, write_version
+from tripzone.plans.trip_queries import staged_trips
+from tripzone.plans.zone_queries import zone_profiles, zone_venue_counts
+from tripzone.session import new_work_dir, read_table, table_path
+from tripzone.sources.sinks import latest_version, replace_table, write_version
 
 log = logging.getLogger(__name__)
 
@@ -38,36 +40,41 @@ def embed_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embedded_questions(spark, tables_dir).select("query_id", "embedding")
 
 
-def _profile_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return embedded_profiles(spark, tables_dir).select(*VEC.STORE_COLUMNS)
-
-
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "profile_store").select(*VEC.STORE_COLUMNS)
 
 
-def upsert_profile_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert freshly built profiles into the store, written as a new store version."""
-    base = table_path(spark, "vector_store")
-    store = _stored(spark, tables_dir)
-    updated = VEC.upsert_vectors(store, _profile_batch(spark, tables_dir))
+def publish_profiles(store: DataFrame, batch: DataFrame) -> DataFrame:
+    """Upsert a batch of embedded profiles into the store, written as a new version beside the earlier ones.
+
+    The batch is stored first, as the upsert reads it twice.
+    """
+    spark = store.sparkSession
+    batch = replace_table(batch.select(*VEC.STORE_COLUMNS), new_work_dir(spark, "profile-batch"))
     version = _dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")
-    path = write_version(updated, base, version)
+    path = write_version(VEC.upsert_vectors(store, batch), table_path(spark, "vector_store"), version)
+    log.info("wrote %d profiles to the vector store", batch.count())
     return spark.read.parquet(path)
 
 
+def profiles_of(mart: DataFrame, zone_stats: DataFrame) -> DataFrame:
+    """Embedded profiles from a stored zone venue mart and per-zone trip statistics."""
+    return VEC.embed_text(profiles.zone_profiles(venues.zone_facts(mart, zone_stats)), "document", dim=config.EMBEDDING_DIM)
+
+
+def upsert_profile_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert freshly built profiles into the store, written as a new store version."""
+    return publish_profiles(_stored(spark, tables_dir), embedded_profiles(spark, tables_dir))
+
+
 def build_zone_vector_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole build: marts, facts, profiles, embeddings and the upserted store version.
 
     The zone venue mart is stored as a table first; the new store version is
     written next to the earlier ones and the number of profiles is reported.
     """
-    from tripzone.plans.zone_queries import zone_venue_counts
-
-    zone_venue_counts(spark, tables_dir)
-    store = upsert_profile_vectors(spark, tables_dir)
-    log.info("vector store holds %d profiles", store.count())
-    return store
+    mart = zone_venue_counts(spark, tables_dir)
+    return publish_profiles(_stored(spark, tables_dir), profiles_of(mart, marts.zone_trip_stats(staged_trips(spark, tables_dir))))
 
 
 def current_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,8 +86,14 @@ def current_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_hits(spark: SparkSession, tables_dir: str, k: int = config.SEARCH_K) -> DataFrame:
-    """Hits of every question against a freshly built and stored store version."""
-    store = upsert_profile_vectors(spark, tables_dir)
+    """Hits of every question against a freshly built and stored store version.
+
+    Entries kept from earlier builds may carry another encoder's vectors.  So
+    the search compares questions with embeddings of the entries' documents,
+    and the store stays as it is.
+    """
+    store = VEC.embed_text(upsert_profile_vectors(spark, tables_dir).drop("embedding"), "document", dim=config.EMBEDDING_DIM)
+    store = replace_table(store, new_work_dir(spark, "searched-profiles"))
     return VEC.search_store(embedded_questions(spark, tables_dir).select("query_id", "embedding"), store, k)
 
 
