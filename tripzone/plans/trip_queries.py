@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripzone import config
-from tripzone.operators import analytics, ingest, marts, quality, staging
-from tripzone.session import read_table, table_path
+from tripzone.functions.dates import add_months, month_start
+from tripzone.operators import analytics, forecast, ingest, marts, quality, staging
+from tripzone.session import new_work_dir, read_table, table_path
 from tripzone.sources.sinks import replace_table
 from tripzone.sources.trips import raw_trips_from_table
 
 
-
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed raw trips of every landed file (the eleven columns plus the file's month)."""
     return raw_trips_from_table(read_table(spark, tables_dir, "trip_records"))
@@ -402,3 +402,10 @@ def approx_distinct_routes_by_month(spark: SparkSession, tables_dir: str) -> Dat
 def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone importance in the pickup -> dropoff trip flow graph."""
     return analytics.zone_flow_rank(staged_trips(spark, tables_dir))
+
+
+def forecast_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected hourly pickups per zone in the last complete month, learned from the months before it."""
+    month = add_months(month_start(None), -1)
+    return forecast.forecast_zone_demand(staged_trips(spark, tables_dir), month, new_work_dir(spark, "hourly-pickups"),
+                                         table_path(spark, "models/zone_demand"))

@@ -12,6 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripzone.operators import listings
 from tripzone.operators import venues as V
 from tripzone.plans.trip_queries import staged_trips
 from tripzone.session import maybe_broadcast, new_work_dir, read_table, table_path
@@ -113,6 +114,11 @@ def venue_primary_category_counts(spark: SparkSession, tables_dir: str) -> DataF
     return V.venue_primary_category_counts(staged_venues(spark, tables_dir))
 
 
+def canonical_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged venue's smallest id among the listings of the same venue, and their number."""
+    return listings.canonical_venues(staged_venues(spark, tables_dir))
+
+
 def _flag_sql(prefix: str) -> str:
     return f"coalesce(len(list_filter(category_labels, lambda l: starts_with(l, '{prefix}'))) > 0, false)"
 
