@@ -226,3 +226,19 @@ def retrieval_context(hits: DataFrame, questions: DataFrame,
             F.lit(instruction + "\n\nZone profiles:\n"), F.col("context"), F.lit("\n\nQuestion: "), F.col("question")
         ).alias("prompt"),
     )
+
+
+def borough_precision(questions: DataFrame, hits: DataFrame, store: DataFrame, boroughs: DataFrame) -> DataFrame:
+    """For each borough that a question names, the share of its hits that lie there, beside that of all entries.
+
+    ``boroughs`` is a short list of distinct names.  A question may name several.
+    """
+    named = questions.where("question is not null").join(
+        maybe_broadcast(boroughs), F.contains(F.lower("question"), F.lower("borough"))).select("query_id", "borough")
+    found = named.join(hits.select("query_id", F.col("borough").alias("hit_borough")), "query_id", "left").groupBy("query_id", "borough").agg(
+        F.count("hit_borough").alias("hits"), F.count_if(F.col("hit_borough") == F.col("borough")).alias("hits_in_borough"))
+    entries = store.groupBy("borough").agg(F.count(F.lit(1)).alias("entries"))
+    total = store.count()
+    return found.join(entries, "borough", "left").select(
+        "query_id", "borough", "hits", "hits_in_borough", F.try_divide("hits_in_borough", "hits").alias("precision"),
+        F.try_divide(F.coalesce("entries", F.lit(0)), F.lit(total)).alias("chance"))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripzone import config
+from tripzone.functions.dates import add_months, staging_window
 from tripzone.plans import metrics as M
-from tripzone.plans import trip_cube
+from tripzone.plans import revenue, trip_cube
 from tripzone.plans.trip_queries import STAGED_TRIPS_SQL, staged_trips
 from tripzone.plans.zone_queries import zone_tiers
 from tripzone.session import new_work_dir, read_table, table_path
@@ -161,3 +163,9 @@ FROM ({STAGED_TRIPS_SQL}) s GROUP BY ALL
 def trip_measure_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored summary of the additive trip measures per pickup date, hour, payment type and zone."""
     return trip_cube.store_cube(staged_trips(spark, tables_dir), table_path(spark, "marts/trip_measure_cube"))
+
+
+def explain_revenue_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each payment type, hour, zone, borough and tier added to every month's change in revenue."""
+    first, end = staging_window(None, config.RETENTION_MONTHS)
+    return revenue.explain_revenue_change(zoned_trips(spark, tables_dir), add_months(first, 1), add_months(end, -1))

@@ -85,29 +85,43 @@ def current_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def search_hits(spark: SparkSession, tables_dir: str, k: int = config.SEARCH_K) -> DataFrame:
-    """Hits of every question against a freshly built and stored store version.
+def searched_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The entries of a freshly built store version, with embeddings of their documents.
 
-    Entries kept from earlier builds may carry another encoder's vectors.  So
-    the search compares questions with embeddings of the entries' documents,
-    and the store stays as it is.
+    Entries kept from earlier builds may carry another encoder's vectors, which
+    can't be compared with questions.  The store itself stays as it is.
     """
     store = VEC.embed_text(upsert_profile_vectors(spark, tables_dir).drop("embedding"), "document", dim=config.EMBEDDING_DIM)
-    store = replace_table(store, new_work_dir(spark, "searched-profiles"))
+    return replace_table(store, new_work_dir(spark, "searched-profiles"))
+
+
+def search_hits(spark: SparkSession, tables_dir: str, store: DataFrame, k: int = config.SEARCH_K) -> DataFrame:
+    """Hits of every question against the store."""
     return VEC.search_store(embedded_questions(spark, tables_dir).select("query_id", "embedding"), store, k)
 
 
 def search_zone_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight nearest store profiles per question, with distance and rank."""
-    return search_hits(spark, tables_dir)
+    return search_hits(spark, tables_dir, searched_store(spark, tables_dir))
 
 
 def zone_retrieval_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per question: ranked hit documents as context, and a grounded prompt."""
-    hits = search_hits(spark, tables_dir)
+    hits = search_hits(spark, tables_dir, searched_store(spark, tables_dir))
     return VEC.retrieval_context(hits, read_table(spark, tables_dir, "zone_questions"))
 
 
 def profile_store_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How an upsert of fresh profiles changes each store id: added, replaced or kept."""
     return VEC.store_diff(_stored(spark, tables_dir), zone_profiles(spark, tables_dir))
+
+
+def evaluate_zone_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For questions that name a borough, how many of the hits lie there, beside what chance would give."""
+    store = searched_store(spark, tables_dir)
+    boroughs = read_table(spark, tables_dir, "zone_shapes").select("borough").distinct()
+    found = replace_table(VEC.borough_precision(read_table(spark, tables_dir, "zone_questions"), search_hits(spark, tables_dir, store), store, boroughs),
+                          new_work_dir(spark, "search-evaluation"))
+    mean = found.agg(F.avg("precision").alias("precision"), F.avg("chance").alias("chance")).first()
+    log.info("mean precision %s, mean chance %s", mean["precision"], mean["chance"])
+    return found

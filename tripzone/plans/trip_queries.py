@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripzone import config
-from tripzone.functions.dates import add_months, month_start
-from tripzone.operators import analytics, forecast, ingest, marts, quality, staging
+from tripzone.functions.dates import add_months, month_start, staging_window
+from tripzone.operators import analytics, forecast, ingest, marts, quality, staging, traffic
 from tripzone.session import new_work_dir, read_table, table_path
 from tripzone.sources.sinks import replace_table
 from tripzone.sources.trips import raw_trips_from_table
@@ -331,7 +331,6 @@ ORDER BY 1
 
 def daily_trips_on_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily trips and revenue on the calendar spine of the staging window."""
-    from tripzone.functions.dates import staging_window
     import datetime as _dt
 
     lo, hi = staging_window(None, config.RETENTION_MONTHS)
@@ -409,3 +408,46 @@ def forecast_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     month = add_months(month_start(None), -1)
     return forecast.forecast_zone_demand(staged_trips(spark, tables_dir), month, new_work_dir(spark, "hourly-pickups"),
                                          table_path(spark, "models/zone_demand"))
+
+
+def _fee_sql(column: str) -> str:
+    return f"CAST(sum(CASE WHEN {column} IS NULL OR {_nan_sql(column)} THEN 0 ELSE CAST(round({column} * 100) AS HUGEINT) END) AS DOUBLE)"
+
+
+AIRPORT_AND_CONGESTION_METRICS_SQL = f"""
+SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month, isodow(tpep_pickup_datetime) >= 6 AS is_weekend,
+       count(*) AS total_trips, count(*) FILTER (WHERE Airport_fee > 0 AND NOT {_nan_sql('Airport_fee')}) AS airport_trips,
+       count(*) FILTER (WHERE Airport_fee > 0 AND NOT {_nan_sql('Airport_fee')}) / count(*) AS airport_trip_share,
+       {_fee_sql('congestion_surcharge')} / 100 AS congestion_surcharges, {_fee_sql('cbd_congestion_fee')} / 100 AS cbd_congestion_fees,
+       ({_fee_sql('congestion_surcharge')} + {_fee_sql('cbd_congestion_fee')}) / nullif({_fee_sql('total_amount')}, 0) AS congestion_share
+FROM trip_records
+WHERE tpep_pickup_datetime >= TIMESTAMP '2024-12-01 00:00:00' AND tpep_pickup_datetime < TIMESTAMP '2025-12-01 00:00:00'
+  AND fare_amount >= 0 AND NOT {_nan_sql('fare_amount')} AND trip_distance >= 0 AND NOT {_nan_sql('trip_distance')}
+  AND tpep_dropoff_datetime >= tpep_pickup_datetime
+GROUP BY ALL
+"""
+
+
+def airport_and_congestion_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport-trip share and congestion fees of the staged trips per month, weekdays apart from weekends."""
+    trips = read_table(spark, tables_dir, "trip_records")
+    return traffic.airport_and_congestion_metrics(trips.where(staging.staged_condition(trips)))
+
+
+# A cab count can only peak at a pickup or at the start of the hour.
+OCCUPIED_CABS_BY_HOUR_SQL = f"""
+WITH trips AS (SELECT pickup_at, dropoff_at FROM ({STAGED_TRIPS_SQL}) s WHERE pickup_at < dropoff_at),
+hours AS (SELECT unnest(generate_series(TIMESTAMP '2024-12-01 00:00:00', TIMESTAMP '2025-11-30 23:00:00', INTERVAL 1 HOUR)) AS h),
+moments AS (SELECT h AS t FROM hours UNION SELECT pickup_at FROM trips),
+peaks AS (SELECT date_trunc('hour', t) AS h, max(n) AS peak FROM (
+    SELECT t, count(pickup_at) AS n FROM moments LEFT JOIN trips ON pickup_at <= t AND dropoff_at > t GROUP BY t) c GROUP BY 1),
+used AS (SELECT h, sum(epoch_us(least(dropoff_at, h + INTERVAL 1 HOUR)) - epoch_us(greatest(pickup_at, h))) / 3600000000.0 AS mean
+    FROM hours JOIN trips ON pickup_at < h + INTERVAL 1 HOUR AND dropoff_at > h GROUP BY h)
+SELECT hours.h AS hour_start, peak AS peak_cabs, coalesce(mean, 0) AS mean_cabs
+FROM hours LEFT JOIN peaks USING (h) LEFT JOIN used USING (h)
+"""
+
+
+def occupied_cabs_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak and mean number of cabs occupied at once, for every hour of the staging window."""
+    return traffic.occupied_cabs_by_hour(staged_trips(spark, tables_dir), *staging_window(None, config.RETENTION_MONTHS))
