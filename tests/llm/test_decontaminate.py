@@ -7,6 +7,10 @@ from tripzone.llm import decontaminate as dc
 
 
 def brute_force(text, item):
+    short = item.lower().split()
+    if len(short) < 5:
+        words = text.lower().split()
+        return any(short == words[i:i + len(short)] for i in range(len(words))) if short else 0
     a, b = dc.shingles(text).tolist(), dc.shingles(item).tolist()
     windows = range(max(1, len(a) - len(b) + 1)) if a and b else ()
     return max((dc.similarity(Counter(a[i:i + len(b)]), Counter(b)) for i in windows), default=0)

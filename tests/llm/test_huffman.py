@@ -1,10 +1,14 @@
 """Token ids come back from their files as they went in."""
 
 import heapq
+import os
+import tempfile
+import zlib
 
 import numpy as np
+from tokenizers import Tokenizer
 
-from tripzone.llm import huffman
+from tripzone.llm import huffman, queries
 
 
 def test_lengths_are_optimal_and_limited():
@@ -25,12 +29,28 @@ def test_round_trip(spark, monkeypatch):
     rows += [(None, b""), (7, b""), (7, np.array([1, 2], "<u4").tobytes())]
     docs = spark.createDataFrame(rows, "doc_id long, ids binary")
     monkeypatch.setattr(huffman, "BLOCK_IDS", 1000)
-    code = huffman.learn_code(docs)
-    back = huffman.read_blocks(huffman.write_blocks(docs, code), code).orderBy("start", "doc_id").collect()
+    path = tempfile.mkdtemp(prefix="token-ids-")
+    huffman.write_files(docs, path + "/some")
+    back = huffman.read_files(spark.newSession(), path + "/some").orderBy("start", "doc_id").collect()
     assert sorted((r.doc_id or -1, bytes(r.ids)) for r in back) == sorted((d or -1, x) for d, x in rows)
     sizes = sorted((r.doc_id if r.doc_id is not None else -1, r.start, len(r.ids) // 4) for r in back)
     ends = np.cumsum([n for *_, n in sizes])
     assert [s for _, s, _ in sizes] == (ends - [n for *_, n in sizes]).tolist()
     empty = docs.limit(0)
-    code = huffman.learn_code(empty)
-    assert huffman.read_blocks(huffman.write_blocks(empty, code), code).count() == 0
+    huffman.write_files(empty, path + "/none")
+    assert huffman.read_files(spark, path + "/none").count() == 0
+
+
+def test_token_files_equal_the_library(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    library = Tokenizer.from_file(queries.word_tokenizer())
+    library.no_truncation()
+    library.no_padding()
+    expected, start = [], 0
+    for doc, text in spark.read.parquet(tables + "/documents.parquet").select("doc_id", "text").orderBy("doc_id").collect():
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, queries.END_ID]
+        expected.append((doc, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
+        start += len(ids)
+    found = sorted((tuple(r) for r in queries.token_files(spark, tables).collect()), key=lambda r: r[1])
+    assert [r[1:3] for r in found] == [(s, n) for s, n in zip(np.cumsum([0] + [r[2] for r in found[:-1]]), [r[2] for r in found])]
+    assert sorted(r[0:1] + r[2:] for r in found) == sorted(r[0:1] + r[2:] for r in expected)

@@ -37,8 +37,9 @@ def test_short_passages_go_whole(spark):
     short = lines_of("short", 4)
     rows = [(i, "\n".join([f"start {i}", *short[:n], f"end {i}"])) for i, n in enumerate([4, 4, 3, 2])]
     rows += [(4, "start 4\n\n" + "\n".join(short) + "\n\nend 4"), (5, "start 5\n" + short[1] + "\nend 5"),
-             (6, "x\nx\nx"), (7, "y\ny\ny\ny\ny")]
+             (6, "x\nx\nx"), (7, "\n".join(["y " * 6] * 5)),
+             (8, "def one():\n    if a:\n        b()\n    }\n}"), (9, "def two():\n    c()\n    }\n}")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r.text for r in lines.remove_repeated_lines(docs).collect()}
     assert got == {0: rows[0][1], **{i: f"start {i}\nend {i}" for i in (1, 2, 3)}, 4: "start 4\n\nend 4",
-                   5: rows[5][1], 6: rows[6][1], 7: "y\ny\n"}
+                   5: rows[5][1], 6: rows[6][1], 7: "\n".join(["y " * 6] * 2) + "\n", 8: rows[8][1], 9: rows[9][1]}

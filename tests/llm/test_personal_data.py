@@ -47,3 +47,12 @@ def test_labels_lead_to_unseen_identifiers(spark):
     got = {r.doc_id: r.spans for r in find_personal_data(docs).collect()}
     assert got[9] == "id:9:21" and got[0] == "email:9:26"
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_words_around_known_data_lead_to_whole_values(spark):
+    # Made-up numbers; those in the last rows fit no fixed pattern.
+    texts = [f"phone: +1 (743) 555-38{i}04. Or call +1 743 555 {i}812 in room {i}12" for i in range(9)]
+    texts += ["phone: 555-3824.", "please call 555 3824, in room 7712", "phone: " + "a1-" * 50 + "b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in find_personal_data(docs).collect()}
+    assert (got[9], got[10], got[11]) == ("id:7:15", "id:12:20", "id:7:158")

@@ -24,3 +24,16 @@ def test_rules_aliases_and_odd_rows(spark):
     assert (alone.verdict, alone.inherited) == ("block", True)
     assert judge_urls(pages.limit(0)).count() == 0
     assert judge_urls(pages).count() == 10
+
+
+def test_link_targets_without_a_scheme(spark):
+    # Pages made up for the test.
+    def link(target):
+        return f'<link rel="canonical" href="{target}">'
+
+    pages = spark.createDataFrame([
+        (1, "http://one.net/a", link("//b.com/de/x?y=1"), None), (2, "http://b.com/de/x", None, None), (3, "http://b.com/de/z", None, None),
+        (4, "http://two.net/d/e", link("f#top"), None), (5, "http://two.net/d/f", link("http://b.com/de/z"), None),
+        (6, "http://www.b.com/q", None, None), (7, "http://www.c.net/de", None, None)], SCHEMA)
+    got = {r.page_id: r.verdict for r in judge_urls(pages).collect()}
+    assert got == {1: "block", 2: "block", 3: "block", 4: "block", 5: "block", 6: "allow", 7: "allow"}

@@ -24,12 +24,17 @@ _PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256
 _NEAR = [m for m in range(256) if m.bit_count() <= RADIUS // BLOCKS]
 
 
+def words_of(text: str) -> list[bytes]:
+    """A text's words; case and ASCII punctuation don't count."""
+    return text.lower().encode("utf-8", "replace").translate(_PUNCTUATION).split()
+
+
 def shingles(text: str, words: int = SHINGLE_WORDS) -> np.ndarray:
-    """Hashes of a text's word shingles in order; case and ASCII punctuation don't count.
+    """Hashes of a text's word shingles in order.
 
     A text with fewer words has one shingle, a text without words none.
     """
-    parts = text.lower().encode("utf-8", "replace").translate(_PUNCTUATION).split()
+    parts = words_of(text)
     if not parts:
         return np.zeros(0, dtype=np.uint64)
     of_word = {w: xxhash.xxh64_intdigest(w) for w in set(parts)}
@@ -64,7 +69,15 @@ class ItemIndex:
     """
 
     def __init__(self, items: list[tuple[object, str]]):
-        known = [(i, s) for i, s in ((i, shingles(t or "")) for i, t in items) if len(s)]
+        # An item with fewer words than a shingle is found by the hash of all its words.
+        self.short: dict[int, dict[int, list[object]]] = {}
+        known = []
+        for i, text in items:
+            found, n = shingles(text or ""), len(words_of(text or ""))
+            if n >= SHINGLE_WORDS:
+                known.append((i, found))
+            elif n:
+                self.short.setdefault(n, {}).setdefault(int(found[0]), []).append(i)
         self.ids = [i for i, _ in known]
         self.sizes = np.array([len(s) for _, s in known], dtype=np.int64)
         self.weights = [Counter(s.tolist()) for _, s in known]
@@ -85,7 +98,11 @@ class ItemIndex:
         A window that shares no shingle with any item has similarity 0, so
         only windows around shared shingles are fingerprinted.
         """
-        found = shingles(text)
+        whole = [(i, 1.0) for n, items in self.short.items()
+                 for h in set(shingles(text, n).tolist()).intersection(items) if len(words_of(text)) >= n for i in items[h]]
+        return whole + self._close(shingles(text))
+
+    def _close(self, found: np.ndarray) -> list[tuple[object, float]]:
         if not len(found) or not len(self.shingles):
             return []
         at = np.minimum(np.searchsorted(self.shingles, found), len(self.shingles) - 1)
@@ -134,6 +151,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A document contains an item if one of its windows, as long as the item, has
     a weighted similarity of ``SIMILARITY`` or more on shingles of five words.
+    An item with fewer words must be there word by word.
     Null texts and texts without words contain nothing and are in nothing.
     """
     schema = docs.select("doc_id").schema

@@ -11,11 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripzone.llm.common import stored
-
 LONGEST = 20                  # bits of the longest code; the decoding table has 2**20 entries
 BLOCK_IDS = 1 << 18           # a block closes after the document that reaches so many ids
 STEP = 256                    # ids from one bit offset to the next
@@ -108,11 +106,25 @@ def learn_code(coded: DataFrame, longest: int = LONGEST) -> Code:
     return Code(code_lengths(counts, longest))
 
 
-def write_blocks(coded: DataFrame, code: Code, name: str = "token-ids") -> DataFrame:
-    """Write ``coded(doc_id, ids)`` in ascending id order and return the written blocks.
+def write_files(coded: DataFrame, path: str) -> None:
+    """Write ``coded(doc_id, ids)`` to a new folder in ascending id order, with the code that reads it.
 
-    Null ids come first; rows with equal ids follow a hash of their tokens.
+    The blocks are in ``blocks``, and one row with the length of every id's code
+    in ``code``.  Null ids come first; rows with equal ids follow a hash of their
+    tokens.
     """
+    code = learn_code(coded)
+    _blocks(coded, code).write.parquet(f"{path}/blocks")
+    coded.sparkSession.createDataFrame([(bytearray(code.lengths.tobytes()),)], "lengths binary").coalesce(1).write.parquet(f"{path}/code")
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id, start, ids`` of every document in the files; ``start`` counts the ids before it."""
+    lengths = spark.read.parquet(f"{path}/code").first()["lengths"]
+    return _read_blocks(spark.read.parquet(f"{path}/blocks"), Code(np.frombuffer(bytes(lengths), dtype=np.uint8)))
+
+
+def _blocks(coded: DataFrame, code: Code) -> DataFrame:
     rows = (coded.select("doc_id", "ids", F.xxhash64("ids").alias("tie")).repartitionByRange("doc_id", "tie")
             .sortWithinPartitions("doc_id", "tie").select("doc_id", "ids", F.spark_partition_id().alias("part")))
     key = coded.schema["doc_id"].dataType.simpleString()
@@ -142,11 +154,10 @@ def write_blocks(coded: DataFrame, code: Code, name: str = "token-ids") -> DataF
         if docs:
             yield close()
 
-    return stored(rows.mapInArrow(pack, schema), name)
+    return rows.mapInArrow(pack, schema)
 
 
-def read_blocks(blocks: DataFrame, code: Code) -> DataFrame:
-    """``doc_id, start, ids`` of every document in the blocks; ``start`` counts the ids before it."""
+def _read_blocks(blocks: DataFrame, code: Code) -> DataFrame:
     parts = blocks.groupBy("part", "block").agg(F.sum("n_ids").alias("n"))
     # One row per written partition, so this window stays small however many documents there are.
     before = parts.groupBy("part").agg(F.sum("n").alias("n")).select(

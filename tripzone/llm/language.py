@@ -169,7 +169,12 @@ def _keeps(model: Centroids, reject_below: float) -> Callable[[str], bool]:
 
 
 def keep_identified(docs: DataFrame, model: Centroids, reject_below: float = REJECT_BELOW) -> DataFrame:
-    """The documents, with all their columns, that are in one of the learned languages."""
+    """The documents, with all their columns, that are in one of the learned languages.
+
+    Where no language was learned, as without any label, none is rejected.
+    """
+    if not model.languages:
+        return docs
     keep, at = _keeps(model, reject_below), docs.columns.index("text")
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,8 @@ from tripzone.llm.common import stored, text_slices, texts_of
 
 LONG_LINE = 50       # a line of at least this many words is a passage by itself
 
+LEAST_WORDS = 10     # of repeated lines in a row; closing brackets and the like stay
+
 _CHUNK = re.compile(r"[^\n]*+\n?(?:[^\S\n]*+\n)*+")
 
 
@@ -86,17 +88,26 @@ def repeated_passages(docs: DataFrame, long_line: int = LONG_LINE) -> DataFrame:
 
 
 def _without(text: str, spans: list[dict[str, int]]) -> str:
-    """The text less the spans, which are in order and may overlap."""
-    kept, at = [], 0
+    """The text less the spans, which are in order and may overlap; those in a row go only with enough words together."""
+    rows: list[list[int]] = []
     for span in spans:
-        kept.append(text[at:max(at, span["start"])])
-        at = max(at, span["end"])
+        if rows and span["start"] <= rows[-1][1]:
+            rows[-1][1] = max(rows[-1][1], span["end"])
+        else:
+            rows.append([span["start"], span["end"]])
+    kept, at = [], 0
+    for start, end in rows:
+        if len(text[start:end].split(None, LEAST_WORDS)) >= LEAST_WORDS:
+            kept.append(text[at:start])
+            at = end
     return "".join([*kept, text[at:]])
 
 
 def remove_repeated_lines(docs: DataFrame, long_line: int = LONG_LINE) -> DataFrame:
     """The documents, with all their columns, less every repeated passage but its first copy.
 
+    A passage has at least two lines and ``LEAST_WORDS`` words, or one line of ``long_line`` words.
+
     ``n_chars``, where there is such a column, is brought up to date for texts
     that changed.  Null and empty texts stay as they are; rows that repeat both
     id and text count as one document and come back alike; a document all of

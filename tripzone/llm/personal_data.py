@@ -16,11 +16,11 @@ KINDS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 _PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-# A label, a separator, and a value with a digit, as in "account: 48-1177".
-_LABELLED = r"\b\p{L}{2,24}+[\x20]?[:=#][\x20\"']{0,2}(?=[A-Za-z@._%+-]{0,63}[0-9])[A-Za-z0-9+][A-Za-z0-9@._%+-]{5,63}"
-_LABEL = r"^(\p{L}+[\x20]?[:=#][\x20\"']{0,2})"
+# A word and what stands between it and a value with a digit or an @, as in "account: 48-1177" or "call 555 0199".
+_LABEL = r"\p{L}{2,}+(?:[\x20]?[:=#][\x20\"'(]{0,2}|[\x20])"
+_VALUE = r"(?=[A-Za-z._%+(-]*+[0-9@])(?:[+(0-9][0-9\x20().-]*[0-9](?![A-Za-z0-9@_%+-])|[A-Za-z0-9@._%+-]*[A-Za-z0-9])"
 
-PASSES = 4
+LEAST_VALUE = 4       # characters of a value
 LEAST_SEEDS = 3       # different known values a label must stand before
 CONFIDENCE = 0.6
 
@@ -71,19 +71,24 @@ def trusted_labels(candidates: DataFrame) -> DataFrame:
     ``candidates`` has ``label, value, seed``.  A label's confidence is the mean
     of its different values' scores, and a value's score that of its best
     label; a known value scores 1 throughout.  Each pass lets confident labels
-    vouch for new values, and these for further labels.
+    vouch for new values, and these for further labels, until nothing changes.
     """
     edges = stored(candidates.groupBy("label", "value").agg(F.max("seed").alias("seed")), "label-values")
     known = edges.groupBy("value").agg(F.max("seed").cast("double").alias("score"))
-    for _ in range(PASSES):
+    before = None
+    while True:
         scored = edges.join(known, "value")
         labels = scored.groupBy("label").agg(
             (F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.sum((F.col("score") >= CONFIDENCE).cast("int")).alias("n"))
         labels = stored(labels.where((F.col("n") >= LEAST_SEEDS) & (F.col("confidence") >= CONFIDENCE)), "label-scores")
+        # Scores only ever rise, so they settle; what still moves then is too little to matter.
+        now = labels.agg(F.count("*").alias("labels"), F.round(F.sum("confidence"), 3).alias("total")).first()
+        if now == before or not now["labels"]:
+            return labels.select("label")
+        before = now
         best = edges.join(labels, "label", "left").groupBy("value").agg(
             F.max(F.when(F.col("seed"), 1.0).otherwise(F.coalesce("confidence", F.lit(0.0)))).alias("score"))
         known = stored(best, "value-scores")
-    return labels.select("label")
 
 
 def _listed(spans: Column) -> Column:
@@ -110,11 +115,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     found = [_base_spans(text, kind) for kind in KINDS]
     marked = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.concat(*found).alias("base"),
-                                _spans(text, _LABELLED, "id", len(KINDS)).alias("labelled")), "personal-data")
+                                _spans(text, r"\b" + _LABEL + _VALUE, "id", len(KINDS)).alias("labelled")), "personal-data")
     each = marked.where(F.size("labelled") > 0).select("row", "base", F.explode("labelled").alias("s"))
-    head = F.regexp_extract("s.value", _LABEL, 1)
-    each = each.select("row", "base", F.lower(F.regexp_extract("s.value", r"^\p{L}+", 0)).alias("label"), F.col("s.end").alias("end"),
-                       (F.col("s.start") + F.length(head)).alias("start"), F.expr("s.value").substr(F.length(head) + 1, F.lit(64)).alias("value"))
+    head = F.regexp_extract("s.value", "^" + _LABEL, 0)
+    each = each.select("row", "base", F.lower(F.regexp_replace(head, r"[\x20\"'(]+$", "")).alias("label"), F.col("s.end").alias("end"),
+                       (F.col("s.start") + F.length(head)).alias("start"), F.substring("s.value", F.length(head) + 1, F.length("s.value")).alias("value"))
+    each = each.where(F.length("value") >= LEAST_VALUE)
     each = each.withColumn("seed", F.exists("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start"))))
     fresh = (each.where("not seed").join(trusted_labels(each.select("label", "value", "seed")), "label", "left_semi")
              .groupBy("row").agg(F.collect_list(F.struct("start", "end", F.lit(len(KINDS)).alias("rank"), F.lit("id").alias("kind"),

@@ -50,12 +50,12 @@ def _canonical(host: Column, path: Column) -> Column:
     return _address(F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(/|/index\.html?|\.html?)$", ""))
 
 
-def alias_edges(pages: DataFrame) -> DataFrame:
+def alias_edges(pages: DataFrame, address_forms: bool = False) -> DataFrame:
     """Edges ``a, b`` between addresses (host and path) that lead to one page.
 
-    They come from canonical links and refresh redirects in the page with an
-    absolute or root-relative target, and from the usual redirects between the
-    forms of one address.
+    They come from canonical links and refresh redirects in the page.  With
+    ``address_forms``, a site's ``www``, mobile and ``.html`` forms of one address
+    are taken to redirect to each other, too.
     """
     at = pages.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
                       F.regexp_extract(F.regexp_extract("html", _LINK, 0), r"(?i)href=[\"']?([^\"'\s>]+)", 1).alias("link"),
@@ -65,13 +65,17 @@ def alias_edges(pages: DataFrame) -> DataFrame:
 
     def target(link: Column) -> Column:
         return (F.when(link.contains("://"), _address(host_of(link), path_of(link)))
-                .when(link.startswith("/"), _address(F.col("host"), F.regexp_extract(link, r"^[^?#]*", 0))))
+                .when(link.startswith("//"), _address(host_of(F.concat(F.lit(":"), link)), path_of(F.concat(F.lit(":"), link))))
+                .when(link.startswith("/"), _address(F.col("host"), F.regexp_extract(link, r"^[^?#]*", 0)))
+                .when(link.rlike("^[^?#:]+"), _address(F.col("host"), F.concat(folder, F.regexp_extract(link, r"^(?:\./)?([^?#]*)", 1)))))
 
-    ends = F.array(_canonical(F.col("host"), F.col("path")), target(F.col("link")), target(F.col("moved")))
+    folder = F.coalesce(F.nullif(F.regexp_extract("path", "^.*/", 0), F.lit("")), F.lit("/"))
+    forms = [_canonical(F.col("host"), F.col("path"))] if address_forms else []
+    ends = F.array(*forms, target(F.col("link")), target(F.col("moved")))
     return at.select(here.alias("a"), F.explode(ends).alias("b")).where("b is not null and a <> b").distinct()
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule] = RULES, address_forms: bool = False) -> DataFrame:
     """``page_id, host, path, rule, verdict, inherited`` of every page.
 
     The longest rule that fits a page decides.  A page without a rule takes the
@@ -85,7 +89,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
               .withColumn("own", longest_rule(F.col("host"), F.col("path"), rules))
               .withColumn("address", F.when(F.col("host") != "", _address(F.col("host"), F.col("path")))))
     # Only the components that hold a blocked address can change a verdict.
-    members = stored(connected_components(alias_edges(pages)), "url-aliases")
+    members = stored(connected_components(alias_edges(pages, address_forms)), "url-aliases")
     known = judged.where("own is not null").select("address", F.col("own.verdict").alias("v")).distinct()
     blocked = (members.join(known, F.col("node") == F.col("address")).groupBy("root")
                .agg(F.max(F.col("v") == "allow").alias("allowed")).where("not allowed"))
