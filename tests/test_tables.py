@@ -16,7 +16,7 @@ SQL_QUERIES = [
     (TQ, "zone_trip_stats"), (TQ, "trip_month_census"), (TQ, "pending_trip_months"), (TQ, "stray_trip_rows"),
     (TQ, "exact_duplicate_trips"), (TQ, "raw_trip_null_checks"), (TQ, "trip_quality_report"),
     (TQ, "dropoff_before_pickup_trips"), (TQ, "daily_trips_on_spine"), (TQ, "zone_od_matrix"),
-    (TQ, "airport_and_congestion_metrics"), (TQ, "occupied_cabs_by_hour"), (TQ, "zone_hourly_demand"), (TQ, "zone_pair_fare_per_mile"),
+    (TQ, "airport_and_congestion_metrics"), (TQ, "occupied_cabs_by_hour"), (TQ, "zone_hourly_demand"), (TQ, "zone_pair_fare_per_mile"), (TQ, "trip_file_drift"),
     (MQ, "simple_metrics"), (MQ, "ratio_metrics"), (MQ, "metrics_by_day"), (MQ, "metrics_by_month"),
     (MQ, "metrics_by_payment_type"), (MQ, "metrics_by_pickup_hour"), (MQ, "export_metric_csv"), (MQ, "trip_measure_cube"),
     (ZQ, "refresh_venue_snapshot"), (ZQ, "stage_venues"),

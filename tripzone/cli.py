@@ -1,9 +1,10 @@
-"""Command line: named queries, free metric requests, the weekly run and the place extract.
+"""Command line: named queries, free metric requests, the weekly run, repairs and the place extract.
 
     python -m tripzone list
     python -m tripzone run daily_trip_metrics --tables /data/landed --out /data/out/daily
     python -m tripzone metrics total_trips,avg_fare --tables /data/landed --group-by pickup_zone__borough --from 2025-03-01
     python -m tripzone weekly --landing /data/trip-files --tables /data/landed --as-of 2025-12-10
+    python -m tripzone reconcile --landing /data/trip-files --as-of 2025-12-10
     python -m tripzone extract-places --landing /data/place-files --slices /data/city-places
 
 Output is written as Parquet (or CSV with a header) and replaces what was
@@ -19,7 +20,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripzone.operators import venues
+from tripzone.operators import reconcile, venues
 from tripzone.plans import jobs, metric_queries, metrics, search_queries, trip_queries, zone_queries
 from tripzone.session import table_path
 from tripzone.sources.sinks import latest_version
@@ -58,6 +59,11 @@ def weekly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return jobs.gated_vector_refresh(spark, args.table, args.landing, args.report, zone_queries.zone_mart(spark, args.tables), store)
 
 
+def reconciled(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Months of the trip table beside their landed files; those that differ are reloaded."""
+    return reconcile.reconcile_trip_table(spark, args.table, args.landing)
+
+
 def extract_places(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Open city places from landed shard files that no earlier run has finished."""
     return venues.extract_city_places(spark, args.landing, None, args.slices).kept
@@ -101,6 +107,11 @@ def main(argv=None) -> None:
     week.add_argument("--report", default="trip_quality_report", help="catalog table for the check report")
     week.set_defaults(answer=weekly)
 
+    repair = sub.add_parser("reconcile", parents=[common], help="reload months of the trip table that differ from their files")
+    repair.add_argument("--landing", required=True, help="folder of monthly trip files")
+    repair.add_argument("--table", default="raw_trips", help="catalog table of raw trips")
+    repair.set_defaults(answer=reconciled)
+
     extract = sub.add_parser("extract-places", parents=[common], help="extract city places from new shard files")
     extract.add_argument("--landing", required=True, help="folder of place shard files")
     extract.add_argument("--slices", required=True, help="folder for the slices and the list of finished shards")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,6 +161,29 @@ def zone_nightlife_tiers(mart: DataFrame) -> DataFrame:
                        nightlife_tier(F.col("bar_venues")).alias("nightlife_tier"))
 
 
+def zone_venue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per zone, how many venues came and went between two sets of ``venues_in_zones`` rows.
+
+    The nightlife tier on either side is null where the zone had no venue.
+    """
+    zone = ["zone_id", "zone_name", "borough"]
+    bar = category_flags(F.col("category_labels"), [p for p in config.VENUE_CATEGORY_PREFIXES if p[0] == "bar"])[0]
+    sides = reduce(DataFrame.union, [
+        rows.select(*zone, "venue_id", F.lit(new).alias("new"), bar.alias("is_bar")) for rows, new in ((before, False), (after, True))])
+    venues = sides.groupBy(*zone, "venue_id").agg(
+        F.count_if(~F.col("new")).alias("old_rows"), F.count_if("new").alias("new_rows"),
+        F.count_if(F.col("is_bar") & ~F.col("new")).alias("old_bars"), F.count_if(F.col("is_bar") & F.col("new")).alias("new_bars"))
+    counts = venues.groupBy(*zone).agg(
+        F.sum("old_rows").alias("venues_before"),
+        F.sum(F.when(F.col("old_rows") == 0, F.col("new_rows")).otherwise(0)).alias("venues_added"),
+        F.sum(F.when(F.col("new_rows") == 0, F.col("old_rows")).otherwise(0)).alias("venues_removed"),
+        F.sum("new_rows").alias("venues_after"), F.sum("old_bars").alias("old_bars"), F.sum("new_bars").alias("new_bars"))
+    return counts.select(
+        *zone, "venues_before", "venues_added", "venues_removed", "venues_after",
+        F.when(F.col("venues_before") > 0, nightlife_tier(F.col("old_bars"))).alias("tier_before"),
+        F.when(F.col("venues_after") > 0, nightlife_tier(F.col("new_bars"))).alias("tier_after"))
+
+
 def venues_outside_zones(staged_venues: DataFrame, parsed_zones: DataFrame,
                          cell_deg: float = config.SPATIAL_CELL_DEG) -> DataFrame:
     """Staged venues contained in no zone polygon (an anti join; the venues are not shuffled)."""

@@ -1,4 +1,4 @@
-"""Whole jobs: layer materialization, the weekly refresh and the row-count audit."""
+"""Whole jobs: layer materialization, the weekly and monthly refreshes and the row-count audit."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tripzone import config
 from tripzone.functions.dates import as_date
-from tripzone.operators import ingest, marts, quality, staging
+from tripzone.operators import ingest, marts, quality, staging, venues
 from tripzone.plans.search_queries import profiles_of, publish_profiles
 from tripzone.plans.trip_queries import raw_trips, staged_trips
-from tripzone.plans.zone_queries import refresh_venue_snapshot, zone_mart
-from tripzone.session import table_path
+from tripzone.plans.zone_queries import parsed_zones, refresh_venue_snapshot, staged_venues, zone_mart
+from tripzone.session import cut_lineage, table_path
+from tripzone.sources.sinks import path_exists, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +60,24 @@ def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def monthly_venue_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the venue snapshot and the zone venue mart; report per zone which venues came and went.
+
+    The stored snapshot is replaced last, so a run that breaks off can start
+    again and still compares with the earlier one.
+    """
+    zones, path = parsed_zones(spark, tables_dir), table_path(spark, "venues/snapshot")
+    new = cut_lineage(venues.venues_in_zones(staged_venues(spark, tables_dir), zones))
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        old = venues.venues_in_zones(venues.stage_venues(spark.read.parquet(path)), zones)
+    else:
+        old = new.limit(0)
+    changes = replace_table(venues.zone_venue_changes(old, new), table_path(spark, "reports/zone_venue_changes"))
+    replace_table(venues.zone_venue_counts(new), table_path(spark, "marts/dim_zone_venues"))
+    refresh_venue_snapshot(spark, tables_dir)
+    return changes
+
+
 def weekly_refresh(
     spark: SparkSession,
     table: str,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripzone import config
 from tripzone.functions.dates import add_months, month_start, staging_window
-from tripzone.operators import analytics, forecast, ingest, marts, quality, staging, traffic
+from tripzone.operators import analytics, drift, forecast, ingest, marts, quality, staging, traffic
 from tripzone.session import new_work_dir, read_table, table_path
 from tripzone.sources.sinks import replace_table
 from tripzone.sources.trips import raw_trips_from_table
@@ -451,3 +451,45 @@ FROM hours LEFT JOIN peaks USING (h) LEFT JOIN used USING (h)
 def occupied_cabs_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peak and mean number of cabs occupied at once, for every hour of the staging window."""
     return traffic.occupied_cabs_by_hour(staged_trips(spark, tables_dir), *staging_window(None, config.RETENTION_MONTHS))
+
+
+def _cells_sql(column: str) -> str:
+    number, text = "NULL::DOUBLE", "NULL::VARCHAR"
+    if column in drift.TIME_COLUMNS:
+        text = f"CASE WHEN {column} IS NOT NULL THEN '' END"
+    elif column == "store_and_fwd_flag":
+        text = column
+    else:
+        number = f"CASE WHEN NOT {_nan_sql(column)} THEN CAST({column} AS DOUBLE) END"
+    return f"SELECT source_file, '{column}' AS column_name, {number} AS number, {text} AS text FROM trip_records"
+
+
+# Every value of every file beside the file before it; shares are compared value by value or up to each value.
+TRIP_FILE_DRIFT_SQL = f"""
+WITH cells AS ({" UNION ALL ".join(map(_cells_sql, (*drift.CODE_COLUMNS, *drift.AMOUNT_COLUMNS, *drift.TIME_COLUMNS)))}),
+files AS (SELECT source_file, lag(source_file) OVER (ORDER BY source_file) AS previous_file
+          FROM (SELECT DISTINCT source_file FROM trip_records)),
+sizes AS (SELECT source_file, column_name, count(*) AS n, count(number) + count(text) AS filled FROM cells GROUP BY ALL),
+sides AS (SELECT source_file, column_name, number, text, 1 AS now, 0 AS before FROM cells
+          UNION ALL SELECT f.source_file, column_name, number, text, 0, 1 FROM cells c JOIN files f ON f.previous_file = c.source_file),
+both_files AS (SELECT source_file, column_name, number, text, sum(now) AS now, sum(before) AS before FROM sides
+               WHERE number IS NOT NULL OR text IS NOT NULL GROUP BY ALL),
+shares AS (SELECT source_file, column_name, now / sum(now) OVER whole AS now, before / sum(before) OVER whole AS before,
+                  sum(now) OVER upto / sum(now) OVER whole AS now_upto, sum(before) OVER upto / sum(before) OVER whole AS before_upto
+           FROM both_files WINDOW whole AS (PARTITION BY source_file, column_name),
+                                  upto AS (PARTITION BY source_file, column_name ORDER BY number)),
+shifts AS (SELECT source_file, column_name,
+                  CASE WHEN column_name IN {drift.CODE_COLUMNS} THEN sum(abs(now - before)) / 2
+                       WHEN column_name IN {drift.AMOUNT_COLUMNS} THEN max(abs(now_upto - before_upto)) END AS shift
+           FROM shares GROUP BY source_file, column_name)
+SELECT s.source_file, s.column_name, f.previous_file, (s.n - s.filled) / s.n AS null_share,
+       (p.n - p.filled) / p.n AS previous_null_share, CASE WHEN s.filled > 0 AND p.filled > 0 THEN shift END AS shift
+FROM sizes s JOIN files f USING (source_file)
+LEFT JOIN sizes p ON p.source_file = f.previous_file AND p.column_name = s.column_name
+LEFT JOIN shifts h ON h.source_file = s.source_file AND h.column_name = s.column_name
+"""
+
+
+def trip_file_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed trip file's columns beside the file before it: gaps, and how far the values moved."""
+    return drift.trip_file_drift(read_table(spark, tables_dir, "trip_records"))
