@@ -15,6 +15,7 @@ from tripzone.llm.common import stored, text_slices, texts_of
 UNKNOWN = "und"
 BITS = 13                    # vectors have 2**13 hashed byte trigrams
 SAMPLE_PER_LANGUAGE = 400    # bound on the labelled documents a language is learned from
+LANGUAGE_PARTS = 16          # in which a language's texts are ranked at first
 CENTROIDS = 3
 # A document whose cosine with every centroid is below this is in none of the languages.
 REJECT_BELOW = 0.05
@@ -111,9 +112,11 @@ def learn_centroids(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     """
     usable = (labelled.where(r"lang is not null and text rlike '\\p{L}'")
               .select("text", "lang", F.xxhash64("text").alias("mark")))
-    order = Window.partitionBy("lang").orderBy("mark")
-    lowest = (usable.select("lang", "mark").distinct().withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= per_language).select("lang", "mark"))
+    lowest = usable.select("lang", "mark").distinct().withColumn("part", F.pmod("mark", F.lit(LANGUAGE_PARTS)))
+    for group in (["lang", "part"], ["lang"]):      # a common language is first thinned out in parts
+        order = Window.partitionBy(*group).orderBy("mark")
+        lowest = lowest.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).drop("place")
+    lowest = lowest.drop("part")
     sample = usable.join(F.broadcast(lowest), ["lang", "mark"], "left_semi").select("text", "lang").distinct()
     sample = stored(sample, "labelled-sample")
 
