@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tripzone.llm import rare_features as rf
 
@@ -20,13 +21,14 @@ def test_entropies_equal_a_direct_count():
     assert np.abs(rf.entropy_levels(np.frombuffer(raw, np.uint8)) - expected).max() <= 0.501
 
 
-def test_next_documents_and_likeness(spark):
+@pytest.mark.parametrize("range_bytes", [1 << 30, 400])
+def test_next_documents_and_likeness(spark, range_bytes):
     rng = random.Random(8)
     texts = ["".join(rng.choices("abcdefghij klmnop", k=rng.choice([0, 5, 90, 3000]))) for _ in range(60)]
     rows = [(i * 3, t, 1) for i, t in enumerate(texts)] + [(None, None, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, bucket int")
     ranks = rf.rarity_ranks(docs)
-    got = {r.doc_id: r for r in rf.compare_with_next(docs, ranks, parts=7).collect()}
+    got = {r.doc_id: r for r in rf.compare_with_next(docs, ranks, range_bytes).collect()}
     assert len(got) == len(rows)
     order = [*reversed(rows[:-1]), rows[-1]]
     for (i, text, _), (_, after, _) in zip(order, order[1:] + order[:1]):

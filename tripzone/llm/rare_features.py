@@ -9,12 +9,13 @@ their filters' bits overlap beyond chance.
 from __future__ import annotations
 
 import base64
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripzone.llm.common import text_slices, texts_of
@@ -25,6 +26,8 @@ POPULARITY = 16         # neighbourhoods in which a window must be the rarest
 FILTER_BITS = 2048
 FILTER_FEATURES = 160   # features after which a new filter of the chain begins
 HASHES = 5
+RANGE_BYTES = 32 << 20  # text that one task compares
+LEAST_RANGES = 64       # so that small inputs use all cores too
 _SHIFTS = np.arange(HASHES, dtype=np.uint64) * np.uint64(11)     # a filter has 2**11 bits
 
 # c log2 c in whole 2**-32ths, so that running sums are exact and a window's entropy depends on the window alone.
@@ -139,6 +142,25 @@ def splice(text: str, other: str) -> tuple[str, str]:
     return text[:len(text) - half], other[:half]
 
 
+def _range_of(doc_id: Column, bounds: list[int]) -> Column:
+    """How many of the falling bounds lie above an id; all of them above a null.
+
+    Blocks of bounds are passed over whole, so that many ranges cost a row little.
+    """
+    if not bounds:
+        return F.lit(0)
+    step = math.isqrt(len(bounds))
+
+    def numbers(values: list[int]) -> Column:
+        return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+    def above(values: Column) -> Column:
+        return F.size(F.filter(values, lambda b: F.coalesce(doc_id < b, F.lit(True))))
+
+    passed = above(numbers(bounds[step - 1::step])) * step
+    return passed + above(F.slice(numbers(bounds), passed + 1, F.lit(step)))
+
+
 def with_next(docs: DataFrame, parts: int) -> DataFrame:
     """``bucket, guest, doc_id, tie, text``: documents by descending id in buckets.
 
@@ -146,32 +168,28 @@ def with_next(docs: DataFrame, parts: int) -> DataFrame:
     the next bucket (after the last one, of the first), so that a task that
     reads a bucket in order meets every document's successor.
     """
-    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    keyed = keyed.withColumn("tie", F.xxhash64("text"))
     bounds = docs.where("doc_id is not null").approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.2 / parts)
     bounds = sorted({int(b) for b in bounds or []}, reverse=True)
-    order = F.struct(F.col("doc_id").isNull().alias("last"), (-F.col("doc_id")).alias("down"), F.col("tie"))
-    bucket = sum((F.coalesce(F.col("doc_id") < b, F.lit(True)).cast("int") for b in bounds), F.lit(0))
-    keyed = keyed.withColumn("bucket", bucket)
-    heads = {r.bucket: r.head for r in keyed.groupBy("bucket").agg(F.min(order).alias("head")).collect()}
-    filled = sorted(heads)
-    guest = F.lit(None).cast("int")
-    for i, b in enumerate(filled):
-        head = heads[b]
-        same = F.col("doc_id").isNull() if head.last else F.col("doc_id") == -head.down
-        guest = F.when((F.col("bucket") == b) & same & (F.col("tie") == head.tie), filled[i - 1]).otherwise(guest)
-    places = F.filter(F.array(F.struct(F.col("bucket"), F.lit(False).alias("guest")),
-                              F.struct(guest.alias("bucket"), F.lit(True).alias("guest"))), lambda p: p["bucket"].isNotNull())
-    return keyed.select(F.explode(places).alias("p"), "doc_id", "tie", "text").select("p.*", "doc_id", "tie", "text")
-
-
-def compare_with_next(docs: DataFrame, ranks: np.ndarray, parts: int = 64) -> DataFrame:
+    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
+        "*", F.xxhash64("text").alias("tie"), _range_of(F.col("doc_id"), bounds).alias("bucket"))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), (-F.col("doc_id")).cast("long").alias("down"), F.col("tie"))
+    firsts = sorted(keyed.groupBy("bucket").agg(F.min(order).alias("first")).collect())      # one row per range
+    guests = docs.sparkSession.createDataFrame([(r.bucket, r.first, firsts[i - 1].bucket) for i, r in enumerate(firsts)],
+                                               "bucket int, first struct<last: boolean, down: long, tie: long>, before int")
+    places = F.array_compact(F.array(F.struct("bucket", F.lit(False).alias("guest")),
+                                     F.when(order.eqNullSafe(F.col("first")), F.struct(F.col("before").alias("bucket"), F.lit(True).alias("guest")))))
+    return keyed.join(F.broadcast(guests), "bucket").select(F.explode(places).alias("p"), "doc_id", "tie", "text").select("p.*", "doc_id", "tie", "text")
+
+
+def compare_with_next(docs: DataFrame, ranks: np.ndarray, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Every document's fingerprint beside those of its spliced text and of the next document.
 
     The next document is the one with the next smaller id; the first follows
     the last.  Null ids come last, rows with equal ids in the order of a hash of
     their texts, and a single document follows itself.  A null text is empty.
+    A task reads a range of ids with about ``range_bytes`` of text, or less.
     """
+    parts = max(LEAST_RANGES, -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // range_bytes))
     key = docs.schema["doc_id"].dataType.simpleString()
     schema = (f"doc_id {key}, n_chars long, edited string, fingerprint string, edited_fingerprint string, "
               "near_edited double, near_next double")
@@ -197,5 +215,5 @@ def compare_with_next(docs: DataFrame, ranks: np.ndarray, parts: int = 64) -> Da
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
                                              ["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
-    return (with_next(docs, parts).repartition(parts, "bucket").sortWithinPartitions("bucket", "guest", F.desc_nulls_last("doc_id"), "tie")
+    return (with_next(docs, parts).repartitionById(parts, F.col("bucket")).sortWithinPartitions("bucket", "guest", F.desc_nulls_last("doc_id"), "tie")
             .mapInArrow(run, schema))
