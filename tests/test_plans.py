@@ -54,3 +54,11 @@ def test_marts_aggregate_before_the_shuffle(spark):
     staged = TQ.staged_trips(spark, data_dir("sf0.001"))
     text = plan_of(marts.zone_trip_stats(staged))
     assert "partial_sum" in text or "partial_count" in text
+
+
+def test_only_rows_with_a_repeated_hash_are_grouped_whole(spark):
+    rows = spark.createDataFrame([("a", 1, 0.5), ("a", 1, 0.5), ("a", None, 0.5), ("b", 1, 0.5)],
+                                 "source_file string, id int, fare double")
+    counted = ingest.exact_duplicate_trips(rows)
+    assert "LeftSemi" in plan_of(counted)
+    assert {tuple(r) for r in counted.collect()} == {("a", 3, 2, 1), ("b", 1, 1, 0)}

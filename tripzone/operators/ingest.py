@@ -29,7 +29,7 @@ from tripzone.functions.dates import (
     retention_cutoff,
 )
 from tripzone.operators.staging import RAW_COLUMNS
-from tripzone.session import maybe_broadcast
+from tripzone.session import cut_lineage, maybe_broadcast
 from tripzone.sources.sinks import path_exists
 from tripzone.sources.trips import read_trip_files
 
@@ -253,17 +253,20 @@ def exact_duplicate_trips(trip_records: DataFrame) -> DataFrame:
 
     Two rows are copies when every column is equal, null equal to null and NaN
     equal to NaN (Spark's grouping semantics, which also equate -0.0 and 0.0).
-    Exact distinct over whole rows needs one shuffle of the distinct rows: the
-    first aggregate combines copies map-side (a row copied a billion times
-    leaves each task as one partial row), then a small per-file aggregate
-    follows.  Hash fingerprints would shrink that shuffle only by joining the
-    full rows back to the repeated fingerprints, which is itself a full-row
-    shuffle once that set is too large to broadcast.
+    Copies have equal row hashes, so first only the hashes are grouped, which
+    keeps the tasks' groups small.  Rows whose hash occurs more than once are
+    then grouped by all columns, so different rows that share a hash by chance
+    never count as copies.
     """
     cols = trip_records.columns
-    per_row = trip_records.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    return per_row.groupBy("source_file").agg(
-        F.sum("copies").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("extra_copies"),
+    row_hash, one = F.xxhash64(*cols), F.count(F.lit(1))
+    repeated = cut_lineage(trip_records.groupBy(row_hash.alias("_row_hash")).agg(one.alias("_n")).where("_n > 1").select("_row_hash"))
+    alike = trip_records.join(maybe_broadcast(repeated), row_hash == F.col("_row_hash"), "left_semi")
+    extra = alike.groupBy(*cols).agg((one - 1).alias("_more")).groupBy("source_file").agg(F.sum("_more").alias("extra"))
+    rows = trip_records.groupBy("source_file").agg(one.alias("rows"))
+    both = rows.withColumn("extra", F.lit(0).cast("long")).unionByName(extra.withColumn("rows", F.lit(0).cast("long")))
+    return both.groupBy("source_file").agg(
+        F.sum("rows").alias("rows"),
+        (F.sum("rows") - F.sum("extra")).alias("distinct_rows"),
+        F.sum("extra").alias("extra_copies"),
     )
