@@ -36,3 +36,10 @@ def test_equals_brute_force(spark, monkeypatch, crowded):
         assert bytes(r.kept) == expected[r.doc_id], r.doc_id
         assert r.n_bytes - sum(s.end - s.start for s in r.removed) == len(r.kept)
     assert substrings.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_whole_texts_are_shuffled_once(spark):
+    docs = spark.range(300).selectExpr("id as doc_id", "repeat(cast(id % 100 as string), 90) as text")
+    found = substrings.remove_repeats(docs)
+    assert len(found.collect()) == 300
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()

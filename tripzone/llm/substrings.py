@@ -243,6 +243,15 @@ def _keyed(docs: DataFrame) -> DataFrame:
                        F.xxhash64(F.coalesce("text", F.lit(""))).alias("mark"))
 
 
+def _dealt(docs: DataFrame) -> DataFrame:
+    """The ``_keyed`` rows dealt out by id and mark.
+
+    Every step that needs whole texts starts from this same frame, so that Spark
+    shuffles the texts once and reads them again.
+    """
+    return _keyed(docs).repartition("id", "mark")
+
+
 def _raw(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
 
@@ -287,7 +296,7 @@ def repeated_parts(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
                         [pa.array([x], t) for x, t in zip(row, (pa.int32(), pa.int64(), *[pa.binary()] * 4))],
                         ["spread", "bucket", "shared", "tails", "owners", "again"])
 
-    chosen = keyed.dropDuplicates(["id", "mark"]).join(places, ["id", "mark"]).select("text", "id", "mark", "places", "crowded")
+    chosen = _dealt(docs).dropDuplicates(["id", "mark"]).join(places, ["id", "mark"]).select("text", "id", "mark", "places", "crowded")
     runs = chosen.mapInArrow(sort_runs, "spread int, bucket long, shared binary, tails binary, owners binary, again binary")
     return runs.groupBy("spread", "bucket").applyInPandas(_merge, "id long, mark long, start long, end long")
 
@@ -303,7 +312,7 @@ def remove_repeats(docs: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """
     parts = repeated_parts(docs, crowded).groupBy("id", "mark").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     key = docs.schema["doc_id"].dataType.simpleString()
-    joined = _keyed(docs).join(parts, ["id", "mark"], "left")
+    joined = _dealt(docs).join(parts, ["id", "mark"], "left")
     doc_id = F.when(F.col("id") != -2 ** 63, F.col("id")).cast(key).alias("doc_id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
