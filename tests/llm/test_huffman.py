@@ -4,11 +4,13 @@ import heapq
 import os
 import tempfile
 import zlib
+from urllib.parse import urlparse
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from tripzone.llm import huffman, queries
+from tripzone.llm.common import stored
 
 
 def test_lengths_are_optimal_and_limited():
@@ -41,6 +43,14 @@ def test_round_trip(spark, monkeypatch):
     assert huffman.read_files(spark, path + "/none").count() == 0
 
 
+def test_ids_take_half_their_size_until_they_are_packed(spark, monkeypatch):
+    rng, kept = np.random.default_rng(8), []
+    docs = spark.createDataFrame([(i, rng.integers(0, 49_000, 5000).astype("<u4").tobytes()) for i in range(40)], "doc_id long, ids binary")
+    monkeypatch.setattr(huffman, "stored", lambda df, name: kept.append(stored(df, name)) or kept[-1])
+    huffman.write_files(docs, tempfile.mkdtemp(prefix="token-ids-") + "/some")
+    assert sum(os.path.getsize(urlparse(f).path) for f in kept[0].inputFiles()) < 0.6 * 40 * 5000 * 4
+
+
 def test_token_files_equal_the_library(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     library = Tokenizer.from_file(queries.word_tokenizer())

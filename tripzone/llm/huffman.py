@@ -14,6 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripzone.llm.common import stored
+from tripzone.session import maybe_broadcast
+
 LONGEST = 20                  # bits of the longest code; the decoding table has 2**20 entries
 BLOCK_IDS = 1 << 18           # a block closes after the document that reaches so many ids
 STEP = 256                    # ids from one bit offset to the next
@@ -64,12 +67,18 @@ class Code:
         """The bits of the ids, and the bit offset of every ``STEP``-th one."""
         sizes = self.lengths[ids].astype(np.int64)
         ends = np.cumsum(sizes)
-        starts, codes = ends - sizes, self.codes[ids]
-        bits = np.zeros(int(ends[-1]) if len(ids) else 0, dtype=np.uint8)
-        for j in range(self.longest):
-            has = np.flatnonzero(sizes > j)
-            bits[starts[has] + j] = (codes[has] >> (sizes[has] - 1 - j)) & 1
-        return np.packbits(bits).tobytes(), starts[::STEP]
+        starts = ends - sizes
+        if not len(ids):
+            return b"", starts
+        # Codes that start in one 32-bit word are added up in a window of it and the next.
+        word = starts >> 5
+        windows = self.codes[ids].astype(np.uint64) << (64 - (starts & 31) - sizes).astype(np.uint64)
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        windows, word = np.add.reduceat(windows, first), word[first]
+        words = np.zeros(int(word[-1]) + 2, dtype=np.uint64)
+        words[word] = windows >> np.uint64(32)
+        words[word + 1] += windows & np.uint64(0xFFFFFFFF)
+        return words.astype(">u4").tobytes()[:(int(ends[-1]) + 7) // 8], starts[::STEP]
 
     def decode(self, data: bytes, offsets: np.ndarray, n: int) -> np.ndarray:
         """The ``n`` ids of a block, read through a table of the next ``longest`` bits."""
@@ -87,20 +96,47 @@ class Code:
         return out.ravel()[:n]
 
 
-def learn_code(coded: DataFrame, longest: int = LONGEST) -> Code:
+def squeeze(ids: bytes) -> bytes:
+    """The ids in little space: the lowest bytes of all, then their second ones and so on, compressed.
+
+    The high bytes are nearly all zero, and side by side they take almost nothing.
+    """
+    planes = np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes()
+    return len(ids).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unsqueeze(squeezed: bytes) -> bytes:
+    planes = pa.decompress(squeezed[8:], int.from_bytes(squeezed[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.tobytes()
+
+
+def _squeezed(coded: DataFrame) -> DataFrame:
+    """``doc_id, tie, squeezed``; ``tie`` orders rows with equal ids."""
+    rows = coded.select("doc_id", F.xxhash64("ids").alias("tie"), F.col("ids").alias("squeezed"))
+    names = rows.columns
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            squeezed = pa.array(map(squeeze, batch.column("squeezed").to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("tie"), squeezed], names)
+
+    return rows.mapInArrow(turn, rows.schema)
+
+
+def learn_code(kept: DataFrame, longest: int = LONGEST) -> Code:
     """The code for the counts of all ids; only one count per vocabulary entry reaches the driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for x in batch.column(0).to_pylist():
-                seen = np.bincount(np.frombuffer(x, "<u4"), minlength=len(total))
-                seen[:len(total)] += total
-                total = seen
+            ids = b"".join(map(unsqueeze, batch.column(0).to_pylist()))
+            seen = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
+            seen[:len(total)] += total
+            total = seen
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
 
-    found = coded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    found = kept.select("squeezed").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(found["id"].max()) + 1 if len(found) else 1, dtype=np.int64)
     counts[found["id"]] = found["n"]
     return Code(code_lengths(counts, longest))
@@ -111,10 +147,11 @@ def write_files(coded: DataFrame, path: str) -> None:
 
     The blocks are in ``blocks``, and one row with the length of every id's code
     in ``code``.  Null ids come first; rows with equal ids follow a hash of their
-    tokens.
+    tokens.  ``coded`` is computed once and its ids are stored until they are packed.
     """
-    code = learn_code(coded)
-    _blocks(coded, code).write.parquet(f"{path}/blocks")
+    kept = stored(_squeezed(coded), "encoded-documents")
+    code = learn_code(kept)
+    _blocks(kept, code).write.parquet(f"{path}/blocks")
     coded.sparkSession.createDataFrame([(bytearray(code.lengths.tobytes()),)], "lengths binary").coalesce(1).write.parquet(f"{path}/code")
 
 
@@ -124,10 +161,10 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     return _read_blocks(spark.read.parquet(f"{path}/blocks"), Code(np.frombuffer(bytes(lengths), dtype=np.uint8)))
 
 
-def _blocks(coded: DataFrame, code: Code) -> DataFrame:
-    rows = (coded.select("doc_id", "ids", F.xxhash64("ids").alias("tie")).repartitionByRange("doc_id", "tie")
-            .sortWithinPartitions("doc_id", "tie").select("doc_id", "ids", F.spark_partition_id().alias("part")))
-    key = coded.schema["doc_id"].dataType.simpleString()
+def _blocks(kept: DataFrame, code: Code) -> DataFrame:
+    rows = (kept.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+            .select("doc_id", "squeezed", F.spark_partition_id().alias("part")))
+    key = kept.schema["doc_id"].dataType.simpleString()
     schema = (f"part int, block int, n_ids long, doc_ids array<{key}>, sizes array<long>, offsets binary, bits binary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,10 +181,10 @@ def _blocks(coded: DataFrame, code: Code) -> DataFrame:
 
         for batch in batches:
             key_type = batch.column(0).type
-            for doc, ids, part in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, squeezed, part in zip(*(c.to_pylist() for c in batch.columns)):
                 docs.append(doc)
-                parts.append(ids)
-                held += len(ids) // 4
+                parts.append(unsqueeze(squeezed))
+                held += len(parts[-1]) // 4
                 if held >= BLOCK_IDS:
                     yield close()
                     docs, parts, held, block = [], [], 0, block + 1
@@ -178,4 +215,5 @@ def _read_blocks(blocks: DataFrame, code: Code) -> DataFrame:
                      pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(starts, ends)], pa.binary())],
                     ["doc_id", "start", "ids"])
 
-    return blocks.join(starts, ["part", "block"]).mapInArrow(unpack, f"doc_id {key}, start long, ids binary")
+    # Few rows tell where blocks start; broadcast, they leave the blocks where they are.
+    return blocks.join(maybe_broadcast(starts), ["part", "block"]).mapInArrow(unpack, f"doc_id {key}, start long, ids binary")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripzone.llm import (bpe, decontaminate, huffman, language, lines, personal_data, pieces, rare_features,
                           simhash, substrings, url_rules, whitening)
-from tripzone.llm.common import stored, text_slices
+from tripzone.llm.common import text_slices
 from tripzone.session import new_work_dir, read_table
 
 COMPONENTS = 16     # of whitened vectors
@@ -76,9 +76,8 @@ def token_files(spark: SparkSession, tables: str) -> DataFrame:
     """Where every document's ids stand in the token files, read back from them."""
     coded = bpe.encode(read_table(spark, tables, "documents"), word_tokenizer(), ["doc_id"])
     end = np.array([END_ID], "<u4").tobytes()
-    coded = stored(coded.select("doc_id", F.concat("ids", F.lit(end)).alias("ids")), "encoded-documents")
     path = new_work_dir(spark, "token-ids")
-    huffman.write_files(coded, path)
+    huffman.write_files(coded.select("doc_id", F.concat("ids", F.lit(end)).alias("ids")), path)
     back = huffman.read_files(spark, path)
     return back.select("doc_id", "start", F.expr("cast(length(ids) div 4 as bigint)").alias("n_tokens"),
                        F.crc32("ids").alias("ids_crc32"))
