@@ -7,6 +7,7 @@ import zlib
 from urllib.parse import urlparse
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripzone.llm import huffman, queries
@@ -51,6 +52,22 @@ def test_ids_take_half_their_size_until_they_are_packed(spark, monkeypatch):
     assert sum(os.path.getsize(urlparse(f).path) for f in kept[0].inputFiles()) < 0.6 * 40 * 5000 * 4
 
 
+def test_ids_are_made_and_squeezed_in_one_python_process(spark, monkeypatch):
+    tables, plans = os.path.join(os.environ["TEST_DATA_DIR"], "odd"), []
+    monkeypatch.setattr(huffman, "stored", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df, name))
+    queries.token_files(spark, tables)
+    assert [p.count("MapInArrow") for p in plans] == [1]
+
+
+def test_rows_of_one_document_id_follow_the_hash_of_their_ids(spark):
+    rows = [(7, np.arange(i + 1).astype("<u4").tobytes()) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, ids binary")
+    path = tempfile.mkdtemp(prefix="token-ids-") + "/some"
+    huffman.write_files(docs, path)
+    found = [bytes(r.ids) for r in huffman.read_files(spark, path).orderBy("start").collect()]
+    assert found == [bytes(r.ids) for r in docs.orderBy(F.xxhash64("ids")).collect()]
+
+
 def test_token_files_equal_the_library(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     library = Tokenizer.from_file(queries.word_tokenizer())

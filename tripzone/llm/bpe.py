@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from tripzone.llm.common import KnownWords, text_slices, texts_of
 
 LEAF_CHARS = 2048      # longest unsplit text that is encoded in one go
+AT_ONCE = 2048         # texts or words given to the library at once; its results take much more memory than their ids
 
 
 class TreeBpe:
@@ -81,10 +82,11 @@ class TreeBpe:
 
     def _encode_texts(self, texts: list[str]) -> list[list[int]]:
         plain = [i for i, t in enumerate(texts) if len(t) <= self.leaf or not self._long.search(t)]
-        found = self.whole.encode_batch_fast([texts[i] for i in plain], add_special_tokens=False)
         ids: list[list[int] | None] = [None] * len(texts)
-        for i, e in zip(plain, found):
-            ids[i] = e.ids
+        for a in range(0, len(plain), AT_ONCE):
+            some = plain[a:a + AT_ONCE]
+            for i, e in zip(some, self.whole.encode_batch_fast([texts[i] for i in some], add_special_tokens=False)):
+                ids[i] = e.ids
         return [self._encode_long(t) if x is None else x for t, x in zip(texts, ids)]
 
     def _encode_long(self, text: str) -> list[int]:
@@ -148,10 +150,12 @@ def load(path: str, leaf: int = LEAF_CHARS) -> TreeBpe:
     return TreeBpe(path, leaf)
 
 
-def encode(docs: DataFrame, tokenizer: str, keys: list[str], decoded: bool = False) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, keys: list[str], decoded: bool = False,
+           pack: Callable[[bytes], bytes] | None = None) -> DataFrame:
     """``keys`` of every row, ``ids`` (little-endian unsigned 32-bit integers) and ``n_tokens``.
 
-    With ``decoded``, the text that the ids decode to comes along.  A null or
+    With ``decoded``, the text that the ids decode to comes along.  With ``pack``,
+    ``ids`` holds what it makes of them in the same Python process.  A null or
     empty text has no ids and decodes to an empty text.  Rows keep their
     repeats.  ``tokenizer`` is a path that every executor can read.
     """
@@ -163,7 +167,8 @@ def encode(docs: DataFrame, tokenizer: str, keys: list[str], decoded: bool = Fal
         bpe = load(tokenizer)
         for batch in text_slices(batches, limit=1 << 20):
             ids = bpe.encode_all(texts_of(batch))
-            columns = [*batch.columns[1:], pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()),
+            raw = (x.astype("<u4").tobytes() for x in ids)
+            columns = [*batch.columns[1:], pa.array(map(pack, raw) if pack else raw, pa.binary()),
                        pa.array([len(x) for x in ids], pa.int64())]
             if decoded:
                 columns.append(pa.array([bpe.decode(x) for x in ids], pa.string()))

@@ -11,10 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripzone.llm.common import stored
+from tripzone.llm.common import stored, text_slices
 from tripzone.session import maybe_broadcast
 
 LONGEST = 20                  # bits of the longest code; the decoding table has 2**20 entries
@@ -100,25 +101,26 @@ def squeeze(ids: bytes) -> bytes:
     """The ids in little space: the lowest bytes of all, then their second ones and so on, compressed.
 
     The high bytes are nearly all zero, and side by side they take almost nothing.
+    A hash of the ids comes first, by which rows of one document id are ordered.
     """
     planes = np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes()
-    return len(ids).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    tie = xxhash.xxh64_intdigest(ids, 42) ^ 1 << 63      # bytes sort as the signed hash does
+    return tie.to_bytes(8, "big") + len(ids).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unsqueeze(squeezed: bytes) -> bytes:
-    planes = pa.decompress(squeezed[8:], int.from_bytes(squeezed[:8], "little"), "zstd", asbytes=True)
+    planes = pa.decompress(squeezed[16:], int.from_bytes(squeezed[8:16], "little"), "zstd", asbytes=True)
     return np.frombuffer(planes, np.uint8).reshape(4, -1).T.tobytes()
 
 
 def _squeezed(coded: DataFrame) -> DataFrame:
-    """``doc_id, tie, squeezed``; ``tie`` orders rows with equal ids."""
-    rows = coded.select("doc_id", F.xxhash64("ids").alias("tie"), F.col("ids").alias("squeezed"))
+    rows = coded.select("doc_id", F.col("ids").alias("squeezed"))
     names = rows.columns
 
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             squeezed = pa.array(map(squeeze, batch.column("squeezed").to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("tie"), squeezed], names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), squeezed], names)
 
     return rows.mapInArrow(turn, rows.schema)
 
@@ -128,7 +130,7 @@ def learn_code(kept: DataFrame, longest: int = LONGEST) -> Code:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
-        for batch in batches:
+        for batch in text_slices(batches, "squeezed", limit=1 << 20):
             ids = b"".join(map(unsqueeze, batch.column(0).to_pylist()))
             seen = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
             seen[:len(total)] += total
@@ -149,10 +151,18 @@ def write_files(coded: DataFrame, path: str) -> None:
     in ``code``.  Null ids come first; rows with equal ids follow a hash of their
     tokens.  ``coded`` is computed once and its ids are stored until they are packed.
     """
-    kept = stored(_squeezed(coded), "encoded-documents")
+    write_squeezed(_squeezed(coded), path)
+
+
+def write_squeezed(coded: DataFrame, path: str) -> None:
+    """``write_files`` for ``coded(doc_id, squeezed)``, whose ids went through ``squeeze`` where they were made.
+
+    That saves a second Python process beside each one that encodes.
+    """
+    kept = stored(coded, "encoded-documents")
     code = learn_code(kept)
     _blocks(kept, code).write.parquet(f"{path}/blocks")
-    coded.sparkSession.createDataFrame([(bytearray(code.lengths.tobytes()),)], "lengths binary").coalesce(1).write.parquet(f"{path}/code")
+    kept.sparkSession.createDataFrame([(bytearray(code.lengths.tobytes()),)], "lengths binary").coalesce(1).write.parquet(f"{path}/code")
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -162,7 +172,8 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _blocks(kept: DataFrame, code: Code) -> DataFrame:
-    rows = (kept.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    tie = F.substring("squeezed", 1, 8)
+    rows = (kept.repartitionByRange("doc_id", tie).sortWithinPartitions("doc_id", tie)
             .select("doc_id", "squeezed", F.spark_partition_id().alias("part")))
     key = kept.schema["doc_id"].dataType.simpleString()
     schema = (f"part int, block int, n_ids long, doc_ids array<{key}>, sizes array<long>, offsets binary, bits binary")

@@ -74,10 +74,11 @@ def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_files(spark: SparkSession, tables: str) -> DataFrame:
     """Where every document's ids stand in the token files, read back from them."""
-    coded = bpe.encode(read_table(spark, tables, "documents"), word_tokenizer(), ["doc_id"])
     end = np.array([END_ID], "<u4").tobytes()
+    coded = bpe.encode(read_table(spark, tables, "documents"), word_tokenizer(), ["doc_id"],
+                       pack=lambda ids: huffman.squeeze(ids + end))
     path = new_work_dir(spark, "token-ids")
-    huffman.write_files(coded.select("doc_id", F.concat("ids", F.lit(end)).alias("ids")), path)
+    huffman.write_squeezed(coded.select("doc_id", F.col("ids").alias("squeezed")), path)
     back = huffman.read_files(spark, path)
     return back.select("doc_id", "start", F.expr("cast(length(ids) div 4 as bigint)").alias("n_tokens"),
                        F.crc32("ids").alias("ids_crc32"))
