@@ -53,7 +53,8 @@ def test_ids_take_half_their_size_until_they_are_packed(spark, monkeypatch):
 
 
 def test_ids_are_made_and_squeezed_in_one_python_process(spark, monkeypatch):
-    tables, plans = os.path.join(os.environ["TEST_DATA_DIR"], "odd"), []
+    tables, plans = tempfile.mkdtemp(prefix="tables-"), []
+    spark.createDataFrame([(1, "one text"), (2, None)], "doc_id long, text string").write.parquet(tables + "/documents.parquet")
     monkeypatch.setattr(huffman, "stored", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df, name))
     queries.token_files(spark, tables)
     assert [p.count("MapInArrow") for p in plans] == [1]

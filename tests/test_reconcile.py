@@ -5,7 +5,7 @@ import os
 import tempfile
 import uuid
 
-from tripzone.operators import ingest
+from tripzone.operators import ingest, reconcile
 from tripzone.operators.reconcile import reconcile_trip_table
 from tripzone.sources.trips import RAW_TRIP_SCHEMA
 
@@ -44,3 +44,11 @@ def test_only_unlike_months_are_reloaded(spark):
     assert rows == sorted(str(r) for month in landed.values() for r in month)
     again = reconcile_trip_table(spark, table, landing, AS_OF).collect()
     assert len(again) == 4 and not any(r.reloaded or r.missing_rows or r.extra_rows for r in again)
+
+
+def test_tasks_that_compare_rows_do_not_grow_with_the_months(spark, monkeypatch):
+    landed = spark.createDataFrame([trip(1, 1 + i % 28, float(i)) for i in range(300)] + [trip(2, 1, -0.0), trip(2, 1, NAN)], RAW_TRIP_SCHEMA)
+    stored = spark.createDataFrame([trip(1, 1 + i % 28, float(i)) for i in range(1, 300)] + [trip(2, 1, 0.0), trip(2, 1, NAN), trip(2, 1, NAN)], RAW_TRIP_SCHEMA)
+    monkeypatch.setattr(reconcile, "ROWS_PER_TASK", 10)
+    assert reconcile._surplus(landed, stored, 604).rdd.getNumPartitions() == 61
+    assert reconcile._differences(landed, stored, 604) == {"2025-01": (1, 0), "2025-02": (0, 1)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from tripzone.sources.trips import TRIP_FILE_MONTH_PATTERN, read_trip_files
 
 log = logging.getLogger(__name__)
 
+# Rows that one task compares; it holds the distinct ones in memory.
+ROWS_PER_TASK = 1_000_000
+
 REPORT_SCHEMA = ("source_month string, landed_rows bigint, table_rows bigint, missing_rows bigint, "
                  "extra_rows bigint, reloaded boolean")
 
@@ -27,12 +31,26 @@ def _month_digests(rows: DataFrame) -> dict[str, tuple]:
     return {r[0]: tuple(r[1:]) for r in rows.groupBy("source_month").agg(F.count("*"), *sums).collect()}
 
 
-def _differences(landed: DataFrame, stored: DataFrame) -> dict[str, tuple[int, int]]:
-    """Per month the landed copies that the table lacks, and the table's copies that did not land."""
+def _surplus(landed: DataFrame, stored: DataFrame, n_rows: int) -> DataFrame:
+    """Per distinct row its copies that landed less those in the table, as ``more``.
+
+    Equal rows meet by their hash.  Of ``n_rows`` in all, each task gets about
+    ``ROWS_PER_TASK`` at most, so its groups don't grow with the months.
+    """
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
     sides = landed.select(*RAW_COLUMNS, one.alias("l"), none.alias("t")).union(stored.select(*RAW_COLUMNS, none, one))
-    copies = sides.groupBy(*RAW_COLUMNS).agg((F.sum("l") - F.sum("t")).alias("more"))
-    found = copies.groupBy("source_month").agg(F.sum(F.greatest("more", none)), F.sum(F.greatest(-F.col("more"), none)))
+    sides = sides.withColumn("row_hash", F.xxhash64(*RAW_COLUMNS))
+    tasks = math.ceil(n_rows / ROWS_PER_TASK)
+    if tasks > int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        sides = sides.repartition(tasks, "row_hash")
+    return sides.groupBy("row_hash", *RAW_COLUMNS).agg((F.sum("l") - F.sum("t")).alias("more"))
+
+
+def _differences(landed: DataFrame, stored: DataFrame, n_rows: int) -> dict[str, tuple[int, int]]:
+    """Per month the landed copies that the table lacks, and the table's copies that did not land."""
+    none = F.lit(0).cast("long")
+    found = _surplus(landed, stored, n_rows).groupBy("source_month").agg(
+        F.sum(F.greatest("more", none)), F.sum(F.greatest(-F.col("more"), none)))
     return {month: (missing, extra) for month, missing, extra in found.collect()}
 
 
@@ -59,7 +77,8 @@ def reconcile_trip_table(spark: SparkSession, table: str, landing_dir: str, as_o
     files, rows = _month_digests(landed(landed_months)), _month_digests(stored)
     every = sorted(files.keys() | rows.keys())
     unlike = [m for m in every if files.get(m) != rows.get(m)]
-    found = _differences(landed(unlike), stored.where(F.col("source_month").isin(unlike))) if unlike else {}
+    n_rows = sum(side[m][0] for side in (files, rows) for m in unlike if m in side)
+    found = _differences(landed(unlike), stored.where(F.col("source_month").isin(unlike)), n_rows) if unlike else {}
     report = []
     for month in every:
         missing, extra = found.get(month, (0, 0))
